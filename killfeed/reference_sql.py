@@ -1,0 +1,63 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each statement reads the tables as views under their own names. Tests run
+them in DuckDB and compare with the Spark jobs. They are written plainly
+(ordered windows over whole players, gaps-and-islands for streaks), which is
+fine for checking and independent of how the Spark jobs are planned.
+"""
+
+from __future__ import annotations
+
+# Stored events: one row per event key of the stored event table.
+STORED_EVENTS = """
+stored AS (
+  SELECT msg_id, line_no, minute, killer_clan, killer, victim_clan, victim, processed_at FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY msg_id, killer, victim, minute
+      ORDER BY line_no ASC NULLS LAST, killer_clan, victim_clan, processed_at ASC NULLS LAST) AS rn
+    FROM kill_events) WHERE rn = 1)
+"""
+
+PARTICIPATIONS = """
+parts AS (
+  SELECT msg_id, line_no, killer, victim, minute, 0 AS side, killer AS nick, killer_clan AS clan FROM stored
+  UNION ALL
+  SELECT msg_id, line_no, killer, victim, minute, 1 AS side, victim AS nick, victim_clan AS clan FROM stored)
+"""
+
+# Player stats by gaps-and-islands over each nick's ordered participations.
+PLAYER_STATS_BODY = """
+ordered AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY nick ORDER BY msg_id, line_no NULLS FIRST, killer, victim, minute, side) AS n
+  FROM parts),
+runs AS (
+  SELECT *, n - row_number() OVER (PARTITION BY nick, side ORDER BY n) AS grp FROM ordered),
+islands AS (
+  SELECT nick, side, grp, count(*) AS len, max(n) AS last_n FROM runs GROUP BY nick, side, grp),
+per AS (
+  SELECT nick, arg_max(clan, n) AS clan, count(*) FILTER (WHERE side = 0) AS kills,
+         count(*) FILTER (WHERE side = 1) AS deaths, max(n) AS last_n
+  FROM ordered GROUP BY nick),
+best AS (
+  SELECT nick, max(len) FILTER (WHERE side = 0) AS ks, max(len) FILTER (WHERE side = 1) AS ds
+  FROM islands GROUP BY nick),
+cur AS (
+  SELECT i.nick, i.side, i.len FROM islands i JOIN per p ON i.nick = p.nick AND i.last_n = p.last_n),
+stats AS (
+  SELECT p.nick, p.clan, CAST(p.kills AS BIGINT) AS kills, CAST(p.deaths AS BIGINT) AS deaths,
+    CAST(CAST((200 * p.kills + greatest(p.deaths, 1)) // (2 * greatest(p.deaths, 1)) AS DECIMAL(18,0)) * 0.01
+         AS DECIMAL(18,2)) AS kd,
+    CAST(coalesce(b.ks, 0) AS BIGINT) AS kill_streak, CAST(coalesce(b.ds, 0) AS BIGINT) AS death_streak,
+    CAST(CASE WHEN c.side = 0 THEN c.len ELSE 0 END AS BIGINT) AS cur_kill_streak,
+    CAST(CASE WHEN c.side = 1 THEN c.len ELSE 0 END AS BIGINT) AS cur_death_streak
+  FROM per p JOIN best b ON p.nick = b.nick JOIN cur c ON p.nick = c.nick)
+"""
+
+PLAYER_STATS = "WITH " + STORED_EVENTS + "," + PARTICIPATIONS + "," + PLAYER_STATS_BODY + """
+SELECT nick, clan, kills, deaths, kd, kill_streak, death_streak, cur_kill_streak, cur_death_streak FROM stats
+"""
+
+ORACLES: dict[str, str] = {
+    "player_stats": PLAYER_STATS,
+}
