@@ -13,7 +13,8 @@ def split_lines(messages: DataFrame, keep: tuple[str, ...] = ("topic_partition",
     """One row per line of ``content`` with its 0-based ``line_no``.
 
     Empty content gives one empty line; a leading or trailing break gives an
-    empty piece at that end. No shuffle: this is a generator in the scan stage.
+    empty piece at that end; null content gives no line. No shuffle: this is a
+    generator in the scan stage.
     """
     return messages.select(
         *keep, F.posexplode(F.split(F.col("content"), LINE_BREAKS, -1)).alias("line_no", "line")

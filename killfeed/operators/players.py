@@ -69,7 +69,12 @@ def _order_cols() -> list[Column]:
 
 def chunk_summaries(events: DataFrame) -> DataFrame:
     """One streak summary per (nick, chunk) of ordered participations."""
-    parts = participations(events).select("nick", "clan", *ORDER)
+    return chunk_summaries_of(participations(events))
+
+
+def chunk_summaries_of(parts: DataFrame) -> DataFrame:
+    """As :func:`chunk_summaries`, from participation rows."""
+    parts = parts.select("nick", "clan", *ORDER)
     order = _order_cols()
     chunked = ordered_chunks(parts, "nick", order)
     w = chunk_window("nick", order)
@@ -179,6 +184,11 @@ def merge_player_stats(prior: DataFrame, new_events: DataFrame) -> DataFrame:
     order; a nick missing from ``prior`` starts at zero. Rows without new
     events come back unchanged, including their stored K/D.
     """
+    return merge_participations(prior, participations(new_events))
+
+
+def merge_participations(prior: DataFrame, parts: DataFrame) -> DataFrame:
+    """As :func:`merge_player_stats`, from participation rows."""
     seed_fields = {
         "kills": F.col("kills"), "deaths": F.col("deaths"), "lead_k": F.lit(0), "lead_d": F.lit(0),
         "best_k": F.col("kill_streak"), "best_d": F.col("death_streak"),
@@ -187,7 +197,7 @@ def merge_player_stats(prior: DataFrame, new_events: DataFrame) -> DataFrame:
     seeds = prior.select(
         "nick", _summary_struct(F.lit(True), F.lit(-1), seed_fields, F.col("clan"), F.col("kd")).alias("s")
     )
-    folded = fold_summaries(seeds.unionByName(_as_summary_rows(chunk_summaries(new_events))))
+    folded = fold_summaries(seeds.unionByName(_as_summary_rows(chunk_summaries_of(parts))))
     return folded.select(
         "nick", "clan", "kills", "deaths",
         F.when(F.col("has_new"), F.col("kd")).otherwise(F.col("seed_kd")).alias("kd"),

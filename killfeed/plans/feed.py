@@ -39,7 +39,7 @@ def parse_kills(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_kills_strict(spark: SparkSession, folder: str) -> DataFrame:
-    return strict_op(split_op(decoded(spark, folder)))
+    return strict_op(split_op(envelopes.accepted_content(tables.feed_records(spark, folder))))
 
 
 def dedup_kills(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from ..operators.dedup import compact_events, dedup_kills
 from ..operators.lines import split_lines
 from ..operators.parse import parse_kills
 from ..sources import tables
-from ..sources.envelopes import decode_messages
+from ..sources.envelopes import accepted_content, decode_messages
 
 
 def stored_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_kills(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient kill rows of every decoded stream record."""
-    return parse_kills(split_lines(decoded(spark, folder)))
+    return parse_kills(split_lines(accepted_content(tables.feed_records(spark, folder))))
 
 
 def feed_events(spark: SparkSession, folder: str) -> DataFrame:

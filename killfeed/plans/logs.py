@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from ..functions.snowflake import utc_date_of_timestamp
 from ..functions.text import severity
 from ..sources import tables
+from ..sources.envelopes import parsed_once
 
 _OBJECT_START = r"^[ \t\n\r]*\{"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def _json_object(line: Column) -> Column:
-    """The parsed line when it is a JSON object as written, else null."""
-    return F.when(line.rlike(_OBJECT_START), F.try_parse_json(line))
+    """The parsed line (column ``_v``) when it is a JSON object as written, else null."""
+    return F.when(line.rlike(_OBJECT_START), F.col("_v"))
 
 
 def _string_key(v: Column, key: str) -> Column:
@@ -34,7 +35,7 @@ def log_severity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_event_counts(spark: SparkSession, folder: str) -> DataFrame:
-    logs = tables.service_logs(spark, folder).distinct()
+    logs = parsed_once(tables.service_logs(spark, folder).distinct(), "line", "_v")
     v = _json_object(F.col("line"))
     return logs.select("service", _string_key(v, "event").alias("event")).groupBy("service", "event").agg(
         F.count(F.lit(1)).alias("lines")
@@ -42,7 +43,7 @@ def log_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def log_kill_counters(spark: SparkSession, folder: str) -> DataFrame:
-    logs = tables.service_logs(spark, folder).distinct()
+    logs = parsed_once(tables.service_logs(spark, folder).distinct(), "line", "_v")
     v = _json_object(F.col("line"))
     rows = logs.select(
         "logged_at", _string_key(v, "event").alias("event"),

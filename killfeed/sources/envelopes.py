@@ -22,8 +22,17 @@ _DIGITS = r"^[0-9]{1,19}\z"
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
-def _checks(value: Column) -> dict[str, Column]:
-    v = F.try_parse_json(value)
+def parsed_once(df: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name`` = ``try_parse_json(text)``, evaluated exactly once per row.
+
+    The parse sits behind a one-element ``explode``: filters on columns derived
+    from it cannot be pushed below a generator, so the optimizer never copies
+    the parse into a predicate.
+    """
+    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(text)))).alias(name))
+
+
+def _checks(value: Column, v: Column) -> dict[str, Column]:
     id_v = F.variant_get(v, "$.id", "variant")
     content_v = F.variant_get(v, "$.content", "variant")
     id_type = F.schema_of_variant(id_v)
@@ -56,8 +65,8 @@ def classify_records(records: DataFrame) -> DataFrame:
     The JSON is parsed once per record; both the accepted and the rejected
     view are filters over this one projection.
     """
-    c = _checks(F.col("value"))
-    return records.select(
+    c = _checks(F.col("value"), F.col("_v"))
+    return parsed_once(records, "value", "_v").select(
         "topic_partition",
         "record_offset",
         "published_at",
@@ -68,6 +77,14 @@ def classify_records(records: DataFrame) -> DataFrame:
     )
 
 
+def accepted_content(records: DataFrame) -> DataFrame:
+    """All records with ``content`` null when rejected, for line splitting without a filter."""
+    return classify_records(records).select(
+        "topic_partition", "record_offset", "published_at", "msg_id",
+        F.when(F.col("reason").isNull(), F.col("content")).alias("content"),
+    )
+
+
 def decode_messages(records: DataFrame) -> DataFrame:
     """Accepted records as ``(topic_partition, record_offset, msg_id, content)``."""
     return (
