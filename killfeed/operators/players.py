@@ -103,7 +103,8 @@ def chunk_summaries_of(parts: DataFrame) -> DataFrame:
 
 def _summary_struct(seed: Column, chunk: Column, fields: dict[str, Column], clan: Column,
                     kd: Column | None = None) -> Column:
-    cols = [seed.alias("seed"), chunk.cast("long").alias("chunk")]
+    # The chunk comes first: arrays of summaries are sorted by it (a seed is chunk -1).
+    cols = [chunk.cast("long").alias("chunk"), seed.alias("seed")]
     cols += [fields[f].cast("long").alias(f) for f in SUMMARY_FIELDS]
     cols.append(clan.cast("string").alias("clan"))
     cols.append((kd if kd is not None else F.lit(None)).cast("decimal(18,2)").alias("kd"))
