@@ -56,6 +56,10 @@ def might_be_kill(line: Column) -> Column:
     return cond
 
 
+# Joins the five groups inside one replacement; lines holding it take the slow path.
+_SEP = "\u0001"
+
+
 def kill_fields(line: Column, pattern: str) -> dict[str, Column]:
     """Expressions for the matched text and the five groups of ``pattern`` on ``line``.
 
@@ -63,7 +67,20 @@ def kill_fields(line: Column, pattern: str) -> dict[str, Column]:
     optional time group is also the empty string.
     """
     java = to_java(pattern)
-    out = {"match": F.regexp_extract(line, java, 0)}
-    for i, name in enumerate(GROUPS, start=1):
-        out[name] = F.regexp_extract(line, java, i)
-    return out
+    return {"match": F.regexp_extract(line, java, 0), **groups_of_match(F.regexp_extract(line, java, 0), pattern)}
+
+
+def groups_of_match(match: Column, pattern: str) -> dict[str, Column]:
+    """The five groups, read from the matched text alone.
+
+    Matching the pattern anchored to the matched text takes the same path as
+    the search did, so the groups are the same. One replacement yields all
+    five at once; text containing the separator falls back to one extraction
+    per group.
+    """
+    anchored = "\\A(?:" + to_java(pattern) + ")\\z"
+    replacement = _SEP.join(f"${i}" for i in range(1, len(GROUPS) + 1))
+    fast = F.split(F.regexp_replace(match, anchored, replacement), _SEP, -1)
+    slow = F.array(*[F.regexp_extract(match, anchored, i) for i in range(1, len(GROUPS) + 1)])
+    parts = F.when(F.instr(match, _SEP) > 0, slow).otherwise(fast)
+    return {name: parts[i] for i, name in enumerate(GROUPS)}

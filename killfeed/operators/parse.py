@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.grammar import LENIENT_PATTERN, STRICT_PATTERN, kill_fields, might_be_kill
+from ..functions.grammar import LENIENT_PATTERN, STRICT_PATTERN, groups_of_match, kill_fields, might_be_kill, to_java
 from ..functions.snowflake import snowflake_ms, utc_minute_label
 
 KEY_COLUMNS = ("topic_partition", "record_offset", "msg_id")
 
 
 def _parse(lines: DataFrame, pattern: str, keep: tuple[str, ...], fill_minute: bool) -> DataFrame:
-    f = kill_fields(F.col("line"), pattern)
     candidates = lines.where(might_be_kill(F.col("line")))
-    matched = candidates.select(
-        *keep, "line_no", f["match"].alias("_m"), f["time"].alias("_t"),
+    # The search runs once per line: a line without a match yields no row from
+    # the generator, so no filter can copy the search into a predicate.
+    found = F.array_remove(F.array(F.regexp_extract(F.col("line"), to_java(pattern), 0)), "")
+    hits = candidates.select(*keep, "line_no", F.explode(found).alias("_m"))
+    f = groups_of_match(F.col("_m"), pattern)
+    matched = hits.select(
+        *keep, "line_no", f["time"].alias("_t"),
         f["killer_clan"].alias("killer_clan"), f["killer"].alias("killer"),
         f["victim_clan"].alias("victim_clan"), f["victim"].alias("victim"),
-    ).where(F.col("_m") != "")
+    )
     if fill_minute:
         minute = F.when(F.col("_t") != "", F.col("_t")).otherwise(utc_minute_label(snowflake_ms(F.col("msg_id"))))
     else:

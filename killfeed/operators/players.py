@@ -78,64 +78,59 @@ def chunk_summaries_of(parts: DataFrame) -> DataFrame:
     order = _order_cols()
     chunked = ordered_chunks(parts, "nick", order)
     w = chunk_window("nick", order)
-    is_kill = F.col("side_rank") == 0
-    numbered = chunked.select("nick", CHUNK, "clan", "side_rank", *[c for c in ORDER if c != "side_rank"],
-                              F.row_number().over(w).alias("n"))
-    n = F.col("n")
+    numbered = chunked.select("nick", CHUNK, "clan", *ORDER, F.row_number().over(w).alias("n"))
     marks = numbered.select(
         "nick", CHUNK, "clan", "side_rank", "n",
-        F.max(F.when(~is_kill, n)).over(running(w)).alias("last_d"),
-        F.max(F.when(is_kill, n)).over(running(w)).alias("last_k"),
+        F.max(F.when(F.col("side_rank") == 1, F.col("n"))).over(running(w)).alias("last_d"),
+        F.max(F.when(F.col("side_rank") == 0, F.col("n"))).over(running(w)).alias("last_k"),
     )
-    total = F.count(F.lit(1))
-    return marks.groupBy("nick", CHUNK).agg(
-        F.count_if(is_kill).alias("kills"),
-        F.count_if(~is_kill).alias("deaths"),
-        F.coalesce(F.min(F.when(~is_kill, n)) - 1, total).alias("lead_k"),
-        F.coalesce(F.min(F.when(is_kill, n)) - 1, total).alias("lead_d"),
-        F.coalesce(F.max(F.when(is_kill, n - F.coalesce(F.col("last_d"), F.lit(0)))), F.lit(0)).alias("best_k"),
-        F.coalesce(F.max(F.when(~is_kill, n - F.coalesce(F.col("last_k"), F.lit(0)))), F.lit(0)).alias("best_d"),
-        (total - F.coalesce(F.max(F.when(~is_kill, n)), F.lit(0))).alias("tail_k"),
-        (total - F.coalesce(F.max(F.when(is_kill, n)), F.lit(0))).alias("tail_d"),
-        F.max_by("clan", n).alias("clan"),
-    )
-
-
-def _summary_struct(seed: Column, chunk: Column, fields: dict[str, Column], clan: Column,
-                    kd: Column | None = None) -> Column:
-    # The chunk comes first: arrays of summaries are sorted by it (a seed is chunk -1).
-    cols = [chunk.cast("long").alias("chunk"), seed.alias("seed")]
-    cols += [fields[f].cast("long").alias(f) for f in SUMMARY_FIELDS]
-    cols.append(clan.cast("string").alias("clan"))
-    cols.append((kd if kd is not None else F.lit(None)).cast("decimal(18,2)").alias("kd"))
-    return F.struct(*cols)
-
-
-def _zero() -> Column:
-    zeros = {f: F.lit(0) for f in SUMMARY_FIELDS}
-    return _summary_struct(F.lit(False), F.lit(-1), zeros, F.lit(None))
-
-
-def _combine(a: Column, b: Column) -> Column:
-    """Summary of stretch ``a`` followed by stretch ``b`` (see module docstring)."""
-    def plain() -> dict[str, Column]:
-        return {
-            "kills": a["kills"] + b["kills"],
-            "deaths": a["deaths"] + b["deaths"],
-            "lead_k": F.when(a["deaths"] == 0, a["kills"] + b["lead_k"]).otherwise(a["lead_k"]),
-            "lead_d": F.when(a["kills"] == 0, a["deaths"] + b["lead_d"]).otherwise(a["lead_d"]),
-            "best_k": F.greatest(a["best_k"], b["best_k"],
-                                 F.when(b["lead_k"] > 0, a["tail_k"] + b["lead_k"]).otherwise(F.lit(0))),
-            "best_d": F.greatest(a["best_d"], b["best_d"],
-                                 F.when(b["lead_d"] > 0, a["tail_d"] + b["lead_d"]).otherwise(F.lit(0))),
-            "tail_k": F.when(b["deaths"] == 0, a["tail_k"] + b["kills"]).otherwise(b["tail_k"]),
-            "tail_d": F.when(b["kills"] == 0, a["tail_d"] + b["deaths"]).otherwise(b["tail_d"]),
-        }
-    merged = plain()
-    # A seed is a stored stats row: it replaces the (empty) start of the fold as it is.
-    fields = {f: F.when(b["seed"], b[f]).otherwise(merged[f]) for f in SUMMARY_FIELDS}
-    clan = F.when(b["seed"], b["clan"]).otherwise(F.coalesce(b["clan"], a["clan"]))
-    return _summary_struct(F.lit(False), b["chunk"], fields, clan, F.when(b["seed"], b["kd"]).otherwise(a["kd"]))
+    return marks.groupBy("nick", CHUNK).agg(*[F.expr(e) for e in _CHUNK_AGGS])
+
+
+# Per (nick, chunk): counts, leading and trailing runs, longest runs, last clan.
+_CHUNK_AGGS = (
+    "count_if(side_rank = 0) AS kills",
+    "count_if(side_rank = 1) AS deaths",
+    "coalesce(min(IF(side_rank = 1, n, NULL)) - 1, count(1)) AS lead_k",
+    "coalesce(min(IF(side_rank = 0, n, NULL)) - 1, count(1)) AS lead_d",
+    "coalesce(max(IF(side_rank = 0, n - coalesce(last_d, 0), NULL)), 0) AS best_k",
+    "coalesce(max(IF(side_rank = 1, n - coalesce(last_k, 0), NULL)), 0) AS best_d",
+    "count(1) - coalesce(max(IF(side_rank = 1, n, NULL)), 0) AS tail_k",
+    "count(1) - coalesce(max(IF(side_rank = 0, n, NULL)), 0) AS tail_d",
+    "max_by(clan, n) AS clan",
+)
+
+_LONGS = ", ".join(f"'{f}', CAST({{{f}}} AS BIGINT)" for f in SUMMARY_FIELDS)
+_SUMMARY_SQL = (
+    "named_struct('chunk', CAST({chunk} AS BIGINT), 'seed', {seed}, " + _LONGS
+    + ", 'clan', CAST({clan} AS STRING), 'kd', CAST({kd} AS DECIMAL(18,2)))"
+)
+
+
+def _summary_sql(seed: str, chunk: str, fields: dict[str, str], clan: str, kd: str = "NULL") -> str:
+    return _SUMMARY_SQL.format(seed=seed, chunk=chunk, clan=clan, kd=kd, **fields)
+
+
+_ZERO = _summary_sql("false", "-1", {f: "0" for f in SUMMARY_FIELDS}, "NULL")
+
+# Stretch a followed by stretch b (see the module docstring); a seed b replaces the start.
+_COMBINE = {
+    "kills": "a.kills + b.kills",
+    "deaths": "a.deaths + b.deaths",
+    "lead_k": "IF(a.deaths = 0, a.kills + b.lead_k, a.lead_k)",
+    "lead_d": "IF(a.kills = 0, a.deaths + b.lead_d, a.lead_d)",
+    "best_k": "greatest(a.best_k, b.best_k, IF(b.lead_k > 0, a.tail_k + b.lead_k, 0))",
+    "best_d": "greatest(a.best_d, b.best_d, IF(b.lead_d > 0, a.tail_d + b.lead_d, 0))",
+    "tail_k": "IF(b.deaths = 0, a.tail_k + b.kills, b.tail_k)",
+    "tail_d": "IF(b.kills = 0, a.tail_d + b.deaths, b.tail_d)",
+}
+_FOLD = "aggregate(parts, {zero}, (a, b) -> {step})".format(
+    zero=_ZERO,
+    step=_summary_sql(
+        "false", "b.chunk", {f: f"IF(b.seed, b.{f}, {e})" for f, e in _COMBINE.items()},
+        "IF(b.seed, b.clan, coalesce(b.clan, a.clan))", "IF(b.seed, b.kd, a.kd)",
+    ),
+)
 
 
 def fold_summaries(summaries: DataFrame) -> DataFrame:
@@ -147,9 +142,9 @@ def fold_summaries(summaries: DataFrame) -> DataFrame:
     per_nick = summaries.groupBy("nick").agg(F.array_sort(F.collect_list("s")).alias("parts"))
     folded = per_nick.select(
         "nick",
-        F.aggregate("parts", _zero(), _combine).alias("t"),
-        F.exists("parts", lambda x: ~x["seed"]).alias("has_new"),
-        F.get(F.filter("parts", lambda x: x["seed"]), 0)["kd"].alias("seed_kd"),
+        F.expr(_FOLD).alias("t"),
+        F.expr("exists(parts, x -> NOT x.seed)").alias("has_new"),
+        F.expr("get(filter(parts, x -> x.seed), 0).kd").alias("seed_kd"),
     )
     t = F.col("t")
     return folded.select(
@@ -168,8 +163,8 @@ def fold_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def _as_summary_rows(chunks: DataFrame) -> DataFrame:
-    fields = {f: F.col(f) for f in SUMMARY_FIELDS}
-    return chunks.select("nick", _summary_struct(F.lit(False), F.col(CHUNK), fields, F.col("clan")).alias("s"))
+    fields = {f: f for f in SUMMARY_FIELDS}
+    return chunks.select("nick", F.expr(_summary_sql("false", CHUNK, fields, "clan")).alias("s"))
 
 
 def player_stats(events: DataFrame) -> DataFrame:
@@ -191,13 +186,10 @@ def merge_player_stats(prior: DataFrame, new_events: DataFrame) -> DataFrame:
 def merge_participations(prior: DataFrame, parts: DataFrame) -> DataFrame:
     """As :func:`merge_player_stats`, from participation rows."""
     seed_fields = {
-        "kills": F.col("kills"), "deaths": F.col("deaths"), "lead_k": F.lit(0), "lead_d": F.lit(0),
-        "best_k": F.col("kill_streak"), "best_d": F.col("death_streak"),
-        "tail_k": F.col("cur_kill_streak"), "tail_d": F.col("cur_death_streak"),
+        "kills": "kills", "deaths": "deaths", "lead_k": "0", "lead_d": "0", "best_k": "kill_streak",
+        "best_d": "death_streak", "tail_k": "cur_kill_streak", "tail_d": "cur_death_streak",
     }
-    seeds = prior.select(
-        "nick", _summary_struct(F.lit(True), F.lit(-1), seed_fields, F.col("clan"), F.col("kd")).alias("s")
-    )
+    seeds = prior.select("nick", F.expr(_summary_sql("true", "-1", seed_fields, "clan", "kd")).alias("s"))
     folded = fold_summaries(seeds.unionByName(_as_summary_rows(chunk_summaries_of(parts))))
     return folded.select(
         "nick", "clan", "kills", "deaths",

@@ -59,8 +59,21 @@ def chat_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "chat_messages")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every task slot when the scan yields fewer splits.
+
+    Decoding and regex parsing are CPU-bound per row; a small or unsplittable
+    file would otherwise run them in one task. Large inputs already have
+    enough splits and pass through unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def feed_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feed_records")
+    return spread(read_table(spark, folder, "feed_records"))
 
 
 def kill_events(spark: SparkSession, folder: str) -> DataFrame:
