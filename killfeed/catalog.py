@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import approx, chat, clans, events, feed, ingest, logs, players, rivals, session, streams
+from .plans import approx, chat, clans, events, feed, ingest, logs, players, ratings, rivals, session, streams
 
 JOBS = {
     "player_stats": players.player_stats,
@@ -76,4 +76,6 @@ JOBS = {
     "stream_kills_per_minute": streams.stream_kills_per_minute,
     "stream_recent_kills": streams.stream_recent_kills,
     "stream_player_stats": streams.stream_player_stats,
+    "kill_graph_rank": ratings.kill_graph_rank,
+    "bradley_terry_strength": ratings.bradley_terry_strength,
 }

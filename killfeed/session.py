@@ -32,6 +32,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), "killfeed", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df, name: str):
+    """Write ``df`` under the shared work folder and read it back.
+
+    Cuts lineage like a checkpoint, and the new plan is a plain file scan, so
+    iterative jobs do not drag constraints of earlier steps along.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     return (
