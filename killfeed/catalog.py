@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import approx, chat, clans, events, feed, ingest, logs, players, ratings, rivals, session, streams
+from .plans import approx, chat, clans, detector, events, feed, ingest, logs, players, ratings, rivals, session, streams
 
 JOBS = {
     "player_stats": players.player_stats,
@@ -78,4 +78,5 @@ JOBS = {
     "stream_player_stats": streams.stream_player_stats,
     "kill_graph_rank": ratings.kill_graph_rank,
     "bradley_terry_strength": ratings.bradley_terry_strength,
+    "kill_line_detector": detector.kill_line_detector,
 }
