@@ -127,29 +127,39 @@ feed AS (
 """
 _WF = "WITH " + DECODED + "," + LINES + "," + PARSED
 
-ORACLES: dict[str, str] = {
-    "player_stats": PLAYER_STATS,
-    "compact_kill_events": _W + "SELECT * FROM stored",
-    "participations": _WP + """
+PLAYER_STATS_SQL = (PLAYER_STATS)
+
+COMPACT_KILL_EVENTS_SQL = (_W + "SELECT * FROM stored")
+
+PARTICIPATIONS_SQL = (_WP + """
         SELECT msg_id, killer, victim, minute, CASE WHEN side = 0 THEN 'kill' ELSE 'death' END AS side, nick, clan
-        FROM parts""",
-    "player_totals": _WP + """
+        FROM parts""")
+
+PLAYER_TOTALS_SQL = (_WP + """
         SELECT nick, CAST(count(*) FILTER (WHERE side = 0) AS BIGINT) AS kills,
-               CAST(count(*) FILTER (WHERE side = 1) AS BIGINT) AS deaths FROM parts GROUP BY nick""",
-    "player_kd": _WS + "SELECT nick, kd FROM stats",
-    "player_clan": _WS + "SELECT nick, clan FROM stats",
-    "current_streaks": _WS + "SELECT nick, cur_kill_streak, cur_death_streak FROM stats",
-    "best_streaks": _WS + "SELECT nick, kill_streak, death_streak FROM stats",
-    "streak_tiers": """
+               CAST(count(*) FILTER (WHERE side = 1) AS BIGINT) AS deaths FROM parts GROUP BY nick""")
+
+PLAYER_KD_SQL = (_WS + "SELECT nick, kd FROM stats")
+
+PLAYER_CLAN_SQL = (_WS + "SELECT nick, clan FROM stats")
+
+CURRENT_STREAKS_SQL = (_WS + "SELECT nick, cur_kill_streak, cur_death_streak FROM stats")
+
+BEST_STREAKS_SQL = (_WS + "SELECT nick, kill_streak, death_streak FROM stats")
+
+STREAK_TIERS_SQL = ("""
         SELECT nick, kill_streak, CASE WHEN kill_streak >= 10 THEN 'red' WHEN kill_streak >= 5 THEN 'orange'
-               WHEN kill_streak >= 3 THEN 'yellow' ELSE 'none' END AS tier FROM stats_snapshot""",
-    "player_rank": """
+               WHEN kill_streak >= 3 THEN 'yellow' ELSE 'none' END AS tier FROM stats_snapshot""")
+
+PLAYER_RANK_SQL = ("""
         SELECT nick, kills, deaths, kd, CAST(rank() OVER (ORDER BY kills DESC) AS BIGINT) AS rank,
-               CAST(row_number() OVER (ORDER BY kills DESC, nick) AS BIGINT) AS position FROM stats_snapshot""",
-    "clan_list": """
+               CAST(row_number() OVER (ORDER BY kills DESC, nick) AS BIGINT) AS position FROM stats_snapshot""")
+
+CLAN_LIST_SQL = ("""
         SELECT clan, CAST(row_number() OVER (ORDER BY clan) AS BIGINT) AS position
-        FROM (SELECT DISTINCT clan FROM stats_snapshot)""",
-    "clan_standings": """
+        FROM (SELECT DISTINCT clan FROM stats_snapshot)""")
+
+CLAN_STANDINGS_SQL = ("""
         SELECT clan, kills, deaths, members,
           CASE WHEN deaths = 0 THEN NULL ELSE
             CAST(CAST((200 * kills + deaths) // (2 * deaths) AS DECIMAL(22,0)) * 0.01 AS DECIMAL(20,2)) END AS kd,
@@ -158,11 +168,13 @@ ORACLES: dict[str, str] = {
           END AS kd_label,
           CAST(row_number() OVER (ORDER BY kills DESC, clan) AS BIGINT) AS position
         FROM (SELECT clan, CAST(sum(kills) AS BIGINT) AS kills, CAST(sum(deaths) AS BIGINT) AS deaths,
-                     CAST(count(*) AS BIGINT) AS members FROM stats_snapshot GROUP BY clan)""",
-    "clan_scorecard": """
+                     CAST(count(*) AS BIGINT) AS members FROM stats_snapshot GROUP BY clan)""")
+
+CLAN_SCORECARD_SQL = ("""
         SELECT 'Lobos' AS clan, CAST(count(*) AS BIGINT) AS members, CAST(coalesce(sum(kills), 0) AS BIGINT) AS kills,
-               CAST(coalesce(sum(deaths), 0) AS BIGINT) AS deaths FROM stats_snapshot WHERE clan = 'Lobos'""",
-    "clan_matchup": """
+               CAST(coalesce(sum(deaths), 0) AS BIGINT) AS deaths FROM stats_snapshot WHERE clan = 'Lobos'""")
+
+CLAN_MATCHUP_SQL = ("""
         SELECT 'Lobos' AS left_clan, 'Red' AS right_clan,
           CAST(count(*) FILTER (WHERE clan = 'Lobos') AS BIGINT) AS left_members,
           CAST(coalesce(sum(kills) FILTER (WHERE clan = 'Lobos'), 0) AS BIGINT) AS left_kills,
@@ -170,44 +182,54 @@ ORACLES: dict[str, str] = {
           CAST(count(*) FILTER (WHERE clan = 'Red') AS BIGINT) AS right_members,
           CAST(coalesce(sum(kills) FILTER (WHERE clan = 'Red'), 0) AS BIGINT) AS right_kills,
           CAST(coalesce(sum(deaths) FILTER (WHERE clan = 'Red'), 0) AS BIGINT) AS right_deaths
-        FROM stats_snapshot""",
-    "clan_ranking": """
+        FROM stats_snapshot""")
+
+CLAN_RANKING_SQL = ("""
         SELECT nick, kills, kill_streak, deaths, death_streak, kd,
                CAST(row_number() OVER (ORDER BY kills DESC, nick) AS BIGINT) AS position
-        FROM stats_snapshot WHERE clan = 'Clã X'""",
-    "kills_per_minute": _W + """
+        FROM stats_snapshot WHERE clan = 'Clã X'""")
+
+KILLS_PER_MINUTE_SQL = (_W + """
         SELECT minute, kills, CAST(row_number() OVER (ORDER BY minute) AS BIGINT) AS position
-        FROM (SELECT minute, CAST(count(*) AS BIGINT) AS kills FROM stored GROUP BY minute)""",
-    "minute_intensity": _W + """
+        FROM (SELECT minute, CAST(count(*) AS BIGINT) AS kills FROM stored GROUP BY minute)""")
+
+MINUTE_INTENSITY_SQL = (_W + """
         SELECT minute, kills, CAST(floor(CAST(kills AS DOUBLE) / max(kills) OVER () * 100.0) AS BIGINT) AS pct_of_peak
-        FROM (SELECT minute, CAST(count(*) AS BIGINT) AS kills FROM stored GROUP BY minute)""",
-    "recent_kills": _W + """
+        FROM (SELECT minute, CAST(count(*) AS BIGINT) AS kills FROM stored GROUP BY minute)""")
+
+RECENT_KILLS_SQL = (_W + """
         SELECT CAST(row_number() OVER (ORDER BY msg_id DESC, line_no DESC NULLS LAST, killer, victim, minute) AS BIGINT)
                AS position, msg_id, line_no, minute, killer_clan, killer, victim_clan, victim
-        FROM stored ORDER BY msg_id DESC, line_no DESC NULLS LAST, killer, victim, minute LIMIT 30""",
-    "kills_per_hour": _W + f"""
+        FROM stored ORDER BY msg_id DESC, line_no DESC NULLS LAST, killer, victim, minute LIMIT 30""")
+
+KILLS_PER_HOUR_SQL = (_W + f"""
         SELECT make_timestamp((({_MS}) // 3600000) * 3600000 * 1000) AS window_start, CAST(count(*) AS BIGINT) AS kills,
                CAST(count(DISTINCT killer) AS BIGINT) AS killers, CAST(count(DISTINCT victim) AS BIGINT) AS victims
-        FROM stored WHERE msg_id <> 0 GROUP BY 1""",
-    "daily_player_activity": _WP + f"""
+        FROM stored WHERE msg_id <> 0 GROUP BY 1""")
+
+DAILY_PLAYER_ACTIVITY_SQL = (_WP + f"""
         SELECT CAST(make_timestamp({_MS} * 1000) AS DATE) AS day, nick,
                CAST(count(*) FILTER (WHERE side = 0) AS BIGINT) AS kills,
                CAST(count(*) FILTER (WHERE side = 1) AS BIGINT) AS deaths
-        FROM parts WHERE msg_id <> 0 GROUP BY 1, 2""",
-    "clan_vs_clan": _W + """
+        FROM parts WHERE msg_id <> 0 GROUP BY 1, 2""")
+
+CLAN_VS_CLAN_SQL = (_W + """
         SELECT killer_clan, victim_clan, CAST(count(*) AS BIGINT) AS kills,
                CAST(count(*) FILTER (WHERE killer = victim) AS BIGINT) AS self_kills
-        FROM stored GROUP BY 1, 2""",
-    "self_kills": _W + """
-        SELECT killer AS nick, CAST(count(*) AS BIGINT) AS self_kills FROM stored WHERE killer = victim GROUP BY 1""",
-    "head_to_head": _W + """
+        FROM stored GROUP BY 1, 2""")
+
+SELF_KILLS_SQL = (_W + """
+        SELECT killer AS nick, CAST(count(*) AS BIGINT) AS self_kills FROM stored WHERE killer = victim GROUP BY 1""")
+
+HEAD_TO_HEAD_SQL = (_W + """
         SELECT a, b, a_kills_b, b_kills_a, a_kills_b + b_kills_a AS total,
                CASE WHEN a_kills_b > b_kills_a THEN a WHEN b_kills_a > a_kills_b THEN b END AS leader
         FROM (SELECT least(killer, victim) AS a, greatest(killer, victim) AS b,
                      CAST(count(*) FILTER (WHERE killer = least(killer, victim)) AS BIGINT) AS a_kills_b,
                      CAST(count(*) FILTER (WHERE killer = greatest(killer, victim)) AS BIGINT) AS b_kills_a
-              FROM stored WHERE killer <> victim GROUP BY 1, 2)""",
-    "nemesis": _W + """,
+              FROM stored WHERE killer <> victim GROUP BY 1, 2)""")
+
+NEMESIS_SQL = (_W + """,
         ns AS (SELECT * FROM stored WHERE killer <> victim),
         c AS (SELECT killer, victim, count(*) AS n FROM ns GROUP BY 1, 2),
         nem AS (SELECT victim AS nick, killer AS nemesis, n FROM (
@@ -217,15 +239,17 @@ ORACLES: dict[str, str] = {
         nicks AS (SELECT killer AS nick FROM ns UNION SELECT victim FROM ns)
         SELECT k.nick, nem.nemesis, CAST(coalesce(nem.n, 0) AS BIGINT) AS nemesis_kills,
                pr.prey, CAST(coalesce(pr.n, 0) AS BIGINT) AS prey_kills
-        FROM nicks k LEFT JOIN nem ON k.nick = nem.nick LEFT JOIN pr ON k.nick = pr.nick""",
-    "clock_offsets": _W + f""",
+        FROM nicks k LEFT JOIN nem ON k.nick = nem.nick LEFT JOIN pr ON k.nick = pr.nick""")
+
+CLOCK_OFFSETS_SQL = (_W + f""",
         t AS (SELECT CAST(substr(minute, 1, 2) AS INTEGER) * 60 + CAST(substr(minute, 4, 2) AS INTEGER) AS w,
                      ({_MS} % 86400000) // 60000 AS u
               FROM stored WHERE msg_id <> 0 AND regexp_full_match(minute, '([01][0-9]|2[0-3]):[0-5][0-9]')),
         o AS (SELECT (((w - u) % 1440) + 1440) % 1440 AS off FROM t)
         SELECT CAST(CASE WHEN off >= 720 THEN off - 1440 ELSE off END AS INTEGER) AS offset_minutes,
-               CAST(count(*) AS BIGINT) AS events FROM o GROUP BY 1""",
-    "validate_kill_events": f"""
+               CAST(count(*) AS BIGINT) AS events FROM o GROUP BY 1""")
+
+VALIDATE_KILL_EVENTS_SQL = (f"""
         WITH n AS (SELECT count(*) AS rows FROM kill_events),
         r AS (
           SELECT 'rows' AS rule, (SELECT rows FROM n) AS rows
@@ -240,8 +264,9 @@ ORACLES: dict[str, str] = {
           UNION ALL SELECT 'self_kills', (SELECT count(*) FROM kill_events WHERE killer = victim)
           UNION ALL SELECT 'late', (SELECT count(*) FROM kill_events
                     WHERE msg_id <> 0 AND epoch_us(processed_at) > ({_MS} + 86400000) * 1000))
-        SELECT rule, CAST(rows AS BIGINT) AS rows FROM r""",
-    "validate_stats_snapshot": """
+        SELECT rule, CAST(rows AS BIGINT) AS rows FROM r""")
+
+VALIDATE_STATS_SNAPSHOT_SQL = ("""
         WITH s AS (SELECT *, greatest(deaths, 1) AS d FROM stats_snapshot),
         r AS (
           SELECT nick, 'kd' AS rule FROM s
@@ -254,35 +279,41 @@ ORACLES: dict[str, str] = {
           UNION ALL SELECT nick, 'both_current' FROM s WHERE cur_kill_streak > 0 AND cur_death_streak > 0
           UNION ALL SELECT nick, 'best_floor' FROM s
                     WHERE kill_streak < (kills + deaths) // (deaths + 1) OR death_streak < (deaths + kills) // (kills + 1))
-        SELECT nick, rule FROM r""",
-    "session_totals": _W + """
+        SELECT nick, rule FROM r""")
+
+SESSION_TOTALS_SQL = (_W + """
         SELECT (SELECT CAST(count(*) AS BIGINT) FROM stats_snapshot) AS players,
                (SELECT CAST(count(*) AS BIGINT) FROM stored) AS events,
-               (SELECT CAST(count(DISTINCT clan) AS BIGINT) FROM stats_snapshot) AS clans""",
-    "session_status": """
+               (SELECT CAST(count(DISTINCT clan) AS BIGINT) FROM stats_snapshot) AS clans""")
+
+SESSION_STATUS_SQL = ("""
         SELECT CASE WHEN stop_id <> 0 AND last_msg_id >= stop_id - 1 THEN 'STOPPED' ELSE 'LIVE' END AS status,
                CASE WHEN stop_id = 0 THEN '∞ (live)' ELSE CAST(stop_id AS VARCHAR) END AS stop_label,
-               last_msg_id AS cursor FROM session_state""",
-    "snowflake_time": f"""
+               last_msg_id AS cursor FROM session_state""")
+
+SNOWFLAKE_TIME_SQL = (f"""
         SELECT msg_id, make_timestamp({_MS} * 1000) AS created_at,
                strftime(make_timestamp({_MS} * 1000), '%H:%M') AS created_minute
-        FROM (SELECT DISTINCT msg_id FROM kill_events)""",
-    "log_severity": """
+        FROM (SELECT DISTINCT msg_id FROM kill_events)""")
+
+LOG_SEVERITY_SQL = ("""
         SELECT logged_at, service, line,
           CASE WHEN regexp_matches(lower(line), 'error|exception|traceback|errno|failed|critical') THEN 'err'
                WHEN regexp_matches(lower(line), 'warn|aviso|retry') THEN 'warn'
                WHEN regexp_matches(lower(line), 'kill|enviado|upsert|batch|commit|published|processado') THEN 'ok'
                ELSE 'plain' END AS severity
-        FROM service_logs""",
-    "message_range": """
+        FROM service_logs""")
+
+MESSAGE_RANGE_SQL = ("""
         WITH s AS (SELECT last_msg_id AS after, stop_id AS stop FROM session_state),
         m AS (SELECT TRY_CAST(id AS BIGINT) AS msg_id, id FROM chat_messages
               WHERE regexp_full_match(id, '[0-9]{1,19}') AND TRY_CAST(id AS BIGINT) IS NOT NULL),
         f AS (SELECT coalesce(bool_or(s.stop <> 0 AND m.msg_id > s.after AND m.msg_id >= s.stop), false) AS reached
               FROM m, s)
         SELECT m.msg_id, m.id, f.reached AS reached_stop FROM m, s, f
-        WHERE m.msg_id > s.after AND (s.stop = 0 OR m.msg_id < s.stop)""",
-    "flatten_embeds": r"""
+        WHERE m.msg_id > s.after AND (s.stop = 0 OR m.msg_id < s.stop)""")
+
+FLATTEN_EMBEDS_SQL = (r"""
         SELECT id, array_to_string(list_concat(
             CASE WHEN content IS NOT NULL AND content <> '' THEN [content] ELSE CAST([] AS VARCHAR[]) END,
             coalesce(flatten(list_transform(list_filter(embeds, lambda e: e IS NOT NULL), lambda e: list_concat(
@@ -290,26 +321,35 @@ ORACLES: dict[str, str] = {
                 list_transform(list_filter(coalesce(e.fields, []), lambda f: f IS NOT NULL),
                                lambda f: coalesce(f.name, '') || ' ' || coalesce(f.value, ''))))),
                      CAST([] AS VARCHAR[]))), chr(10)) AS content
-        FROM chat_messages""",
-    "decode_messages": "WITH " + DECODED + "SELECT topic_partition, record_offset, msg_id, content FROM decoded",
-    "split_lines": "WITH " + DECODED + "," + LINES + "SELECT * FROM lines",
-    "parse_kills": _WF + "SELECT * FROM parsed",
-    "parse_kills_strict": "WITH " + DECODED + "," + LINES + "," + _parsed(_STRICT_RE2, False) + "SELECT * FROM parsed",
-    "dedup_kills": _WF + "," + FEED_EVENTS + "SELECT * FROM feed",
-    "new_kills": _WF + "," + FEED_EVENTS + """
+        FROM chat_messages""")
+
+DECODE_MESSAGES_SQL = ("WITH " + DECODED + "SELECT topic_partition, record_offset, msg_id, content FROM decoded")
+
+SPLIT_LINES_SQL = ("WITH " + DECODED + "," + LINES + "SELECT * FROM lines")
+
+PARSE_KILLS_SQL = (_WF + "SELECT * FROM parsed")
+
+PARSE_KILLS_STRICT_SQL = ("WITH " + DECODED + "," + LINES + "," + _parsed(_STRICT_RE2, False) + "SELECT * FROM parsed")
+
+DEDUP_KILLS_SQL = (_WF + "," + FEED_EVENTS + "SELECT * FROM feed")
+
+NEW_KILLS_SQL = (_WF + "," + FEED_EVENTS + """
         SELECT f.* FROM feed f WHERE NOT EXISTS (
           SELECT 1 FROM kill_events k WHERE k.msg_id = f.msg_id AND k.killer = f.killer
-                                         AND k.victim = f.victim AND k.minute = f.minute)""",
-    "duplicate_deliveries": "WITH " + DECODED + """
+                                         AND k.victim = f.victim AND k.minute = f.minute)""")
+
+DUPLICATE_DELIVERIES_SQL = ("WITH " + DECODED + """
         SELECT msg_id, CAST(count(*) AS BIGINT) AS deliveries, min(published_at) AS first_published_at,
                max(published_at) AS last_published_at, CAST(count(DISTINCT content) AS BIGINT) AS distinct_contents
-        FROM decoded WHERE msg_id <> 0 GROUP BY msg_id HAVING count(*) >= 2""",
-    "unparsed_samples": _WF + """
+        FROM decoded WHERE msg_id <> 0 GROUP BY msg_id HAVING count(*) >= 2""")
+
+UNPARSED_SAMPLES_SQL = (_WF + """
         SELECT d.topic_partition, d.record_offset, d.msg_id,
                CASE WHEN d.content = '' THEN '(vazio)' ELSE substr(d.content, 1, 120) END AS content_head
         FROM decoded d WHERE NOT EXISTS (
-          SELECT 1 FROM parsed p WHERE p.topic_partition = d.topic_partition AND p.record_offset = d.record_offset)""",
-    "ingest_metrics": _WF + """,
+          SELECT 1 FROM parsed p WHERE p.topic_partition = d.topic_partition AND p.record_offset = d.record_offset)""")
+
+INGEST_METRICS_SQL = (_WF + """,
         found AS (SELECT topic_partition, record_offset, count(*) AS n FROM parsed GROUP BY 1, 2),
         firsts AS (SELECT msg_id, killer, victim, minute, topic_partition, record_offset FROM (
             SELECT *, row_number() OVER (PARTITION BY msg_id, killer, victim, minute
@@ -325,8 +365,9 @@ ORACLES: dict[str, str] = {
                 LEFT JOIN news w ON w.topic_partition = d.topic_partition AND w.record_offset = d.record_offset)
         SELECT *, CAST(sum(kills_new) OVER (PARTITION BY topic_partition ORDER BY record_offset
                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_new
-        FROM per""",
-    "player_sessions": _WP + f""",
+        FROM per""")
+
+PLAYER_SESSIONS_SQL = (_WP + f""",
         t AS (SELECT nick, {_MS} AS t, side FROM parts WHERE msg_id <> 0),
         g AS (SELECT *, CASE WHEN lag(t) OVER (PARTITION BY nick ORDER BY t) IS NULL
                                   OR t - lag(t) OVER (PARTITION BY nick ORDER BY t) > 1800000 THEN 1 ELSE 0 END AS s
@@ -335,14 +376,16 @@ ORACLES: dict[str, str] = {
         SELECT nick, make_timestamp(min(t) * 1000) AS session_start, make_timestamp(max(t) * 1000) AS session_end,
                CAST(count(*) FILTER (WHERE side = 0) AS BIGINT) AS kills,
                CAST(count(*) FILTER (WHERE side = 1) AS BIGINT) AS deaths
-        FROM k GROUP BY nick, sid""",
-    "clan_switches": _WP + """,
+        FROM k GROUP BY nick, sid""")
+
+CLAN_SWITCHES_SQL = (_WP + """,
         o AS (SELECT nick, clan, msg_id, lag(clan) OVER w AS prev, row_number() OVER w AS n FROM parts
               WINDOW w AS (PARTITION BY nick ORDER BY msg_id, line_no NULLS FIRST, killer, victim, minute, side))
         SELECT nick, CAST(row_number() OVER (PARTITION BY nick ORDER BY n) AS BIGINT) AS seq, msg_id,
                prev AS from_clan, clan AS to_clan
-        FROM o WHERE prev IS NOT NULL AND prev <> clan""",
-    "reconcile_stats_snapshot": _WS + """,
+        FROM o WHERE prev IS NOT NULL AND prev <> clan""")
+
+RECONCILE_STATS_SNAPSHOT_SQL = (_WS + """,
         j AS (SELECT coalesce(s.nick, r.nick) AS nick, s.nick IS NULL OR r.nick IS NULL AS missing,
                 [s.clan, CAST(s.kills AS VARCHAR), CAST(s.deaths AS VARCHAR), CAST(s.kd AS VARCHAR),
                  CAST(s.kill_streak AS VARCHAR), CAST(s.death_streak AS VARCHAR),
@@ -354,18 +397,21 @@ ORACLES: dict[str, str] = {
         f AS (SELECT unnest(['clan', 'kills', 'deaths', 'kd', 'kill_streak', 'death_streak', 'cur_kill_streak',
                              'cur_death_streak']) AS field, unnest(range(1, 9)) AS i)
         SELECT j.nick, f.field, j.sv[f.i] AS snapshot_value, j.rv[f.i] AS rebuilt_value
-        FROM j, f WHERE j.missing OR j.sv[f.i] IS DISTINCT FROM j.rv[f.i]""",
-    "heavy_killers": _W + """
+        FROM j, f WHERE j.missing OR j.sv[f.i] IS DISTINCT FROM j.rv[f.i]""")
+
+HEAVY_KILLERS_SQL = (_W + """
         SELECT killer AS nick, CAST(count(*) AS DOUBLE) AS kills,
                count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM stored) AS share
-        FROM stored GROUP BY killer HAVING count(*) >= 0.01 * (SELECT count(*) FROM stored)""",
-    "log_event_counts": r"""
+        FROM stored GROUP BY killer HAVING count(*) >= 0.01 * (SELECT count(*) FROM stored)""")
+
+LOG_EVENT_COUNTS_SQL = (r"""
         SELECT service, CASE WHEN regexp_matches(line, '^[ \t\n\r]*\{') AND json_valid(line)
                               AND json_type(line) = 'OBJECT' AND json_type(line, '$.event') = 'VARCHAR'
                              THEN line->>'$.event' END AS event,
                CAST(count(*) AS BIGINT) AS lines
-        FROM (SELECT DISTINCT * FROM service_logs) GROUP BY 1, 2""",
-    "log_kill_counters": r"""
+        FROM (SELECT DISTINCT * FROM service_logs) GROUP BY 1, 2""")
+
+LOG_KILL_COUNTERS_SQL = (r"""
         WITH d AS (SELECT DISTINCT * FROM service_logs),
         j AS (SELECT logged_at, line FROM d WHERE regexp_matches(line, '^[ \t\n\r]*\{') AND json_valid(line)
                 AND json_type(line) = 'OBJECT' AND json_type(line, '$.event') = 'VARCHAR'
@@ -377,10 +423,9 @@ ORACLES: dict[str, str] = {
                                  THEN CAST(line->>'$.kills_new' AS BIGINT) ELSE 0 END), 0) AS BIGINT) AS kills_new,
           max(CASE WHEN json_type(line, '$.total_new') IN ('BIGINT', 'UBIGINT')
                    THEN CAST(line->>'$.total_new' AS BIGINT) END) AS max_total_new
-        FROM j GROUP BY 1""",
-}
+        FROM j GROUP BY 1""")
 
-ORACLES["session_duration"] = _W + f""",
+SESSION_DURATION_SQL = (_W + f""",
     span AS (SELECT count(*) AS n, min(msg_id) AS lo, max(msg_id) AS hi FROM stored),
     st AS (SELECT stop_id <> 0 AND last_msg_id >= stop_id - 1 AS stopped FROM session_state),
     m AS (SELECT CASE WHEN n = 0 OR lo = 0 THEN 'no_data' WHEN stopped THEN 'finished' ELSE 'running' END AS mode,
@@ -392,11 +437,63 @@ ORACLES["session_duration"] = _W + f""",
            WHEN ms // 1000 // 3600 > 0 THEN printf('%dh %02dm %02ds', ms // 1000 // 3600, (ms // 1000 // 60) % 60,
                                                    (ms // 1000) % 60)
            ELSE printf('%dm %02ds', ms // 1000 // 60, (ms // 1000) % 60) END AS duration_text
-    FROM m"""
+    FROM m""")
 
-ORACLES["session_summary"] = (
-    "SELECT t.players, t.events, t.clans, s.status, s.stop_label, s.cursor, "
+SESSION_SUMMARY_SQL = ("SELECT t.players, t.events, t.clans, s.status, s.stop_label, s.cursor, "
     "(SELECT poll_interval FROM session_state) AS poll_interval, d.mode, d.duration_ms, d.duration_text FROM ("
-    + ORACLES["session_totals"] + ") t, (" + ORACLES["session_status"] + ") s, ("
-    + ORACLES["session_duration"] + ") d"
-)
+    + SESSION_TOTALS_SQL + ") t, (" + SESSION_STATUS_SQL + ") s, ("
+    + SESSION_DURATION_SQL + ") d")
+
+# Every statement by the name of the job it describes.
+ORACLES: dict[str, str] = {
+    "player_stats": PLAYER_STATS_SQL,
+    "compact_kill_events": COMPACT_KILL_EVENTS_SQL,
+    "participations": PARTICIPATIONS_SQL,
+    "player_totals": PLAYER_TOTALS_SQL,
+    "player_kd": PLAYER_KD_SQL,
+    "player_clan": PLAYER_CLAN_SQL,
+    "current_streaks": CURRENT_STREAKS_SQL,
+    "best_streaks": BEST_STREAKS_SQL,
+    "streak_tiers": STREAK_TIERS_SQL,
+    "player_rank": PLAYER_RANK_SQL,
+    "clan_list": CLAN_LIST_SQL,
+    "clan_standings": CLAN_STANDINGS_SQL,
+    "clan_scorecard": CLAN_SCORECARD_SQL,
+    "clan_matchup": CLAN_MATCHUP_SQL,
+    "clan_ranking": CLAN_RANKING_SQL,
+    "kills_per_minute": KILLS_PER_MINUTE_SQL,
+    "minute_intensity": MINUTE_INTENSITY_SQL,
+    "recent_kills": RECENT_KILLS_SQL,
+    "kills_per_hour": KILLS_PER_HOUR_SQL,
+    "daily_player_activity": DAILY_PLAYER_ACTIVITY_SQL,
+    "clan_vs_clan": CLAN_VS_CLAN_SQL,
+    "self_kills": SELF_KILLS_SQL,
+    "head_to_head": HEAD_TO_HEAD_SQL,
+    "nemesis": NEMESIS_SQL,
+    "clock_offsets": CLOCK_OFFSETS_SQL,
+    "validate_kill_events": VALIDATE_KILL_EVENTS_SQL,
+    "validate_stats_snapshot": VALIDATE_STATS_SNAPSHOT_SQL,
+    "session_totals": SESSION_TOTALS_SQL,
+    "session_status": SESSION_STATUS_SQL,
+    "snowflake_time": SNOWFLAKE_TIME_SQL,
+    "log_severity": LOG_SEVERITY_SQL,
+    "message_range": MESSAGE_RANGE_SQL,
+    "flatten_embeds": FLATTEN_EMBEDS_SQL,
+    "decode_messages": DECODE_MESSAGES_SQL,
+    "split_lines": SPLIT_LINES_SQL,
+    "parse_kills": PARSE_KILLS_SQL,
+    "parse_kills_strict": PARSE_KILLS_STRICT_SQL,
+    "dedup_kills": DEDUP_KILLS_SQL,
+    "new_kills": NEW_KILLS_SQL,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
+    "unparsed_samples": UNPARSED_SAMPLES_SQL,
+    "ingest_metrics": INGEST_METRICS_SQL,
+    "player_sessions": PLAYER_SESSIONS_SQL,
+    "clan_switches": CLAN_SWITCHES_SQL,
+    "reconcile_stats_snapshot": RECONCILE_STATS_SNAPSHOT_SQL,
+    "heavy_killers": HEAVY_KILLERS_SQL,
+    "log_event_counts": LOG_EVENT_COUNTS_SQL,
+    "log_kill_counters": LOG_KILL_COUNTERS_SQL,
+    "session_duration": SESSION_DURATION_SQL,
+    "session_summary": SESSION_SUMMARY_SQL,
+}

@@ -6,7 +6,7 @@ from helpers import duckdb_rows, spark_rows
 from killfeed.catalog import JOBS
 from killfeed.operators.dedup import compact_events
 from killfeed.operators.players import merge_player_stats, player_stats
-from killfeed.reference_sql import ORACLES
+from killfeed.plans.reference_sql import ORACLES
 from killfeed.sources import tables
 from killfeed.sources.tables import STATS_COLUMNS
 

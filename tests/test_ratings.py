@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 
 from killfeed.catalog import JOBS
-from killfeed.reference_sql import STORED_EVENTS
+from killfeed.plans.reference_sql import STORED_EVENTS
 
 
 def _non_self_events(folder):

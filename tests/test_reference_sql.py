@@ -4,7 +4,7 @@ import pytest
 
 from helpers import duckdb_rows, spark_rows
 from killfeed.catalog import JOBS
-from killfeed.reference_sql import ORACLES
+from killfeed.plans.reference_sql import ORACLES
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
