@@ -36,7 +36,11 @@ def with_rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
     """Add ``name`` = 1 + number of rows with a larger ``value`` (ties share, gaps follow).
 
     Works on the histogram of distinct values, which an aggregate shrinks
-    before any ordering is needed.
+    before any ordering is needed. For counts (the use here) the histogram is
+    small by construction: k distinct non-negative values sum to at least
+    k(k-1)/2, so a total of N kills allows at most about sqrt(2N) of them
+    (1.5 million for 10^12 events). It is broadcast, so a value shared by
+    many rows never lands in one join task.
     """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
     ranks = hist.select(
@@ -44,4 +48,4 @@ def with_rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
         (F.coalesce(F.sum("_c").over(Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)),
                     F.lit(0)) + 1).cast("long").alias(name),
     )
-    return df.join(ranks, value, "left")
+    return df.join(F.broadcast(ranks), value, "left")
