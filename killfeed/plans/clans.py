@@ -6,7 +6,7 @@ aggregate player rows, not events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ratios import clan_kd
@@ -21,8 +21,9 @@ DEFAULT_RANKING_CLAN = "Clã X"
 
 def clan_list(spark: SparkSession, folder: str) -> DataFrame:
     clans = tables.stats_snapshot(spark, folder).select("clan").distinct()
-    # One row per clan: small, so a single ordered window is fine.
-    return clans.select("clan", F.row_number().over(Window.orderBy("clan")).cast("long").alias("position"))
+    # Clan names are free text, so their number is bounded only by the players:
+    # positions come from range partitions, not a single ordered window.
+    return with_position(clans, [F.col("clan").asc()])
 
 
 def clan_standings(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,11 +34,11 @@ def clan_standings(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("members"),
     )
     kd = clan_kd(F.col("kills"), F.col("deaths"))
-    return g.select(
+    out = g.select(
         "clan", "kills", "deaths", "members", kd.alias("kd"),
         F.when(F.col("deaths") == 0, F.lit("∞")).otherwise(kd.cast("string")).alias("kd_label"),
-        F.row_number().over(Window.orderBy(F.col("kills").desc(), F.col("clan").asc())).cast("long").alias("position"),
     )
+    return with_position(out, [F.col("kills").desc(), F.col("clan").asc()])
 
 
 def _scorecard(s: DataFrame, clan: str, prefix: str) -> list:

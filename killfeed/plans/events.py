@@ -61,7 +61,8 @@ def snowflake_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def kills_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     counts = stored_events(spark, folder).groupBy("minute").agg(F.count(F.lit(1)).alias("kills"))
-    # One row per distinct minute label: a small table, so one ordered window is fine.
+    # One row per distinct minute label (two characters, a colon, two characters):
+    # a small, fixed label space, so one ordered window is fine.
     return counts.select("minute", "kills", F.row_number().over(Window.orderBy("minute")).cast("long").alias("position"))
 
 
