@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -12,9 +13,10 @@ from pyspark.sql import SparkSession
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for tables written by jobs and for lineage cuts.
 
-    Uses the cluster's checkpoint folder (``spark.checkpoint.dir``). Only when
-    the session has none, as in local tests, a fresh local folder is created
-    and registered as the checkpoint folder.
+    Uses the cluster's checkpoint folder (``spark.checkpoint.dir``). A session
+    on one machine may have none; it then gets a fresh local folder. On a
+    cluster a missing setting is an error, because executors do not share
+    local disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -22,6 +24,8 @@ def work_dir(spark: SparkSession) -> str:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None)
     if not named:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         named = tempfile.mkdtemp(prefix="killfeed-checkpoints-")
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir() or named
@@ -43,6 +47,32 @@ def materialize(df, name: str):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that one job writes under the shared folder and may drop again.
+
+    Each table gets a new folder, so only folders made by this object are
+    ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, name)
+        self.made: dict[str, str] = {}
+
+    def save(self, df, name: str):
+        """Write ``df`` and read it back: cuts lineage and keeps one stable copy of its rows."""
+        path = f"{self.root}/{name}-{len(self.made)}"
+        df.write.parquet(path)
+        self.made[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        """Remove tables saved under ``names`` once nothing reads them any more."""
+        for name in names:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.made[name])
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     return (
