@@ -57,19 +57,20 @@ class Scratch:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.root = new_run_dir(spark, name)
-        self.made: dict[str, str] = {}
+        self.made: dict[str, list[str]] = {}
 
     def save(self, df, name: str):
         """Write ``df`` and read it back: cuts lineage and keeps one stable copy of its rows."""
-        path = f"{self.root}/{name}-{len(self.made)}"
+        versions = self.made.setdefault(name, [])
+        path = f"{self.root}/{name}-{len(versions)}"
         df.write.parquet(path)
-        self.made[name] = path
+        versions.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
-        """Remove tables saved under ``names`` once nothing reads them any more."""
-        for name in names:
-            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.made[name])
+        """Remove all tables saved under ``names``, once nothing reads them any more."""
+        for made in [m for name in names for m in self.made.pop(name, [])]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(made)
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
