@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from killfeed.llm import language_model, near_duplicates, repeated_passages
+from killfeed.llm import contamination, host_rules, language_model, mixing, near_duplicates, quality_model, repeated_passages
+
+#: Score from which a document counts as good.
+GOOD = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +26,31 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in phrases of benchmark items, and a digest of those items' ids."""
+    found = contamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is of good quality; a fifth of the labels is held out from learning."""
+    scores = quality_model.quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), _fold(5) != 0)
+    return scores.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def judge_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts of every document, and whether it is kept after its own verdict and its host's."""
+    return host_rules.apply_rules(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of half as many words again as the corpus takes from each document."""
+    sized = _table(spark, folder, "documents").select("doc_id", "source", F.expr(mixing.WORDS).alias("size"))
+    return mixing.mix(sized, mixing.repeating_weights(sized)).select("doc_id", "size", "source_size", "target", "taken")
+
+
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, and the hash of the rest."""
     found = repeated_passages.without_repeats(_table(spark, folder, "documents"))
