@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from killfeed.llm import contamination, host_rules, language_model, mixing, near_duplicates, quality_model, repeated_passages
+from killfeed.llm import (
+    contamination, host_rules, html_text, language_id, language_model, mixing, near_duplicates, quality_model, repeated_passages,
+)
 
 #: Score from which a document counts as good.
 GOOD = 0.3
@@ -33,6 +35,16 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page, from its text, its markup and its host."""
+    return language_id.identify(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return html_text.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is of good quality; a fifth of the labels is held out from learning."""
     scores = quality_model.quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), _fold(5) != 0)
