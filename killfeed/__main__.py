@@ -2,6 +2,9 @@
 
 Runs job NAME over the tables in FOLDER and shows the first rows, or writes
 the whole result as Parquet to OUT.
+
+``python -m killfeed live FOLDER ROOT SERVERS TOPIC`` keeps an event store under
+ROOT current from a Kafka topic until it is stopped (needs Spark's Kafka package).
 """
 
 from __future__ import annotations
@@ -9,10 +12,14 @@ from __future__ import annotations
 import sys
 
 from .catalog import JOBS
+from .plans.streams import ingest_topic
 from .session import local_session
 
 
 def main(argv: list[str]) -> int:
+    if argv[:1] == ["live"] and len(argv) == 5:
+        ingest_topic(local_session(), *argv[1:]).awaitTermination()
+        return 0
     if len(argv) < 2 or argv[0] not in JOBS:
         print(__doc__.strip())
         print("jobs:", ", ".join(sorted(JOBS)))

@@ -2,81 +2,20 @@
 
 from __future__ import annotations
 
-from .plans import approx, chat, clans, detector, events, feed, ingest, logs, players, ratings, rivals, session, streams
+import inspect
 
-JOBS = {
-    "player_stats": players.player_stats,
-    "player_totals": players.player_totals,
-    "player_kd": players.player_kd,
-    "player_clan": players.player_clan,
-    "current_streaks": players.current_streaks,
-    "best_streaks": players.best_streaks,
-    "participations": players.participations,
-    "streak_tiers": players.streak_tiers,
-    "player_rank": players.player_rank,
-    "player_card": players.player_card,
-    "reconcile_stats_snapshot": players.reconcile_stats_snapshot,
-    "validate_stats_snapshot": players.validate_stats_snapshot,
-    "merge_player_stats": players.merge_player_stats,
-    "head_to_head": rivals.head_to_head,
-    "nemesis": rivals.nemesis,
-    "clan_vs_clan": rivals.clan_vs_clan,
-    "self_kills": rivals.self_kills,
-    "compact_kill_events": events.compact_kill_events,
-    "evolve_event_schema": events.evolve_event_schema,
-    "snowflake_time": events.snowflake_time,
-    "kills_per_minute": events.kills_per_minute,
-    "minute_intensity": events.minute_intensity,
-    "recent_kills": events.recent_kills,
-    "kills_per_hour": events.kills_per_hour,
-    "daily_player_activity": events.daily_player_activity,
-    "clock_offsets": events.clock_offsets,
-    "validate_kill_events": events.validate_kill_events,
-    "player_sessions": events.player_sessions,
-    "clan_switches": events.clan_switches,
-    "clan_list": clans.clan_list,
-    "clan_standings": clans.clan_standings,
-    "clan_scorecard": clans.clan_scorecard,
-    "clan_matchup": clans.clan_matchup,
-    "clan_ranking": clans.clan_ranking,
-    "session_totals": session.session_totals,
-    "session_status": session.session_status,
-    "session_duration": session.session_duration,
-    "session_summary": session.session_summary,
-    "decode_messages": feed.decode_messages,
-    "quarantine_messages": feed.quarantine_messages,
-    "split_lines": feed.split_lines,
-    "parse_kills": feed.parse_kills,
-    "parse_kills_strict": feed.parse_kills_strict,
-    "dedup_kills": feed.dedup_kills,
-    "new_kills": feed.new_kills,
-    "unparsed_samples": feed.unparsed_samples,
-    "duplicate_deliveries": feed.duplicate_deliveries,
-    "ingest_metrics": feed.ingest_metrics,
-    "flatten_embeds": chat.flatten_embeds,
-    "message_range": chat.message_range,
-    "incremental_load": chat.incremental_load,
-    "publish_messages": chat.publish_messages,
-    "log_severity": logs.log_severity,
-    "log_event_counts": logs.log_event_counts,
-    "log_kill_counters": logs.log_kill_counters,
-    "approx_players_per_day": approx.approx_players_per_day,
-    "approx_kill_quantiles": approx.approx_kill_quantiles,
-    "heavy_killers": approx.heavy_killers,
-    "ingest_feed": ingest.ingest_feed,
-    "gold_publish": ingest.gold_publish,
-    "silver_merge": ingest.silver_merge,
-    "rebuild_session": ingest.rebuild_session,
-    "replay_session": ingest.replay_session,
-    "stream_ingest": streams.stream_ingest,
-    "stream_restart": streams.stream_restart,
-    "stream_silver_gold": streams.stream_silver_gold,
-    "stream_batch_metrics": streams.stream_batch_metrics,
-    "stream_dedup": streams.stream_dedup,
-    "stream_kills_per_minute": streams.stream_kills_per_minute,
-    "stream_recent_kills": streams.stream_recent_kills,
-    "stream_player_stats": streams.stream_player_stats,
-    "kill_graph_rank": ratings.kill_graph_rank,
-    "bradley_terry_strength": ratings.bradley_terry_strength,
-    "kill_line_detector": detector.kill_line_detector,
-}
+from .plans import approx, chat, clans, detector, events, feed, ingest, leagues, logs, players, ratings, rivals, session, streams
+
+_MODULES = (approx, chat, clans, detector, events, feed, ingest, leagues, logs, players, ratings, rivals, session, streams)
+
+
+def _is_job(module, name: str, value) -> bool:
+    """Jobs are a module's own public functions of (spark, folder) that need nothing more."""
+    if name.startswith("_") or not inspect.isfunction(value) or value.__module__ != module.__name__:
+        return False
+    parameters = list(inspect.signature(value).parameters.values())
+    names = [p.name for p in parameters[:2]]
+    return names == ["spark", "folder"] and all(p.default is not p.empty for p in parameters[2:])
+
+
+JOBS = {name: value for module in _MODULES for name, value in vars(module).items() if _is_job(module, name, value)}

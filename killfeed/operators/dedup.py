@@ -14,19 +14,22 @@ from pyspark.sql import functions as F
 from ..sources.tables import EVENT_COLUMNS, EVENT_KEY
 
 
-def dedup_kills(parsed: DataFrame) -> DataFrame:
+PLACE = ("line_no", "topic_partition", "record_offset")
+
+
+def dedup_kills(parsed: DataFrame, with_place: bool = False) -> DataFrame:
     """Feed events: the first occurrence of each key wins.
 
     First means the smallest ``line_no``, then the smallest
-    ``(topic_partition, record_offset)``.
+    ``(topic_partition, record_offset)``, which ``with_place`` adds.
     """
-    best = F.min(
-        F.struct("line_no", "topic_partition", "record_offset", "killer_clan", "victim_clan")
-    ).alias("_w")
-    return parsed.groupBy(*EVENT_KEY).agg(best).select(
+    others = [c for c in ("killer_clan", "victim_clan", "processed_at") if c in parsed.columns]
+    kept = parsed.groupBy(*EVENT_KEY).agg(F.min(F.struct(*PLACE, *others)).alias("_w"))
+    more = [c for c in ("processed_at", *PLACE[1:]) if c in others or with_place and c in PLACE]
+    return kept.select(
         "msg_id", F.col("_w.line_no").alias("line_no"), "minute",
         F.col("_w.killer_clan").alias("killer_clan"), "killer",
-        F.col("_w.victim_clan").alias("victim_clan"), "victim",
+        F.col("_w.victim_clan").alias("victim_clan"), "victim", *(F.col(f"_w.{c}").alias(c) for c in more),
     )
 
 
@@ -56,3 +59,15 @@ def new_kills(feed_events: DataFrame, stored: DataFrame) -> DataFrame:
     """Feed events whose key matches no stored row (a left anti join on the key)."""
     keys = stored.select(*EVENT_KEY)
     return feed_events.join(keys, list(EVENT_KEY), "left_anti").select(*EVENT_COLUMNS)
+
+
+def near_ids(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """Stored rows whose id may equal one in ``ids`` (msg_id), by a range that reaches the table scan.
+
+    Messages without an id share id 0. It is asked for apart, so that it does
+    not stretch the range over all history.
+    """
+    some = F.when(F.col("msg_id") != 0, F.col("msg_id"))
+    zero, low, high = ids.agg(F.coalesce(F.bool_or(F.col("msg_id") == 0), F.lit(False)), F.min(some), F.max(some)).first()
+    inside = F.lit(False) if low is None else F.col("msg_id").between(low, high)
+    return stored.where(inside | (F.col("msg_id") == 0) if zero else inside)

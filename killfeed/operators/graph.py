@@ -11,33 +11,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import Scratch
 
 
 def pagerank(events: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6, max_iter: int = 1000) -> DataFrame:
     """PageRank where each non-self kill is an edge from victim to killer.
 
     Dangling players (no deaths against others) spread their score evenly.
-    Stops when the L1 change bounds the remaining error (at most
-    ``change * d / (1 - d)``) below ``rel_tol`` times the smallest possible
-    score ``(1 - d) / n``.
+    Stops when no player's score changes by more than the share that bounds
+    the remaining error (``change * d / (1 - d)``) by ``rel_tol``; raises an
+    error if ``max_iter`` steps don't get there.
     """
     spark = events.sparkSession
+    scratch = Scratch(spark, "pagerank")
     ev = events.where(F.col("killer") != F.col("victim"))
     nodes = ev.select(F.col("killer").alias("nick")).union(ev.select(F.col("victim").alias("nick"))).distinct()
     edges = ev.groupBy(F.col("victim").alias("src"), F.col("killer").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     trans = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    trans = materialize(trans.repartition("src"), "pagerank-edges")
+    trans = scratch.save(trans, "edges")
     nodes = nodes.join(out.select(F.col("src").alias("nick"), F.lit(False).alias("dangling")), "nick", "left") \
         .select("nick", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    nodes = materialize(nodes, "pagerank-nodes")
+    nodes = scratch.save(nodes, "nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "nick string, score double")
     base = (1.0 - damping) / n
-    scores = materialize(nodes.select("nick", "dangling", F.lit(1.0 / n).alias("score")), "pagerank-scores")
-    bound = rel_tol * base * (1.0 - damping) / damping
+    scores = scratch.save(nodes.select("nick", "dangling", F.lit(1.0 / n).alias("score")), "scores")
+    bound = rel_tol * (1.0 - damping) / damping
     for _ in range(max_iter):
         # The score table is a materialized leaf, so reading it twice per step
         # does not grow the plan.
@@ -49,11 +50,14 @@ def pagerank(events: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6, ma
             (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dmass / n))).alias("score"),
             "old",
         )
-        fresh = materialize(fresh, "pagerank-scores")
-        change = fresh.select(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0]
+        fresh = scratch.save(fresh, "scores")
+        scratch.keep_latest("scores")
+        change = fresh.select(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
         scores = fresh.drop("old")
-        if change is not None and change < bound:
+        if change < bound:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change:.2g} after {max_iter} steps")
     return scores.select("nick", "score")
 
 
@@ -68,15 +72,15 @@ def bradley_terry(events: DataFrame, prior: float = 1.0, grad_tol: float = 1e-5,
     a join of the pair table with a per-player state table plus an aggregate;
     only dot products reach the driver. The objective is strictly concave, so
     a gradient norm below ``grad_tol`` puts every ``t`` within ``grad_tol /
-    prior`` of the maximiser.
+    prior`` of the maximiser. Raises an error if a limit on steps is hit first.
     """
-    spark = events.sparkSession
+    scratch = Scratch(events.sparkSession, "bradley-terry")
     ev = events.where(F.col("killer") != F.col("victim"))
     pairs = ev.groupBy(F.col("killer").alias("k"), F.col("victim").alias("v")).agg(
         F.count(F.lit(1)).cast("double").alias("w"))
-    pairs = materialize(pairs, "bt-pairs")
+    pairs = scratch.save(pairs, "bt-pairs")
     sides = ev.select(F.col("killer").alias("nick")).union(ev.select(F.col("victim").alias("nick")))
-    counts = materialize(sides.groupBy("nick").agg(F.count(F.lit(1)).alias("events")), "bt-counts")
+    counts = scratch.save(sides.groupBy("nick").agg(F.count(F.lit(1)).alias("events")), "bt-counts")
     theta = counts.select("nick", F.lit(0.0).alias("t"))
 
     def spread_to_nicks(df: DataFrame, at_k: str, at_v: str, name: str) -> DataFrame:
@@ -93,7 +97,7 @@ def bradley_terry(events: DataFrame, prior: float = 1.0, grad_tol: float = 1e-5,
         pp = pairs.join(tk, "k").join(tv, "v").select("k", "v", "w", s.alias("s")).select(
             "k", "v", (F.col("w") * (1 - F.col("s"))).alias("g"), (F.col("w") * F.col("s") * (1 - F.col("s"))).alias("c")
         )
-        pp = materialize(pp, "bt-pairs-state")
+        pp = scratch.save(pp, "bt-pairs-state")
         grad = spread_to_nicks(pp.select("k", "v", "g", (-F.col("g")).alias("ng")), "g", "ng", "g")
         diag = spread_to_nicks(pp, "c", "c", "dc")
         state = theta.join(grad, "nick", "left").join(diag, "nick", "left").select(
@@ -101,8 +105,10 @@ def bradley_terry(events: DataFrame, prior: float = 1.0, grad_tol: float = 1e-5,
             (F.coalesce("g", F.lit(0.0)) - F.lit(prior) * F.col("t")).alias("r"),
             (F.coalesce("dc", F.lit(0.0)) + F.lit(prior)).alias("d"),
         )
-        state = materialize(
+        state = scratch.save(
             state.select("nick", "t", "r", "d", F.lit(0.0).alias("x"), (F.col("r") / F.col("d")).alias("p")), "bt-state")
+        scratch.keep_latest("bt-pairs-state")
+        scratch.keep_latest("bt-state")
         g2, rz = state.select(F.sum(F.col("r") * F.col("r")), F.sum(F.col("r") * F.col("r") / F.col("d"))).first()
         if g2 ** 0.5 < grad_tol:
             break
@@ -114,7 +120,8 @@ def bradley_terry(events: DataFrame, prior: float = 1.0, grad_tol: float = 1e-5,
                                   "dk", "dv", "lp")
             with_ap = state.join(lap, "nick", "left").withColumn(
                 "ap", F.lit(prior) * F.col("p") + F.coalesce("lp", F.lit(0.0))).drop("lp")
-            with_ap = materialize(with_ap, "bt-state")
+            with_ap = scratch.save(with_ap, "bt-state")
+            scratch.keep_latest("bt-state")
             pap = with_ap.select(F.sum(F.col("p") * F.col("ap"))).first()[0]
             alpha = rz / pap
             moved = with_ap.select(
@@ -129,5 +136,10 @@ def bradley_terry(events: DataFrame, prior: float = 1.0, grad_tol: float = 1e-5,
                                  (F.col("r") / F.col("d") + F.lit(beta) * F.col("p")).alias("p"))
             if r2 ** 0.5 <= cg_rel_tol * g2 ** 0.5:
                 break
-        theta = materialize(state.select("nick", (F.col("t") + F.col("x")).alias("t")), "bt-theta")
+        else:
+            raise RuntimeError(f"a Newton step is not solved after {max_cg} iterations")
+        theta = scratch.save(state.select("nick", (F.col("t") + F.col("x")).alias("t")), "bt-theta")
+        scratch.keep_latest("bt-theta")
+    else:
+        raise RuntimeError(f"strengths have not converged after {max_newton} Newton steps")
     return theta.join(counts, "nick").select("nick", F.exp("t").alias("strength"), F.col("events").cast("long"))

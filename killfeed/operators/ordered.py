@@ -16,17 +16,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 CHUNK = "chunk"
 
 
-def ordered_chunks(df: DataFrame, by: str, order: Sequence[Column]) -> DataFrame:
+def ordered_chunks(df: DataFrame, by: str | None, order: Sequence[Column], reread: bool = False) -> DataFrame:
     """Tag rows with the index of the contiguous range chunk they fall in.
 
     Chunks are consecutive in ``(by, order...)``: every row of chunk ``i`` sorts
     before every row of chunk ``i + 1``. Adaptive execution may merge
     neighbouring ranges, which keeps them contiguous.
+
+    Spark samples the cut points anew for every shuffle. A caller that uses the
+    tagged rows more than once must set ``reread``: they are then written
+    once, and all uses see the same chunks.
     """
-    return df.repartitionByRange(F.col(by), *order).withColumn(CHUNK, F.spark_partition_id())
+    keys = [F.col(by), *order] if by else order
+    tagged = df.repartitionByRange(*keys).withColumn(CHUNK, F.spark_partition_id())
+    return materialize(tagged, "chunks") if reread else tagged
 
 
 def chunk_window(by: str, order: Sequence[Column]) -> Window:

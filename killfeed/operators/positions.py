@@ -13,14 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ordered import CHUNK
+from .ordered import CHUNK, ordered_chunks
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name``: the row's 1-based place in ``order`` (which must be total)."""
-    ranged = df.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id())
+    ranged = ordered_chunks(df, None, order, reread=True)
     local = ranged.withColumn("_r", F.row_number().over(Window.partitionBy(CHUNK).orderBy(*order)))
-    sizes = local.groupBy(CHUNK).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = ranged.groupBy(CHUNK).agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: the offset table is bounded by the partition count.
     offsets = sizes.select(
         CHUNK,
@@ -39,8 +39,8 @@ def with_rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
     before any ordering is needed. For counts (the use here) the histogram is
     small by construction: k distinct non-negative values sum to at least
     k(k-1)/2, so a total of N kills allows at most about sqrt(2N) of them
-    (1.5 million for 10^12 events). It is broadcast, so a value shared by
-    many rows never lands in one join task.
+    (1.5 million for 10^12 events), so Spark can broadcast it, or split a value
+    that many rows share.
     """
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
     ranks = hist.select(
@@ -48,4 +48,4 @@ def with_rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
         (F.coalesce(F.sum("_c").over(Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)),
                     F.lit(0)) + 1).cast("long").alias(name),
     )
-    return df.join(F.broadcast(ranks), value, "left")
+    return df.join(ranks, value, "left")

@@ -25,7 +25,7 @@ def play_sessions(timed: DataFrame, gap_ms: int) -> DataFrame:
     """
     order = [F.col("t").asc()]
     w = chunk_window("nick", order)
-    rows = ordered_chunks(timed, "nick", order).select(
+    rows = ordered_chunks(timed.select("nick", "t", "side_rank"), "nick", order, reread=True).select(
         "nick", CHUNK, "t", "side_rank", F.lag("t").over(w).alias("prev_t")
     )
     starts = F.col("prev_t").isNotNull() & (F.col("t") - F.col("prev_t") > gap_ms)
@@ -64,7 +64,7 @@ def clan_changes(parts: DataFrame) -> DataFrame:
     """
     order = [F.col(c).asc_nulls_first() for c in ORDER]
     w = chunk_window("nick", order)
-    rows = ordered_chunks(parts.select("nick", "clan", *ORDER), "nick", order).select(
+    rows = ordered_chunks(parts.select("nick", "clan", *ORDER), "nick", order, reread=True).select(
         "nick", CHUNK, "clan", *ORDER,
         F.lag("clan").over(w).alias("prev"), F.row_number().over(w).alias("rn"),
     )

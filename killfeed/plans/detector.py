@@ -31,8 +31,12 @@ FLAG_AT = 0.5
 TOKEN_PATTERN = r"\w+|[^\w\s]"
 
 
-def labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
-    lines = split_lines(accepted_content(tables.feed_records(spark, folder)))
+# Two names in bold, as on every kill line: a rejected line like this may be a kill in a new format.
+KILL_LIKE = r"\*\*[^*]+\*\*.*\*\*[^*]+\*\*"
+
+
+def labelled_lines(records: DataFrame) -> DataFrame:
+    lines = split_lines(accepted_content(records))
     key = F.xxhash64("topic_partition", "record_offset", "line_no")
     return lines.select(
         "topic_partition", "record_offset", "msg_id", "line_no", "line",
@@ -53,23 +57,27 @@ def detector_pipeline() -> Pipeline:
     ])
 
 
-def score_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, float]:
-    """Every line with its kill probability, and the accuracy on held-out lines."""
-    data = labelled_lines(spark, folder)
-    model = detector_pipeline().fit(data.where(~F.col("held_out")))
-    scored = model.transform(data).select(
+def score_lines(records: DataFrame) -> DataFrame:
+    """Every line of the records with its kill probability.
+
+    Kill-like lines that the grammar rejects are not learned from: taken as
+    examples of other talk, they would teach the model to reject just the
+    lines it is there to find.
+    """
+    data = labelled_lines(records)
+    doubtful = ~F.col("grammar_kill") & F.col("line").rlike(KILL_LIKE)
+    known = data.where(~F.col("held_out") & ~doubtful)
+    if known.select("label").distinct().count() < 2:
+        return data.withColumn("kill_probability", F.col("label"))
+    return detector_pipeline().fit(known).transform(data).select(
         "topic_partition", "record_offset", "msg_id", "line_no", "line", "grammar_kill", "held_out",
         F.get(vector_to_array(F.col("probability")), 1).alias("kill_probability"),
     )
-    test = scored.where("held_out")
-    acc = test.select(F.avg(((F.col("kill_probability") >= FLAG_AT) == F.col("grammar_kill")).cast("double"))).first()[0]
-    return scored, float(acc) if acc is not None else 1.0
 
 
 def kill_line_detector(spark: SparkSession, folder: str) -> DataFrame:
     """Lines scored by the learned detector; ``flagged`` marks kill-like lines the grammar misses."""
-    scored, _ = score_lines(spark, folder)
-    return scored.select(
+    return score_lines(tables.feed_records(spark, folder)).select(
         "topic_partition", "record_offset", "msg_id", "line_no", "line", "grammar_kill", "kill_probability",
         ((F.col("kill_probability") >= FLAG_AT) & ~F.col("grammar_kill")).alias("flagged"),
     )

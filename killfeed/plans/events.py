@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.snowflake import (
     MS_PER_DAY, MS_PER_HOUR, floor_to, instant, snowflake_ms, utc_date, utc_minute_label, utc_minute_of_day,
 )
+from ..operators.dedup import compact_events
 from ..operators.players import participations
 from ..operators.sessions import play_sessions, clan_changes
 from ..session import new_run_dir
@@ -76,7 +77,10 @@ def minute_intensity(spark: SparkSession, folder: str) -> DataFrame:
 def recent_kills(spark: SparkSession, folder: str, limit: int = 30) -> DataFrame:
     order = [F.col("msg_id").desc(), F.col("line_no").desc_nulls_last(), F.col("killer").asc(),
              F.col("victim").asc(), F.col("minute").asc()]
-    top = stored_events(spark, folder).orderBy(*order).limit(limit)
+    events = tables.kill_events(spark, folder)
+    # Each id has one event at least, so the newest events are among those of the newest ids.
+    newest = events.select("msg_id").distinct().orderBy(F.col("msg_id").desc()).limit(limit).agg(F.min("msg_id")).first()[0]
+    top = compact_events(events.where(F.col("msg_id") >= F.lit(newest))).orderBy(*order).limit(limit)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"),
         "msg_id", "line_no", "minute", "killer_clan", "killer", "victim_clan", "victim",

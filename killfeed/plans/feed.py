@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.snowflake import snowflake_ms, utc_date
 from ..operators import dedup as dd
 from ..operators.lines import LINE_BREAKS, split_lines as split_op
 from ..operators.ordered import CHUNK, chunk_window, ordered_chunks, running
 from ..operators.parse import is_kill_line, parse_kills as parse_op, parse_kills_strict as strict_op
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources import envelopes, tables
 from ..sources.tables import EVENT_KEY
 from .inputs import decoded, feed_events, feed_kills
@@ -48,7 +49,8 @@ def dedup_kills(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_kills(spark: SparkSession, folder: str) -> DataFrame:
     """Stream events whose key is not in the stored event table yet."""
-    return dd.new_kills(feed_events(spark, folder), tables.kill_events(spark, folder))
+    stored = dd.near_ids(tables.kill_events(spark, folder), decoded(spark, folder))
+    return dd.new_kills(feed_events(spark, folder), stored)
 
 
 def unparsed_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,21 +81,16 @@ def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     stream partition, computed over range chunks so a single busy partition
     is still spread over many tasks.
     """
-    d = decoded(spark, folder).select("topic_partition", "record_offset", "msg_id")
-    kills = feed_kills(spark, folder)
-    found = kills.groupBy("topic_partition", "record_offset").agg(F.count(F.lit(1)).alias("kills_found"))
-    first = kills.groupBy(*EVENT_KEY).agg(F.min(F.struct("topic_partition", "record_offset")).alias("_f"))
-    stored = tables.kill_events(spark, folder).select(*EVENT_KEY)
-    fresh = first.join(stored, list(EVENT_KEY), "left_anti")
-    new = fresh.groupBy(F.col("_f.topic_partition").alias("topic_partition"),
-                        F.col("_f.record_offset").alias("record_offset")).agg(F.count(F.lit(1)).alias("kills_new"))
-    per = (
-        d.join(found, ["topic_partition", "record_offset"], "left")
-        .join(new, ["topic_partition", "record_offset"], "left")
-        .select("topic_partition", "record_offset", "msg_id",
-                F.coalesce("kills_found", F.lit(0)).cast("long").alias("kills_found"),
-                F.coalesce("kills_new", F.lit(0)).cast("long").alias("kills_new"))
-    )
+    record = ("topic_partition", "record_offset")
+    d = decoded(spark, folder).select(*record, "msg_id")
+    kills = materialize(feed_kills(spark, folder).select(*record, *EVENT_KEY), "kills")
+    first = kills.groupBy(*EVENT_KEY).agg(F.min(F.struct(*record)).alias("_f"))
+    stored = dd.near_ids(tables.kill_events(spark, folder), kills).select(*EVENT_KEY)
+    fresh = first.join(stored, list(EVENT_KEY), "left_anti").select("_f.*", F.lit(1).alias("new"))
+    counts = kills.select(*record, F.lit(0).alias("new")).unionByName(fresh).groupBy(*record).agg(
+        F.count_if(F.col("new") == 0).alias("kills_found"), F.sum("new").alias("kills_new"))
+    per = d.join(counts, list(record), "left").select(
+        *record, "msg_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("kills_found", "kills_new")))
     return running_total(per, "topic_partition", "record_offset", "kills_new", "total_new")
 
 
@@ -101,7 +98,7 @@ def running_total(df: DataFrame, by: str, order_col: str, value: str, name: str)
     """``name`` = sum of ``value`` over rows of the same ``by`` up to this ``order_col``."""
     order = [F.col(order_col).asc()]
     w = chunk_window(by, order)
-    rows = ordered_chunks(df, by, order).withColumn("_run", F.sum(value).over(running(w)))
+    rows = ordered_chunks(df, by, order, reread=True).withColumn("_run", F.sum(value).over(running(w)))
     chunk_sums = rows.groupBy(by, CHUNK).agg(F.sum(value).alias("_s"))
     prior = chunk_sums.select(
         by, CHUNK,
@@ -110,3 +107,27 @@ def running_total(df: DataFrame, by: str, order_col: str, value: str, name: str)
     )
     out = rows.join(prior, [by, CHUNK]).withColumn(name, (F.col("_before") + F.col("_run")).cast("long"))
     return out.drop(CHUNK, "_run", "_before")
+
+
+def audit_event_store(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per UTC day, stream events that were not stored and stored events the stream doesn't have.
+
+    Compares where both should exist: from the stream's first message id to the
+    session's cursor. The unmatched events of both sides are written for repair.
+    """
+    first = decoded(spark, folder).agg(F.min(F.when(F.col("msg_id") != 0, F.col("msg_id")))).first()[0]
+    cursor = tables.session_state(spark, folder).agg(F.max("last_msg_id")).first()[0]
+    both = F.col("msg_id").between(F.lit(first), F.lit(cursor))
+    clans = ("killer_clan", "victim_clan")
+
+    def side(events: DataFrame, name: str) -> DataFrame:
+        return events.where(both).select(*EVENT_KEY, F.struct(*clans).alias(name))
+
+    sent = side(feed_events(spark, folder), "sent")
+    stored = side(dd.compact_events(tables.kill_events(spark, folder).where(both)), "stored")
+    compared = materialize(sent.join(stored, list(EVENT_KEY), "full"), "audit")
+    compared.where("sent is null or stored is null").write.mode("overwrite").parquet(out_dir or new_run_dir(spark, "unmatched"))
+    return compared.groupBy(utc_date(snowflake_ms(F.col("msg_id"))).alias("day")).agg(
+        F.count_if(F.col("sent").isNotNull() & F.col("stored").isNotNull()).alias("matched"),
+        F.count_if(F.col("stored").isNull()).alias("not_stored"), F.count_if(F.col("sent").isNull()).alias("not_in_feed"),
+        F.count_if(F.col("sent") != F.col("stored")).alias("clan_differs"))

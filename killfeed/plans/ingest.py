@@ -19,15 +19,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.dedup import dedup_kills, new_kills
+from ..operators.dedup import PLACE, dedup_kills, near_ids
 from ..operators.lines import split_lines
 from ..operators.parse import parse_kills, parse_kills_strict
 from ..operators.players import ORDER, merge_participations, participations
 from ..session import new_run_dir
 from ..sources import tables
 from ..sources.envelopes import classify_records
-from ..sources.store import Commit, EventStore
-from ..sources.tables import EVENT_COLUMNS, STATS_COLUMNS
+from ..sources.chat import flatten_embeds, in_range, numeric_id
+from ..sources.fs import list_names
+from ..sources.store import APPENDED, Commit, EventStore
+from ..sources.tables import EVENT_COLUMNS, EVENT_KEY, STATS_COLUMNS
 
 PARSERS = {"lenient": parse_kills, "strict": parse_kills_strict}
 METRICS = (
@@ -49,7 +51,7 @@ def advance_stats(store: EventStore, committed: Commit, new_events: DataFrame) -
 
     A nick whose new participations all sort after the last one applied is
     advanced incrementally. A nick with a participation sorting before that
-    (a late event) is recomputed from its base row and every event this store
+    (a late event), or with an event that replaces a stored copy, is recomputed from its base row and every event this store
     appended, so the result never depends on arrival order.
     """
     prior = store.stats(committed)
@@ -58,14 +60,14 @@ def advance_stats(store: EventStore, committed: Commit, new_events: DataFrame) -
     flagged = batch.join(prior.select("nick", "last_pos"), "nick", "left").withColumn(
         "late", F.coalesce(F.col("first_new") < F.col("last_pos"), F.lit(False))
     )
-    late = flagged.where("late").select("nick")
+    replaced = participations(new_events.where("replaces")).select("nick")
+    late = flagged.where("late").select("nick").union(replaced).distinct()
     if late.isEmpty():
         # The common case, and always so for a single batch: plain incremental advance.
         stats = merge_participations(prior.select(*STATS_COLUMNS), parts)
     else:
         in_order = merge_participations(prior.select(*STATS_COLUMNS), parts.join(late, "nick", "left_anti"))
-        history = participations(store.appended_events(committed).select(*EVENT_COLUMNS).unionByName(
-            new_events.select(*EVENT_COLUMNS)))
+        history = participations(dedup_kills(store.appended_copies(committed).unionByName(new_events)))
         redone = merge_participations(
             store.base_stats(committed).join(late, "nick", "left_semi"), history.join(late, "nick", "left_semi")
         )
@@ -84,8 +86,12 @@ def apply_batch(
     run_ts: datetime | None = None,
     parser: str = "lenient",
     on_events_written: Callable[[int], None] | None = None,
+    job: str | None = None,
 ) -> dict:
-    """Apply one batch of stream records to the store; returns the batch's counters."""
+    """Apply one batch of stream records to the store; returns the batch's counters.
+
+    ``job`` names a stream job whose batches may be redone (see :func:`apply_events`).
+    """
     started = time.time()
     classified = classify_records(records)
     rejects = classified.where(F.col("reason").isNotNull()).select("topic_partition", "record_offset", "value", "reason")
@@ -97,7 +103,7 @@ def apply_batch(
     kills = PARSERS[parser](split_lines(accepted)).persist()
     try:
         counts = {"records": records.count(), "kills_found": kills.count()}
-        return apply_events(store, dedup_kills(kills), batch_id, run_ts, on_events_written, counts, started)
+        return apply_events(store, dedup_kills(kills, with_place=True), batch_id, run_ts, on_events_written, counts, started, job)
     finally:
         kills.unpersist()
 
@@ -110,48 +116,56 @@ def apply_events(
     on_events_written: Callable[[int], None] | None = None,
     counts: dict | None = None,
     started: float | None = None,
+    job: str | None = None,
 ) -> dict:
     """Append the unseen keys of ``events`` and advance the stats, under one commit.
 
-    The version is the next after the last committed one, so a retry of an
-    unfinished batch rewrites the same folders and commits once.
+    ``events`` has one row per key with its place on the stream. A key that
+    this store appended from a place further back is replaced, so the result
+    does not depend on how the stream is cut into batches. The version is the
+    next after the last committed one: a retry of an unfinished batch rewrites
+    the same folders and commits once. A batch that ``job`` redoes after its
+    commit changes nothing and reports the figures of the first time.
     """
     spark = store.spark
     started = started or time.time()
     committed = store.latest()
+    if job and (committed.info.get("job"), committed.info.get("batch_id")) == (job, batch_id):
+        return _write_metrics(store, committed.info["metrics"])
     version = committed.version + 1
     run_ts = run_ts or _now()
     metrics = {"batch_id": batch_id, "version": None, "records": None, "kills_found": None,
                "kills_new": 0, "delta_ms": None, "total_ms": None, **(counts or {})}
-    bounds = events.agg(F.count(F.lit(1)), F.min("msg_id"), F.max("msg_id")).first()
-    if bounds[0] == 0:
+    if events.isEmpty():
         return _finish(store, metrics, started)
-    lo, hi = bounds[1], bounds[2]
-    # Only stored rows inside the batch's id range can share a key with it;
-    # the range reaches the Parquet scan as a pushed filter.
-    stored = store.events(committed).where(F.col("msg_id").between(lo, hi))
-    fresh = new_kills(events, stored).withColumn("processed_at", F.lit(run_ts).cast("timestamp"))
+    key = list(EVENT_KEY)
+    unseen = events.join(near_ids(store.base_events(committed), events).select(*key), key, "left_anti")
+    had = near_ids(store.appended_copies(committed), events).groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("had"))
+    fresh = unseen.join(had, key, "left").where(F.col("had").isNull() | (F.struct(*PLACE) < F.col("had"))).select(
+        *events.columns, F.lit(run_ts).cast("timestamp").alias("processed_at"), F.col("had").isNotNull().alias("replaces"))
     fresh.write.mode("overwrite").parquet(store.events_dir(version))
-    written = spark.read.schema(tables.KILL_EVENTS).parquet(store.events_dir(version))
-    n_new = written.count()
-    metrics["kills_new"] = n_new
+    written = spark.read.schema(APPENDED).parquet(store.events_dir(version))
+    n_written, metrics["kills_new"] = written.agg(F.count("*"), F.count_if(~F.col("replaces"))).first()
     metrics["delta_ms"] = int((time.time() - started) * 1000)
-    if n_new == 0:
+    if n_written == 0:
         return _finish(store, metrics, started)
     if on_events_written is not None:
         on_events_written(batch_id)
     advance_stats(store, committed, written).write.mode("overwrite").parquet(store.stats_dir(version))
-    metrics["version"] = version
+    metrics |= {"version": version, "total_ms": int((time.time() - started) * 1000)}
     store.commit(Commit(
         version=version, events=list(committed.events) + [store.events_dir(version)],
         stats=store.stats_dir(version), base_stats=committed.base_stats,
-        info={"batch_id": batch_id, "processed_at": run_ts.isoformat()},
+        info={"job": job, "batch_id": batch_id, "processed_at": run_ts.isoformat(), "metrics": metrics},
     ))
-    return _finish(store, metrics, started)
+    return _write_metrics(store, metrics)
 
 
 def _finish(store: EventStore, metrics: dict, started: float) -> dict:
-    metrics["total_ms"] = int((time.time() - started) * 1000)
+    return _write_metrics(store, metrics | {"total_ms": int((time.time() - started) * 1000)})
+
+
+def _write_metrics(store: EventStore, metrics: dict) -> dict:
     store.spark.createDataFrame([metrics], METRICS).write.mode("overwrite").parquet(
         os.path.join(store.root, "metrics", f"b={metrics['batch_id']}")
     )
@@ -159,9 +173,10 @@ def _finish(store: EventStore, metrics: dict, started: float) -> dict:
 
 
 def batch_metrics(store: EventStore) -> DataFrame:
-    path = os.path.join(store.root, "metrics")
+    if not list_names(store.spark, os.path.join(store.root, "metrics")):
+        return store.spark.createDataFrame([], METRICS)
     cols = [c.split()[0] for c in METRICS.split(", ")]
-    return store.spark.read.parquet(path).select(*cols)
+    return store.spark.read.parquet(os.path.join(store.root, "metrics")).select(*cols)
 
 
 def store_from_tables(spark: SparkSession, folder: str, root: str | None = None) -> EventStore:
@@ -214,14 +229,34 @@ def rebuild_session(spark: SparkSession, folder: str, root: str | None = None) -
 def replay_session(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rewind the cursor to the start id and reprocess the stream, keeping the stored tables.
 
-    The stream is applied once and then delivered again from the start; the
-    replayed keys are already stored, so the replay adds nothing.
+    Keys that are stored already add nothing, so a replay may be repeated.
     """
     store = store_from_tables(spark, folder, root)
     state = tables.session_state(spark, folder)
     state.select("start_id", "stop_id", "poll_interval", F.col("start_id").alias("last_msg_id")).write.mode(
         "overwrite").parquet(os.path.join(store.root, "session_state"))
-    records = tables.feed_records(spark, folder)
-    apply_batch(store, records, batch_id=0)
-    apply_batch(store, records, batch_id=1)
+    apply_batch(store, tables.feed_records(spark, folder), batch_id=0)
     return published_stats(store)
+
+
+def replay_range(spark: SparkSession, folder: str, start_id: int = 1480354430976000000, stop_id: int = 1485427861094400000,
+                 root: str | None = None) -> DataFrame:
+    """Collect the channel's messages between two ids again, keeping the stored tables; returns the events this adds.
+
+    Both bounds are exclusive, and a stop of 0 is none. The new events and the
+    advanced stats become visible together. The session state beside them holds
+    the range, the last id collected, and whether a message at or past the stop exists.
+    """
+    store = store_from_tables(spark, folder, root)
+    ids = numeric_id(F.col("id"))
+    chat = tables.chat_messages(spark, folder)
+    messages = flatten_embeds(chat.where(in_range(ids, start_id, stop_id))).select(
+        F.lit(0).alias("topic_partition"), F.lit(0).cast("long").alias("record_offset"), ids.alias("msg_id"), "content")
+    apply_events(store, dedup_kills(parse_kills(split_lines(messages)), with_place=True), batch_id=0)
+    last, reached = chat.where(ids > start_id).agg(
+        F.max(F.when(in_range(ids, start_id, stop_id), ids)), F.coalesce(F.bool_or((ids >= stop_id) & F.lit(stop_id != 0)), F.lit(False))).first()
+    tables.session_state(spark, folder).select(
+        F.lit(start_id).alias("start_id"), F.lit(stop_id).alias("stop_id"), "poll_interval",
+        F.lit(start_id if last is None else last).alias("last_msg_id"), F.lit(reached).alias("reached_stop"),
+    ).write.mode("overwrite").parquet(os.path.join(store.root, "session_state"))
+    return store.appended_events().select(*EVENT_COLUMNS)

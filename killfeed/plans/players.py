@@ -33,7 +33,8 @@ def player_kd(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def player_clan(spark: SparkSession, folder: str) -> DataFrame:
-    return player_stats(spark, folder).select("nick", "clan")
+    parts = ops.participations(stored_events(spark, folder))
+    return parts.groupBy("nick").agg(F.max_by("clan", F.struct(*ops.ORDER)).alias("clan"))
 
 
 def current_streaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +121,7 @@ def validate_stats_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     ck, cd = F.col("cur_kill_streak"), F.col("cur_death_streak")
 
     def ceil_div(a, b):
+        b = F.when(b > 0, b)  # negative counts break their own rule
         return ((a + b - 1) - F.pmod(a + b - 1, b)) / b
 
     rules = [

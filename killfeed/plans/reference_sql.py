@@ -444,8 +444,45 @@ SESSION_SUMMARY_SQL = ("SELECT t.players, t.events, t.clans, s.status, s.stop_la
     + SESSION_TOTALS_SQL + ") t, (" + SESSION_STATUS_SQL + ") s, ("
     + SESSION_DURATION_SQL + ") d")
 
+_WEEKS = _WP + f""",
+weeks AS (
+  SELECT nick, side, CAST(date_trunc('week', make_timestamp({_MS} * 1000)) AS DATE) AS week FROM parts WHERE msg_id <> 0)
+"""
+
+WEEKLY_LEADERBOARD_SQL = (_WEEKS + """,
+ranked AS (
+  SELECT week, nick, count(*) FILTER (WHERE side = 0) AS kills, count(*) FILTER (WHERE side = 1) AS deaths,
+         rank() OVER (PARTITION BY week ORDER BY count(*) FILTER (WHERE side = 0) DESC) AS rank
+  FROM weeks GROUP BY week, nick)
+SELECT a.week, a.nick, a.kills, a.deaths, a.rank, b.rank AS previous_rank, b.rank - a.rank AS rank_change
+FROM ranked a LEFT JOIN ranked b ON a.nick = b.nick AND a.week = b.week + 7
+""")
+
+PLAYER_RETENTION_SQL = (_WEEKS + """,
+firsts AS (SELECT nick, min(week) AS cohort FROM weeks GROUP BY nick)
+SELECT cohort AS cohort_week, CAST((week - cohort) // 7 AS INT) AS week_no, count(DISTINCT nick) AS players, size AS cohort_size,
+       count(DISTINCT nick) / size AS share
+FROM weeks JOIN firsts USING (nick) JOIN (SELECT cohort, count(*) AS size FROM firsts GROUP BY cohort) USING (cohort)
+GROUP BY cohort, week, size
+""")
+
+AUDIT_EVENT_STORE_SQL = (_WF + "," + FEED_EVENTS + "," + STORED_EVENTS + """,
+span AS (SELECT (SELECT min(msg_id) FROM decoded WHERE msg_id <> 0) AS lo, (SELECT last_msg_id FROM session_state) AS hi),
+f AS (SELECT feed.* FROM feed, span WHERE msg_id BETWEEN lo AND hi),
+s AS (SELECT stored.* FROM stored, span WHERE msg_id BETWEEN lo AND hi),
+j AS (SELECT coalesce(f.msg_id, s.msg_id) AS msg_id, f.msg_id IS NOT NULL AS a, s.msg_id IS NOT NULL AS b,
+             f.killer_clan <> s.killer_clan OR f.victim_clan <> s.victim_clan AS d
+      FROM f FULL JOIN s ON f.msg_id = s.msg_id AND f.killer = s.killer AND f.victim = s.victim AND f.minute = s.minute)
+SELECT CAST(make_timestamp(""" + _MS + """ * 1000) AS DATE) AS day, count(*) FILTER (WHERE a AND b), count(*) FILTER (WHERE NOT b),
+       count(*) FILTER (WHERE NOT a), count(*) FILTER (WHERE d)
+FROM j GROUP BY 1
+""")
+
 # Every statement by the name of the job it describes.
 ORACLES: dict[str, str] = {
+    "weekly_leaderboard": WEEKLY_LEADERBOARD_SQL,
+    "player_retention": PLAYER_RETENTION_SQL,
+    "audit_event_store": AUDIT_EVENT_STORE_SQL,
     "player_stats": PLAYER_STATS_SQL,
     "compact_kill_events": COMPACT_KILL_EVENTS_SQL,
     "participations": PARTICIPATIONS_SQL,

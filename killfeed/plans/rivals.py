@@ -28,25 +28,22 @@ def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _top_opponent(counts: DataFrame, me: str, other: str, name: str) -> DataFrame:
-    # Most events first, then the smallest nick: the minimum of (-count, nick).
-    best = F.min(F.struct((-F.col("c")).alias("nc"), F.col(other).alias("o"))).alias("_b")
-    return counts.groupBy(me).agg(best).select(
-        F.col(me).alias("nick"), F.col("_b.o").alias(name), (-F.col("_b.nc")).alias(f"{name}_kills")
-    )
-
-
 def nemesis_of(events: DataFrame) -> DataFrame:
     """Per nick on either side of a non-self event: nemesis and prey with their counts."""
-    ev = _non_self(events)
-    counts = ev.groupBy("killer", "victim").agg(F.count(F.lit(1)).alias("c"))
-    nemesis = _top_opponent(counts, "victim", "killer", "nemesis")
-    prey = _top_opponent(counts, "killer", "victim", "prey")
-    nicks = ev.select(F.col("killer").alias("nick")).union(ev.select(F.col("victim").alias("nick"))).distinct()
-    out = nicks.join(nemesis, "nick", "left").join(prey, "nick", "left")
-    return out.select(
-        "nick", "nemesis", F.coalesce("nemesis_kills", F.lit(0)).cast("long").alias("nemesis_kills"),
-        "prey", F.coalesce("prey_kills", F.lit(0)).cast("long").alias("prey_kills"),
+    counts = _non_self(events).groupBy("killer", "victim").agg(F.count(F.lit(1)).alias("c"))
+    sides = counts.select(F.inline(F.array(
+        F.struct(F.col("victim").alias("nick"), F.lit(True).alias("lost"), F.col("killer").alias("other"), F.col("c")),
+        F.struct(F.col("killer").alias("nick"), F.lit(False).alias("lost"), F.col("victim").alias("other"), F.col("c")),
+    )))
+
+    # Most events first, then the smallest nick: the minimum of (-count, nick).
+    def top(side):
+        return F.min(F.when(side, F.struct((-F.col("c")).alias("n"), F.col("other").alias("o"))))
+
+    best = sides.groupBy("nick").agg(top(F.col("lost")).alias("a"), top(~F.col("lost")).alias("b"))
+    return best.select(
+        "nick", F.col("a.o").alias("nemesis"), F.coalesce(-F.col("a.n"), F.lit(0)).cast("long").alias("nemesis_kills"),
+        F.col("b.o").alias("prey"), F.coalesce(-F.col("b.n"), F.lit(0)).cast("long").alias("prey_kills"),
     )
 
 

@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -58,15 +59,24 @@ class Scratch:
         self.spark = spark
         self.root = new_run_dir(spark, name)
         self.made: dict[str, list[str]] = {}
+        self.count = 0
 
     def save(self, df, name: str):
         """Write ``df`` and read it back: cuts lineage and keeps one stable copy of its rows."""
         versions = self.made.setdefault(name, [])
-        path = f"{self.root}/{name}-{len(versions)}"
+        self.count += 1
+        path = f"{self.root}/{name}-{self.count}"
         df.write.parquet(path)
         versions.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def keep_latest(self, name: str) -> None:
+        """Remove all but the last table saved under ``name``, as in iterations."""
+        *older, last = self.made[name]
+        self.made[name] = older
+        self.drop(name)
+        self.made[name] = [last]
+
     def drop(self, *names: str) -> None:
         """Remove all tables saved under ``names``, once nothing reads them any more."""
         for made in [m for name in names for m in self.made.pop(name, [])]:
@@ -74,13 +84,9 @@ class Scratch:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the settings the jobs are tuned for."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("killfeed")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+def local_session(shuffle_partitions: int = 8) -> SparkSession:
+    """The session of the command line: on the master that ``spark-submit`` names, else on this machine's cores."""
+    builder = SparkSession.builder.appName("killfeed").config("spark.ui.enabled", "false")
+    if not SparkConf().get("spark.master", None):
+        builder = builder.master("local[*]").config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()

@@ -23,13 +23,19 @@ _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def parsed_once(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name`` = ``try_parse_json(text)``, evaluated exactly once per row.
+    """Add ``name`` = the JSON value that is all of ``text`` (else null), evaluated exactly once per row.
+
+    ``try_parse_json`` ignores what follows the first value. Text that still
+    parses both inside brackets and as an object's field is one value alone.
 
     The parse sits behind a one-element ``explode``: filters on columns derived
     from it cannot be pushed below a generator, so the optimizer never copies
     the parse into a predicate.
     """
-    return df.select("*", F.explode(F.array(F.try_parse_json(F.col(text)))).alias(name))
+    inside = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(text), F.lit("}")))
+    whole = F.when(as_field.isNotNull(), F.try_variant_get(inside, "$[0]", "variant"))
+    return df.select("*", F.explode(F.array(whole)).alias(name))
 
 
 def _checks(value: Column, v: Column) -> dict[str, Column]:

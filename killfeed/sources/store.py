@@ -24,8 +24,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.dedup import dedup_kills
 from .tables import KILL_EVENTS
 
+# Appended events also say where on the stream they were, and whether a later
+# version replaces a copy of the same event that stood further back.
+APPENDED = f"{KILL_EVENTS}, topic_partition int, record_offset bigint, replaces boolean"
+
 # Stats rows as stored: the published columns plus the position of the last
 # participation applied to the player by this store (null for base rows).
 STORE_STATS = (
@@ -45,7 +50,6 @@ class Commit:
     events: list[str] = field(default_factory=list)
     stats: str | None = None
     base_stats: str | None = None
-    quarantine: list[str] = field(default_factory=list)
     info: dict = field(default_factory=dict)
 
 
@@ -64,9 +68,6 @@ class EventStore:
     def stats_dir(self, v: int) -> str:
         return os.path.join(self.root, "stats", f"v={v}")
 
-    def quarantine_dir(self, v: int) -> str:
-        return os.path.join(self.root, "quarantine", f"v={v}")
-
     def _commit_path(self, v: int) -> str:
         return os.path.join(self.root, "_commits", f"{v:020d}.json")
 
@@ -112,20 +113,32 @@ class EventStore:
         self._write_commit(c)
 
     # -- readers ------------------------------------------------------------
-    def events(self, c: Commit | None = None) -> DataFrame:
+    def _split(self, c: Commit | None) -> tuple[list[str], list[str]]:
+        """Event folders of the base table and those this store wrote."""
         c = c or self.latest()
         paths = list(c.events) if c else []
-        if not paths:
+        own = [p for p in paths if p.startswith(self.root)]
+        return [p for p in paths if p not in own], own
+
+    def base_events(self, c: Commit | None = None) -> DataFrame:
+        base, _ = self._split(c)
+        if not base:
             return self.spark.createDataFrame([], KILL_EVENTS)
-        return self.spark.read.schema(KILL_EVENTS).parquet(*paths)
+        return self.spark.read.schema(KILL_EVENTS).parquet(*base)
+
+    def appended_copies(self, c: Commit | None = None) -> DataFrame:
+        """Every copy of an event this store wrote, replaced ones too."""
+        _, own = self._split(c)
+        if not own:
+            return self.spark.createDataFrame([], APPENDED)
+        return self.spark.read.schema(APPENDED).parquet(*own)
 
     def appended_events(self, c: Commit | None = None) -> DataFrame:
-        """Events this store appended (everything except the base table)."""
-        c = c or self.latest()
-        paths = [p for p in (c.events if c else []) if p.startswith(self.root)]
-        if not paths:
-            return self.spark.createDataFrame([], KILL_EVENTS)
-        return self.spark.read.schema(KILL_EVENTS).parquet(*paths)
+        """Events this store appended (everything except the base table), the first copy on the stream of each."""
+        return dedup_kills(self.appended_copies(c))
+
+    def events(self, c: Commit | None = None) -> DataFrame:
+        return self.base_events(c).unionByName(self.appended_events(c))
 
     def base_stats(self, c: Commit | None = None) -> DataFrame:
         c = c or self.latest()
@@ -141,10 +154,10 @@ class EventStore:
         base = self.base_stats(c)
         return base.withColumn("last_pos", F.lit(None).cast(STORE_STATS.split("last_pos ")[1]))
 
-    def quarantine(self, c: Commit | None = None) -> DataFrame:
-        c = c or self.latest()
-        paths = list(c.quarantine) if c else []
+    def quarantine(self) -> DataFrame:
+        """Stream records that could not be decoded, from all batches."""
         schema = "topic_partition int, record_offset bigint, value string, reason string"
-        if not paths:
+        path = os.path.join(self.root, "quarantine")
+        if not self._fs.exists(self._Path(path)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(f"{schema}, b long").parquet(path).drop("b")

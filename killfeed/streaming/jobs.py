@@ -18,9 +18,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.grammar import LENIENT_PATTERN, kill_fields, might_be_kill
-from ..functions.snowflake import snowflake_ms, utc_minute_label
-from ..operators.lines import LINE_BREAKS
+from ..operators.dedup import dedup_kills
+from ..operators.lines import split_lines
+from ..operators.parse import parse_kills
 from ..plans.ingest import apply_batch, apply_events
 from ..sources.envelopes import accepted_content
 from ..sources.fs import list_names
@@ -51,42 +51,16 @@ def run_ingest(
     version is still the same, its folders are overwritten, and it commits once.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch, batch_id, run_ts=run_ts, parser=parser, on_events_written=on_events_written)
+        apply_batch(store, batch, batch_id, run_ts=run_ts, parser=parser, on_events_written=on_events_written,
+                    job=checkpoint)
 
     writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, processing_time).start()
 
 
 def record_events(records: DataFrame) -> DataFrame:
-    """Lenient kill events of each record, one per key inside the record (smallest line wins).
-
-    Works per record with array functions, so it runs on a stream before any
-    stateful step.
-    """
-    msgs = accepted_content(records)
-    lines = F.split(F.col("content"), LINE_BREAKS, -1)
-    fill = utc_minute_label(snowflake_ms(F.col("msg_id")))
-
-    def as_kill(line: Column, i: Column) -> Column:
-        f = kill_fields(line, LENIENT_PATTERN)
-        ok = might_be_kill(line) & (f["match"] != "")
-        return F.when(ok, F.struct(
-            i.alias("line_no"), F.when(f["time"] != "", f["time"]).otherwise(fill).alias("minute"),
-            f["killer_clan"].alias("killer_clan"), f["killer"].alias("killer"),
-            f["victim_clan"].alias("victim_clan"), f["victim"].alias("victim"),
-        ))
-
-    kills = F.filter(F.transform(lines, as_kill), lambda k: k.isNotNull())
-
-    def first_of_key(k: Column, j: Column) -> Column:
-        before = F.slice(kills, 1, j)
-        return ~F.exists(before, lambda y: (y["killer"] == k["killer"]) & (y["victim"] == k["victim"])
-                         & (y["minute"] == k["minute"]))
-
-    unique = F.filter(kills, first_of_key)
-    return msgs.where(F.col("content").isNotNull()).select(
-        "topic_partition", "record_offset", "msg_id", F.explode(unique).alias("k")
-    ).select("topic_partition", "record_offset", "msg_id", "k.*")
+    """Lenient kill rows of each record, as the batch jobs parse them."""
+    return parse_kills(split_lines(accepted_content(records)))
 
 
 def dedup_stream(records: DataFrame) -> DataFrame:
@@ -125,33 +99,37 @@ def recent_kills_stream(spark: SparkSession, events: DataFrame, path: str, check
     """The newest ``limit`` events: each batch merges its own top rows with the previous list."""
     schema = "msg_id bigint, line_no int, minute string, killer_clan string, killer string, victim_clan string, victim string"
 
-    def latest() -> DataFrame:
-        done = sorted(d for d in list_names(spark, path) if d.startswith("b="))
+    def before(batch_id: int) -> DataFrame:
+        # A batch that is redone must not read the list it is about to replace.
+        done = sorted(d for d in list_names(spark, path) if d.startswith("b=") and int(d[2:]) < batch_id)
         if not done:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(os.path.join(path, done[-1]))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         top = batch.select(*EVENT_COLUMNS).orderBy(*recent_order()).limit(limit)
-        merged = latest().unionByName(top).orderBy(*recent_order()).limit(limit)
+        merged = before(batch_id).unionByName(top).orderBy(*recent_order()).limit(limit)
         merged.write.mode("overwrite").parquet(os.path.join(path, f"b={batch_id:012d}"))
 
     writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, processing_time).start()
 
 
-def player_stats_stream(store: EventStore, events: DataFrame, updates: str, checkpoint: str,
+def player_stats_stream(store: EventStore, records: DataFrame, updates: str, checkpoint: str,
                         processing_time: str | None = None):
-    """Keep each player's stats row current; every batch also writes the rows it changed."""
+    """Keep each player's stats row current; every batch also writes the rows it changed.
+
+    The store is the memory of keys seen, so a better copy that comes later
+    still takes effect. A batch redone after its commit writes its rows again.
+    """
     def each(batch: DataFrame, batch_id: int) -> None:
-        before = store.latest().version
-        apply_events(store, batch, batch_id)
+        apply_events(store, dedup_kills(batch, with_place=True), batch_id, job=checkpoint)
         after = store.latest()
-        if after.version != before:
+        if (after.info.get("job"), after.info.get("batch_id")) == (checkpoint, batch_id):
             changed = store.spark.read.parquet(store.events_dir(after.version))
             touched = changed.select(F.col("killer").alias("nick")).union(changed.select("victim")).distinct()
             store.stats(after).join(touched, "nick", "left_semi").write.mode("overwrite").parquet(
                 os.path.join(updates, f"b={batch_id:012d}"))
 
-    writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = record_events(records).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, processing_time).start()

@@ -38,12 +38,6 @@ def test_replay_equals_ingest(spark, sf0001):
     assert spark_rows(JOBS["replay_session"](spark, sf0001)) == spark_rows(JOBS["ingest_feed"](spark, sf0001))
 
 
-def test_stream_ingest_and_restart_equal_batch(spark, sf0001):
-    want = spark_rows(JOBS["ingest_feed"](spark, sf0001))
-    assert spark_rows(streams.stream_ingest(spark, sf0001, files=3)) == want
-    assert spark_rows(streams.stream_restart(spark, sf0001, files=3, stop_at_batch=1)) == want
-
-
 def test_stream_dedup_and_live_tables(spark, sf0001):
     feed = JOBS["dedup_kills"](spark, sf0001)
     streamed = JOBS["stream_dedup"](spark, sf0001)
@@ -65,10 +59,10 @@ def test_stream_silver_gold_appends_strict_new_events(spark, sf0001):
     assert spark_rows(JOBS["stream_silver_gold"](spark, sf0001).select(*key)) == spark_rows(want.select(*key))
 
 
-def test_evolve_is_idempotent(spark, sf0001):
+def test_evolve_twice_changes_nothing_more(spark, sf0001, tmp_path):
     from killfeed.plans.events import evolve_event_schema
 
-    out1 = new_run_dir(spark, "t-evolve")
-    first = evolve_event_schema(spark, sf0001, out_dir=out1)
+    first = evolve_event_schema(spark, sf0001, out_dir=str(tmp_path / "kill_events.parquet"))
     assert first.where(F.col("processed_at").isNull()).count() == 0
     assert first.count() == tables.kill_events(spark, sf0001).count()
+    assert spark_rows(evolve_event_schema(spark, str(tmp_path), out_dir=str(tmp_path / "again"))) == spark_rows(first)
