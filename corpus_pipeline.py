@@ -29,15 +29,17 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur in other places too; characters that a cut splits go with it."""
-    found = repeated_passages.without_repeats(docs)
+    others = tuple(c for c in docs.columns if c != "text")
+    found = repeated_passages.without_repeats(docs, columns=others)
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    return _with_text(docs, found.select("doc_id", F.when(F.col("n_removed") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text).alias("text")))
+    text = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text)
+    return _measured(found.select("doc.*", text.alias("text")), docs)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the words that lie in phrases of the benchmark."""
     found = contamination.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), with_text=True)
-    return _with_text(docs, found.select("doc_id", F.col("clean_text").alias("text")))
+    return _measured(docs.drop("text").join(found.select("doc_id", F.col("clean_text").alias("text")), "doc_id"), docs)
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,9 +49,8 @@ def take_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.join(taken.select("doc_id", F.expr("int(taken div size)").alias("copies")), "doc_id").select(*docs.columns, "copies")
 
 
-def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The documents with other texts, and their lengths brought up to date."""
-    changed = docs.drop("text").join(texts, "doc_id")
+def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Documents with changed texts in the columns of ``docs``, with their lengths brought up to date."""
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return changed.select(docs.columns)

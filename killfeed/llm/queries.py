@@ -66,7 +66,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, and the hash of the rest."""
     found = repeated_passages.without_repeats(_table(spark, folder, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,31 +34,37 @@ BLOCK_BYTES = 2 << 20
 
 _BASE = 0xD6E8FEB86659FD93
 _LETTERS = mix(np.arange(256, dtype=np.uint64))
-_BLOCK = "block string, doc_ids array<bigint>, lengths binary, text binary, n_bytes long"
+_BLOCK = "block string, docs binary, lengths binary, text binary, n_bytes long"
 _ASKED = pa.schema([("block", pa.string()), ("keys", pa.binary()), ("weights", pa.binary())])
 
 
 def _pack_texts(batches):
-    """Blocks of whole documents, one after another."""
+    """Blocks of whole documents, one after another, with the columns that go along."""
     task, made = TaskContext.get().partitionId(), 0
-    ids, texts, size = [], [], 0
+    docs, texts, size = [], [], 0
 
     def block():
+        table = pa.Table.from_batches(docs).combine_chunks()
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(table)
         return pa.RecordBatch.from_pydict({
-            "block": [f"{task}-{made}"], "doc_ids": pa.array([ids], pa.list_(pa.int64())),
+            "block": [f"{task}-{made}"], "docs": [sink.getvalue().to_pybytes()],
             "lengths": [pack(np.fromiter(map(len, texts), np.int64, len(texts)))],
             "text": [pack(np.frombuffer(b"".join(texts), np.uint8))], "n_bytes": [size]})
 
     for batch in batches:
-        column = batch.column(1).cast(pa.binary())
-        for doc_id, text in zip(batch.column(0), column):
-            ids.append(doc_id.as_py())
+        column, own, begin = batch["text"].cast(pa.binary()), batch.select(["doc"]), 0
+        for i, text in enumerate(column, 1):
             texts.append(text.as_py() or b"")
             size += len(texts[-1])
+            if size >= BLOCK_BYTES or i == batch.num_rows:
+                docs.append(own.slice(begin, i - begin))
+                begin = i
             if size >= BLOCK_BYTES:
                 yield block()
-                made, ids, texts, size = made + 1, [], [], 0
-    if ids:
+                made, docs, texts, size = made + 1, [], [], 0
+    if texts:
         yield block()
 
 
@@ -140,17 +146,18 @@ def _second_request(row: dict, names: _Names, length: int):
     return asked, place, starts, first[whole > 1], last[whole > 1]
 
 
-def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(documents: DataFrame, length: int = LENGTH, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Every document without the bytes that lie in a string of ``length`` bytes occurring elsewhere too.
 
     Elsewhere is any other start, in the same document or another; strings do
     not reach over the end of a document, and are judged on the texts as given.
-    Returns doc_id, n_bytes, n_removed, n_spans (removed stretches) and kept
-    (binary: a cut may fall within a character). A null text counts as empty,
+    Returns doc (a struct of ``columns``), n_bytes, n_removed, n_spans (removed
+    stretches) and kept (binary: a cut may fall within a character). A null text counts as empty,
     repeated rows are each other's copies, and an empty table gives no rows.
     """
     scratch = Scratch(documents.sparkSession, "repeated-passages")
-    blocks = scratch.save(documents.select("doc_id", "text").mapInArrow(_pack_texts, _BLOCK), "blocks")
+    read = documents.select(F.struct(*columns).alias("doc"), "text")
+    blocks = scratch.save(read.mapInArrow(_pack_texts, _BLOCK), "blocks")
     n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
 
     def ask(step):
@@ -183,9 +190,9 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                     removed.append(int(own.sum()))
                     spans.append(int(own[0]) + int((own[1:] & ~own[:-1]).sum()) if removed[-1] else 0)
                     kept.append((text[a:b][~own] if removed[-1] else text[a:b]).tobytes())
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_bytes": lengths, "n_removed": removed,
-                    "n_spans": spans, "kept": pa.array(kept, pa.binary())})
+                docs = pa.ipc.open_stream(row["docs"]).read_all()["doc"].combine_chunks()
+                yield pa.RecordBatch.from_pydict({"doc": docs, "n_bytes": lengths, "n_removed": removed,
+                                                  "n_spans": spans, "kept": pa.array(kept, pa.binary())})
 
-    return with_answers(blocks, halves, fulls).mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = read.select("doc").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
+    return with_answers(blocks, halves, fulls).mapInArrow(cut, schema)

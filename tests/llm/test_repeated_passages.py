@@ -40,7 +40,7 @@ def test_equals_a_search_of_every_start(frame, length, block_bytes, monkeypatch)
         docs.append((i, " ".join(parts)))
     docs += [(200, None), (201, ""), (202, docs[5][1]), (203, docs[5][1]), (204, "xy" * 90), (205, "z" * 100), (206, docs[7][1][3:])]
     expected = plain(docs, length)
-    assert {r.doc_id: tuple(r)[1:4] + (bytes(r.kept),) for r in without_repeats(frame(docs), length).collect()} == expected
+    assert {r.doc.doc_id: tuple(r)[1:4] + (bytes(r.kept),) for r in without_repeats(frame(docs), length).collect()} == expected
 
 
 def test_empty_table(frame):
