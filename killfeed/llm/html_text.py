@@ -17,7 +17,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from killfeed.session import Scratch
@@ -156,9 +156,9 @@ def wrappers(pages: DataFrame) -> DataFrame:
         *(F.sum(c).alias(c) for c in ("pages", "chars", "linked")), F.max("most").alias("most"),
         (F.min("least_text") == F.max("greatest_text")).alias("constant"))
     # The empty slot stands for the page as a whole.
-    sizes = merged.where("slot = ''").select("host", F.col("pages").alias("all_pages"))
+    all_pages = F.max(F.when(F.col("slot") == "", F.col("pages"))).over(Window.partitionBy("host"))
     optional, repeated = F.col("pages") < F.col("all_pages"), F.col("most") > 1
-    return merged.where("slot <> ''").join(sizes, "host").select(
+    return merged.withColumn("all_pages", all_pages).where("slot <> ''").select(
         "host", "slot", F.when(optional & repeated, "*").when(optional, "?").when(repeated, "+").otherwise("").alias("times"),
         ((F.col("constant") & (F.col("pages") >= SAME_ON)) | (F.col("linked") >= LINKED * F.col("chars"))).alias("template"))
 
