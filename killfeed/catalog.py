@@ -10,10 +10,13 @@ _MODULES = (approx, chat, clans, detector, events, feed, ingest, leagues, logs,
 
 
 def _is_job(module, name: str, value) -> bool:
-    """Jobs are a module's own public functions of (spark, folder) that need nothing more."""
+    """Jobs are a module's own public functions of (spark, folder) that need nothing more and return rows."""
     if name.startswith("_") or not inspect.isfunction(value) or value.__module__ != module.__name__:
         return False
-    parameters = list(inspect.signature(value).parameters.values())
+    signature = inspect.signature(value)
+    if signature.return_annotation != "DataFrame":
+        return False
+    parameters = list(signature.parameters.values())
     names = [p.name for p in parameters[:2]]
     return names == ["spark", "folder"] and all(p.default is not p.empty for p in parameters[2:])
 
