@@ -1,7 +1,9 @@
 """Prepare documents for training a language model: filter, deduplicate, decontaminate and mix.
 
 Each stage takes the documents that the one before kept (doc_id, text, source
-and any further columns; doc_id unique) and returns them with the same columns.
+and any further columns) and returns them with the same columns. Rows that share
+a doc_id are copies of one document, of which the near-duplicates stage keeps
+one. A document without an id can't be told from others and is left out.
 The last returns the mix: the documents it takes, and how often.
 """
 
@@ -24,7 +26,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,15 +41,17 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the words that lie in phrases of the benchmark."""
-    found = contamination.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), with_text=True)
-    return _measured(docs.drop("text").join(found.select("doc_id", F.col("clean_text").alias("text")), "doc_id"), docs)
+    others = tuple(c for c in docs.columns if c != "text")
+    found = contamination.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), with_text=True, columns=others)
+    return _measured(found.select("doc.*", F.col("clean_text").alias("text")), docs)
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix, with copies: how often it takes each."""
     sized = docs.select("doc_id", "source", F.expr(mixing.WORDS).alias("size"))
     taken = mixing.mix(sized, mixing.repeating_weights(sized)).where("taken > 0")
-    return docs.join(taken.select("doc_id", F.expr("int(taken div size)").alias("copies")), "doc_id").select(*docs.columns, "copies")
+    copies = taken.groupBy("doc_id").agg(F.expr("int(max(taken div size))").alias("copies"))
+    return docs.join(copies, "doc_id").select(*docs.columns, "copies")
 
 
 def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:

@@ -162,42 +162,46 @@ def _cut(text: str, inside: np.ndarray) -> str:
     return b"".join([*out, data[end:]]).decode()
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, with_text: bool = False) -> DataFrame:
+def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, with_text: bool = False,
+                  columns: tuple[str, ...] = ()) -> DataFrame:
     """Every document with the number of its words inside benchmark phrases and the items they come from.
 
     ``benchmark`` has item_id and text. Returns doc_id, n_words, n_hit and items
     (item ids as sorted strings), and with ``with_text`` also clean_text: the
-    text without the spans that were hit. Null or wordless texts have no words
-    and match nothing; repeated rows stay; an empty benchmark hits nothing.
-    An item without an id counts for hits but is not listed.
+    text without the spans that were hit. If ``columns`` are named, they go
+    along in a struct doc that takes the place of doc_id. Null or wordless texts
+    have no words and match nothing; repeated rows stay; an empty benchmark hits
+    nothing. An item without an id counts for hits but is not listed.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
     parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PART_BYTES))
     scratch = Scratch(documents.sparkSession, "contamination")
-    found = documents.select("doc_id", "text", F.lit(None).cast("binary").alias("inside"), F.array().cast("array<string>").alias("items"))
+    found = documents.select(F.struct(*(columns or ("doc_id",))).alias("doc"), "text",
+                             F.lit(None).cast("binary").alias("inside"), F.array().cast("array<string>").alias("items"))
+    result = found.select("doc").schema.add("n_words", "long").add("n_hit", "long").add(found.schema["items"])
+    if with_text:
+        result = result.add("clean_text", "string")
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).collect()
         phrases = documents.sparkSession.sparkContext.broadcast(Phrases([tuple(r) for r in own], window))
         last = part == parts - 1
-        found = found.mapInArrow(_searcher(phrases, last, with_text), (
-            "doc_id long, n_words long, n_hit long, items array<string>" + ", clean_text string" * with_text) if last else found.schema)
+        found = found.mapInArrow(_searcher(phrases, last, with_text), result if last else found.schema)
         if not last:
             found = scratch.save(found, "found")
-    return found
+    return found if columns else found.select("doc.doc_id", *result.names[1:])
 
 
 def _searcher(phrases, last: bool, with_text: bool):
     def search(batches):
-        rows, size = [], 0
+        docs, rows, size = [], [], 0
 
         def shard():
-            masks, items = _search([r[3] for r in rows], phrases.value)
+            masks, items = _search([r[2] for r in rows], phrases.value)
             out = defaultdict(list)
-            for i, ((doc_id, text, before, _, named), inside) in enumerate(zip(rows, masks)):
+            for i, ((text, before, _, named), inside) in enumerate(zip(rows, masks)):
                 if before is not None:
                     inside = inside | np.frombuffer(before, bool)
                 named = sorted({*named, *(x for x in items.get(i, ()) if x is not None)})
-                out["doc_id"].append(doc_id)
                 if last:
                     out["n_words"].append(len(inside))
                     out["n_hit"].append(int(inside.sum()))
@@ -208,18 +212,23 @@ def _searcher(phrases, last: bool, with_text: bool):
                 if last and with_text:
                     out["clean_text"].append(_cut(text, inside) if inside.any() else text)
             kinds = {"items": pa.list_(pa.string()), "inside": pa.binary(), "text": pa.string(), "clean_text": pa.string()}
-            return pa.RecordBatch.from_pydict({k: pa.array(v, kinds.get(k, pa.int64())) for k, v in out.items()})
+            return pa.RecordBatch.from_pydict(
+                {"doc": pa.concat_arrays(docs)} | {k: pa.array(v, kinds.get(k, pa.int64())) for k, v in out.items()})
 
         for batch in batches:
-            for doc_id, text, before, named in zip(*batch.columns):
+            begin = 0
+            for end, (text, before, named) in enumerate(zip(*batch.columns[1:]), 1):
                 text = text.as_py()
                 words = words_of(text)
                 numbers = np.fromiter(map(phrases.value.numbers.get, words, repeat(0)), np.int32, len(words))
-                rows.append((doc_id.as_py(), text if with_text or not last else None, before.as_py(), numbers, named.as_py()))
+                rows.append((text if with_text or not last else None, before.as_py(), numbers, named.as_py()))
                 size += len(text or "") + 64
+                if size >= SHARD_BYTES or end == batch.num_rows:
+                    docs.append(batch["doc"].slice(begin, end - begin))
+                    begin = end
                 if size >= SHARD_BYTES:
                     yield shard()
-                    rows, size = [], 0
+                    docs, rows, size = [], [], 0
         if rows:
             yield shard()
 

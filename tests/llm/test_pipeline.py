@@ -23,5 +23,17 @@ def test_all_stages_run_on_null_and_empty_texts(spark, sf0001):
             assert stage(spark, rows, sf0001).count() <= 3
 
 
+def test_one_of_the_rows_that_repeat_a_document_stays_whole(spark, sf0001):
+    text = " ".join(f"word{i}" for i in range(300))
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame([(1, text, "en", "a", len(text))] * 3 + [(2, "another short text", "en", "a", 18)] * 2, schema)
+    stages = dict(p.STAGES)
+    kept = stages["near-duplicates"](spark, docs, sf0001)
+    kept = stages["repeated passages"](spark, kept, sf0001)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, text), (2, "another short text")]
+    for name in ("benchmark decontamination", "source mixing"):
+        assert stages[name](spark, docs, sf0001).count() <= docs.count()
+
+
 def test_run_writes_each_stage(spark, sf0001):
     assert p.run(spark, sf0001).count() > 0
