@@ -11,6 +11,7 @@ block, so no task grows with a frequent key.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 #: Keys that one counting task holds at a time, on average.
 KEYS_PER_TASK = 1 << 20
 
-ASKED = "block string, keys binary, weights binary"
+ASKED = pa.schema([("block", pa.string()), ("keys", pa.binary()), ("weights", pa.binary())])
 ANSWERED = "block string, level int, part int, totals binary, distinct long"
 
 
@@ -62,11 +63,13 @@ def _first_of_each(place: np.ndarray, n: int) -> np.ndarray:
     return marks
 
 
-def count_keys(asked: DataFrame, expected: int, level: int = 0) -> DataFrame:
+def count_keys(blocks: DataFrame, ask: Callable, expected: int, level: int = 0) -> DataFrame:
     """Total weight of every key over all blocks, as rows of ``ANSWERED``.
 
-    ``asked`` has one row per block with its sorted distinct keys and their
-    weights. One block is chosen for each key to stand for all that hold it.
+    ``ask`` turns batches of blocks into batches of ``ASKED``: one row per block
+    with its sorted distinct keys and their weights. It runs in the same Python
+    process that cuts the keys into ranges, so a task needs only one. One block
+    is chosen for each key to stand for all that hold it.
     ``expected`` is the rough number of keys; it only sets how finely
     the work is cut. ``distinct`` sums to the number of keys of positive weight.
     """
@@ -74,7 +77,7 @@ def count_keys(asked: DataFrame, expected: int, level: int = 0) -> DataFrame:
     bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
     def cut(batches):
-        for batch in batches:
+        for batch in ask(batches):
             for row in batch.to_pylist():
                 keys, weights = np.cumsum(unpack(row["keys"], np.uint64), dtype=np.uint64), unpack(row["weights"], np.int64)
                 edges = [0, *np.searchsorted(keys, bounds), len(keys)]
@@ -100,7 +103,7 @@ def count_keys(asked: DataFrame, expected: int, level: int = 0) -> DataFrame:
             "distinct": pa.array([int((sums > 0).sum())] + [0] * (n - 1), pa.int64()),
         })
 
-    pieces = asked.mapInArrow(cut, "part int, block string, keys binary, weights binary")
+    pieces = blocks.mapInArrow(cut, "part int, block string, keys binary, weights binary")
     return pieces.groupBy("part").applyInArrow(total, ANSWERED)
 
 

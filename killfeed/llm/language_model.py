@@ -146,12 +146,10 @@ def score(documents: DataFrame, training: Column, order: int = ORDER, min_histor
         def ask(batches, level=level):
             for batch in batches:
                 for row in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist([_climb(row, level + 1, min_history)[-1][0]], schema=pa.schema(
-                        [("block", pa.string()), ("keys", pa.binary()), ("weights", pa.binary())]))
+                    yield pa.RecordBatch.from_pylist([_climb(row, level + 1, min_history)[-1][0]], schema=ASKED)
 
         rows = with_answers(blocks, *answers) if answers else blocks
-        asked = rows.mapInArrow(ask, ASKED)
-        answers.append(scratch.save(count_keys(asked, n_tokens // 2 if level else n_words, level), f"counts{level + 1}"))
+        answers.append(scratch.save(count_keys(rows, ask, n_tokens // 2 if level else n_words, level), f"counts{level + 1}"))
     n_distinct = answers[0].agg(F.sum("distinct")).first()[0] or 0
 
     def follow(batches):

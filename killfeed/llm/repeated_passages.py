@@ -35,7 +35,6 @@ BLOCK_BYTES = 2 << 20
 _BASE = 0xD6E8FEB86659FD93
 _LETTERS = mix(np.arange(256, dtype=np.uint64))
 _BLOCK = "block string, docs binary, lengths binary, text binary, n_bytes long"
-_ASKED = pa.schema([("block", pa.string()), ("keys", pa.binary()), ("weights", pa.binary())])
 
 
 def _pack_texts(batches):
@@ -165,12 +164,12 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, columns: tuple[s
             for batch in batches:
                 for row in batch.to_pylist():
                     asked = step(row, _Names(unpack(row["text"], np.uint8)), length)[0]
-                    yield pa.RecordBatch.from_pylist([asked], schema=_ASKED)
+                    yield pa.RecordBatch.from_pylist([asked], schema=ASKED)
         return each
 
-    halves = scratch.save(count_keys(blocks.mapInArrow(ask(_first_request), ASKED), 4 * n_bytes // length, 0), "halves")
+    halves = scratch.save(count_keys(blocks, ask(_first_request), 4 * n_bytes // length, 0), "halves")
     rows = with_answers(blocks, halves)
-    fulls = scratch.save(count_keys(rows.mapInArrow(ask(_second_request), ASKED), n_bytes // 16, 1), "fulls")
+    fulls = scratch.save(count_keys(rows, ask(_second_request), n_bytes // 16, 1), "fulls")
 
     def cut(batches):
         for batch in batches:
