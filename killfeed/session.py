@@ -70,6 +70,21 @@ class Scratch:
         versions.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def save_dealt(self, df, name: str, key: str):
+        """As :meth:`save`, with the rows dealt to the shuffle partitions by ``key``.
+
+        Joins on that column then move only the other side.
+        """
+        self.count += 1
+        path, table = f"{self.root}/{name}-{self.count}", f"dealt_{uuid.uuid4().hex}"
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        df.repartition(parts, key).write.format("parquet").bucketBy(parts, key).option("path", path).saveAsTable(table)
+        self.made.setdefault(name, []).append(path)
+        saved = self.spark.table(table)
+        # Removes only the catalogue's entry: the files lie at a path of their own and stay.
+        self.spark.sql(f"DROP TABLE {table}")
+        return saved
+
     def keep_latest(self, name: str) -> None:
         """Remove all but the last table saved under ``name``, as in iterations."""
         *older, last = self.made[name]
