@@ -49,9 +49,7 @@ def cut_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def take_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix, with copies: how often it takes each."""
     sized = docs.select("doc_id", "source", F.expr(mixing.WORDS).alias("size"))
-    taken = mixing.mix(sized, mixing.repeating_weights(sized)).where("taken > 0")
-    copies = taken.groupBy("doc_id").agg(F.expr("int(max(taken div size))").alias("copies"))
-    return docs.join(copies, "doc_id").select(*docs.columns, "copies")
+    return mixing.take(docs, mixing.mix(sized, mixing.repeating_weights(sized)))
 
 
 def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:

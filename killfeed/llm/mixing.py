@@ -13,7 +13,7 @@ the sort key, and the totals of the ranges before are added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from killfeed.session import Scratch
@@ -59,7 +59,7 @@ def mix(documents: DataFrame, weights: DataFrame, budget: float = BUDGET, repeat
     scratch = Scratch(documents.sparkSession, "mixing")
     docs = scratch.save(documents.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size")), "sizes")
     ranges = docs.count() // RANGE_ROWS + 1
-    turn = F.xxhash64("doc_id", F.lit("queue"))
+    turn = _turn()
     docs = docs.withColumn("turn", turn).withColumn("range", F.floor((turn / 2.0**64 + 0.5) * ranges).cast("long"))
 
     sums = docs.groupBy("source", "range").agg(F.sum("size").alias("own"))
@@ -91,6 +91,31 @@ def mix(documents: DataFrame, weights: DataFrame, budget: float = BUDGET, repeat
     return queued.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * times).alias("taken"))
 
 
+def take(documents: DataFrame, mixed: DataFrame, repeats: int = REPEATS) -> DataFrame:
+    """The rows of ``documents`` that the mix takes, with copies: how often it takes each.
+
+    ``mixed`` is what :func:`mix` returned for them. In each source the mix
+    takes the beginning of the queue, so the last turn that it takes once, twice
+    and so on tells for every document, and texts need not be joined by
+    doc_id. Documents without a word or an id are left out. A column of
+    ``documents`` named copies gives way.
+    """
+    last = [F.max(F.when(F.col("taken") >= F.col("size") * times, _turn())) for times in range(1, repeats + 1)]
+    ends = mixed.where("taken > 0").groupBy("source").agg(F.array(*last).alias("last"))
+    # Written first, so that Spark knows how small it is.
+    ends = Scratch(documents.sparkSession, "mixing").save(ends, "ends")
+    worded = documents.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    found = _join(worded.select("source", _turn().alias("turn"), F.struct(*documents.columns).alias("doc")), ends, "source")
+    copies = sum((F.when(F.col("turn") <= F.col("last")[i], 1).otherwise(0) for i in range(repeats)), F.lit(0))
+    others = [F.col("doc")[c].alias(c) for c in documents.columns if c != "copies"]
+    return found.select(*others, copies.alias("copies")).where("copies > 0")
+
+
+def _turn() -> Column:
+    """A document's place in the queue of its source."""
+    return F.xxhash64("doc_id", F.lit("queue"))
+
+
 def _join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Inner join in which null keys match each other."""
     other = right.select(*(F.col(c).alias(f"_{c}" if c in keys else c) for c in right.columns))

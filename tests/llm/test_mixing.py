@@ -44,6 +44,18 @@ def test_sources_come_near_their_targets(spark, monkeypatch, ranges):
     assert sorted(map(repr, got)) == sorted(map(repr, again))
 
 
+def test_documents_taken_are_those_of_the_mix(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.choice(["hot"] * 9 + ["b", "c", None]), " word" * rng.randrange(30), i) for i in range(2000)]
+    rows += [(3000, "b", None, 0), (3001, "b", " \t", 0), (None, "b", "x", 0), (3002, "b", "é", 0), (3002, "b", "é", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, last long")
+    mixed = mixing.mix(sized := docs.selectExpr("doc_id", "source", f"{mixing.WORDS} AS size"), mixing.repeating_weights(sized))
+    expected = {r.doc_id: r.taken // r.size for r in mixed.where("taken > 0 and doc_id is not null").collect()}
+    got = mixing.take(docs, mixed).collect()
+    assert {r.doc_id: r.copies for r in got} == expected and set(expected.values()) == {1, 2}
+    assert all((r.doc_id, r.source, r.text, r.last) in rows for r in got)
+
+
 def test_empty_and_wordless_tables(spark):
     for rows in ([], [(1, "a", 0), (2, None, None)]):
         docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
