@@ -156,7 +156,8 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, columns: tuple[s
     """
     scratch = Scratch(documents.sparkSession, "repeated-passages")
     read = documents.select(F.struct(*columns).alias("doc"), "text")
-    blocks = scratch.save(read.mapInArrow(_pack_texts, _BLOCK), "blocks")
+    # Answers come back to the blocks twice; dealt by block, the texts stay in place then.
+    blocks = scratch.save_dealt(read.mapInArrow(_pack_texts, _BLOCK), "blocks", "block")
     n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
 
     def ask(step):
