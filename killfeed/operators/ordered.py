@@ -43,3 +43,17 @@ def chunk_window(by: str, order: Sequence[Column]) -> Window:
 
 def running(w: Window) -> Window:
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def running_total(df: DataFrame, by: str, order: Sequence[Column], value: Column, name: str) -> DataFrame:
+    """``name`` = sum of ``value`` over rows of the same ``by`` up to this one in ``order``."""
+    w = chunk_window(by, order)
+    rows = ordered_chunks(df, by, order, reread=True).withColumn("_run", F.sum(value).over(running(w)))
+    chunk_sums = rows.groupBy(by, CHUNK).agg(F.sum(value).alias("_s"))
+    prior = chunk_sums.select(
+        by, CHUNK,
+        F.coalesce(F.sum("_s").over(Window.partitionBy(by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+    )
+    out = rows.join(prior, [by, CHUNK]).withColumn(name, (F.col("_before") + F.col("_run")).cast("long"))
+    return out.drop(CHUNK, "_run", "_before")

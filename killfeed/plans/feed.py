@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.snowflake import snowflake_ms, utc_date
+from ..functions.snowflake import snowflake_ms, utc_date, utc_date_of_timestamp
 from ..operators import dedup as dd
 from ..operators.lines import LINE_BREAKS, split_lines as split_op
-from ..operators.ordered import CHUNK, chunk_window, ordered_chunks, running
+from ..operators.ordered import running_total
 from ..operators.parse import is_kill_line, parse_kills as parse_op, parse_kills_strict as strict_op
 from ..session import materialize, new_run_dir
 from ..sources import envelopes, tables
@@ -18,6 +18,8 @@ from .inputs import decoded, feed_events, feed_kills
 # Shown instead of an empty message in diagnostics.
 EMPTY_CONTENT = "(vazio)"
 HEAD_CHARS = 120
+# Consecutive offsets of a stream partition that one task compares.
+OFFSETS_PER_BLOCK = 1_000_000
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,22 +93,7 @@ def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("new") == 0).alias("kills_found"), F.sum("new").alias("kills_new"))
     per = d.join(counts, list(record), "left").select(
         *record, "msg_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("kills_found", "kills_new")))
-    return running_total(per, "topic_partition", "record_offset", "kills_new", "total_new")
-
-
-def running_total(df: DataFrame, by: str, order_col: str, value: str, name: str) -> DataFrame:
-    """``name`` = sum of ``value`` over rows of the same ``by`` up to this ``order_col``."""
-    order = [F.col(order_col).asc()]
-    w = chunk_window(by, order)
-    rows = ordered_chunks(df, by, order, reread=True).withColumn("_run", F.sum(value).over(running(w)))
-    chunk_sums = rows.groupBy(by, CHUNK).agg(F.sum(value).alias("_s"))
-    prior = chunk_sums.select(
-        by, CHUNK,
-        F.coalesce(F.sum("_s").over(Window.partitionBy(by).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_before"),
-    )
-    out = rows.join(prior, [by, CHUNK]).withColumn(name, (F.col("_before") + F.col("_run")).cast("long"))
-    return out.drop(CHUNK, "_run", "_before")
+    return running_total(per, "topic_partition", [F.col("record_offset").asc()], F.col("kills_new"), "total_new")
 
 
 def audit_event_store(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -131,3 +118,33 @@ def audit_event_store(spark: SparkSession, folder: str, out_dir: str | None = No
         F.count_if(F.col("sent").isNotNull() & F.col("stored").isNotNull()).alias("matched"),
         F.count_if(F.col("stored").isNull()).alias("not_stored"), F.count_if(F.col("sent").isNull()).alias("not_in_feed"),
         F.count_if(F.col("sent") != F.col("stored")).alias("clan_differs"))
+
+
+def archive_stream(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Add the stream's records to an archive by day, each once, and report days with the offsets lost before them.
+
+    ``archive`` may hold records of earlier runs; those are not added again. It
+    reads back as ``feed_records`` with a ``day`` column.
+    """
+    path = archive or new_run_dir(spark, "archive")
+    place = ["topic_partition", "record_offset"]
+    records = tables.feed_records(spark, folder).dropDuplicates(place).withColumn("day", utc_date_of_timestamp(F.col("published_at")))
+    schema = tables.FEED_RECORDS + ", day date"
+    # Makes the folder on the first run, so that it can be read.
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("day").parquet(path)
+    kept = spark.read.schema(schema).parquet(path).select(*place, "day")
+    records.join(kept, [*place, "day"], "left_anti").repartitionByRange("day", *place).write.mode("append").partitionBy("day").parquet(path)
+
+    # Offsets are compared within stretches of them, so a partition's records need not pass through one task.
+    block = F.floor(F.col("record_offset") / OFFSETS_PER_BLOCK).alias("block")
+    kept = spark.read.schema(schema).parquet(path).select(*place, "day", block)
+    before = F.lag("record_offset").over(Window.partitionBy("topic_partition", "block").orderBy("record_offset"))
+    blocks = kept.withColumn("lost", F.col("record_offset") - before - 1).groupBy("topic_partition", "block", "day").agg(
+        F.count("*").alias("records"), F.min("record_offset").alias("first"), F.max("record_offset").alias("last"),
+        F.coalesce(F.sum("lost"), F.lit(0)).alias("lost"))
+    own = Window.partitionBy("topic_partition", "block")
+    ends = blocks.withColumn("opens", F.col("first") == F.min("first").over(own)).withColumn("block_last", F.max("last").over(own))
+    border = Window.partitionBy("topic_partition").orderBy("block")
+    opening = ends.where("opens").withColumn("lost", F.col("lost") + F.coalesce(F.col("first") - F.lag("block_last").over(border) - 1, F.lit(0)))
+    return opening.unionByName(ends.where("not opens")).groupBy("topic_partition", "day").agg(
+        F.sum("records").alias("records"), F.min("first").alias("first_offset"), F.max("last").alias("last_offset"), F.sum("lost").alias("lost"))

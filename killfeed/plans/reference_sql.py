@@ -479,7 +479,37 @@ FROM j GROUP BY 1
 """)
 
 # Every statement by the name of the job it describes.
+CLAN_STREAKS_SQL = (_WP + """,
+        d AS (SELECT clan, msg_id, side, sum(side) OVER (PARTITION BY clan
+                ORDER BY msg_id, line_no NULLS FIRST, killer, victim, minute, side ROWS UNBOUNDED PRECEDING) - side AS run FROM parts),
+        r AS (SELECT clan, run, count(*) FILTER (WHERE side = 0) AS n, min(msg_id) FILTER (WHERE side = 0) AS a,
+                     max(msg_id) FILTER (WHERE side = 0) AS b FROM d GROUP BY clan, run)
+        SELECT clan, n, a, b FROM r QUALIFY row_number() OVER (PARTITION BY clan ORDER BY n DESC, run) = 1""")
+
+CLAN_BATTLES_SQL = (_W + f""",
+        e AS (SELECT least(killer_clan, victim_clan) AS ca, greatest(killer_clan, victim_clan) AS cb, {_MS} AS t, killer_clan, killer, victim
+              FROM stored WHERE msg_id <> 0 AND killer_clan <> victim_clan),
+        g AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY ca, cb ORDER BY t) <= 300000 THEN 0 ELSE 1 END AS s FROM e),
+        k AS (SELECT *, sum(s) OVER (PARTITION BY ca, cb ORDER BY t RANGE UNBOUNDED PRECEDING) AS no FROM g),
+        f AS (SELECT ca, cb, no, count(DISTINCT nick) AS fighters
+              FROM (SELECT ca, cb, no, unnest([killer, victim]) AS nick FROM k) GROUP BY ALL),
+        b AS (SELECT ca, cb, no, min(t) AS t0, max(t) AS t1, count(*) FILTER (WHERE killer_clan = ca) AS ka,
+                     count(*) FILTER (WHERE killer_clan = cb) AS kb FROM k GROUP BY ALL)
+        SELECT ca, cb, make_timestamp(t0 * 1000), make_timestamp(t1 * 1000), ka, kb, fighters,
+               CASE WHEN ka > kb THEN ca WHEN kb > ka THEN cb END
+        FROM b JOIN f USING (ca, cb, no)""")
+
+ARCHIVE_STREAM_SQL = """
+        WITH r AS (SELECT DISTINCT topic_partition, record_offset, CAST(published_at AS TIMESTAMP) AS p FROM feed_records),
+        l AS (SELECT *, record_offset - lag(record_offset) OVER (PARTITION BY topic_partition ORDER BY record_offset) - 1 AS lost FROM r)
+        SELECT topic_partition, CAST(p AS DATE) AS day, count(*), min(record_offset), max(record_offset),
+               CAST(coalesce(sum(lost), 0) AS BIGINT) FROM l GROUP BY ALL"""
+
+
 ORACLES: dict[str, str] = {
+    "clan_streaks": CLAN_STREAKS_SQL,
+    "clan_battles": CLAN_BATTLES_SQL,
+    "archive_stream": ARCHIVE_STREAM_SQL,
     "weekly_leaderboard": WEEKLY_LEADERBOARD_SQL,
     "player_retention": PLAYER_RETENTION_SQL,
     "audit_event_store": AUDIT_EVENT_STORE_SQL,

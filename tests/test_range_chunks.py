@@ -17,7 +17,7 @@ def merging(spark, request):
     spark.conf.unset(key)
 
 
-@pytest.mark.parametrize("name", ["player_sessions", "player_rank", "clan_standings", "clan_ranking", "clan_switches", "clan_list", "ingest_metrics"])
+@pytest.mark.parametrize("name", ["player_sessions", "player_rank", "clan_standings", "clan_ranking", "clan_switches", "clan_list", "clan_streaks", "clan_battles", "ingest_metrics"])
 def test_jobs_are_exact_over_many_ranges(spark, data_root, merging, name):
     folder = f"{data_root}/sf0.1" if name != "ingest_metrics" else f"{data_root}/sf0.01"
     assert spark_rows(JOBS[name](spark, folder)) == duckdb_rows(folder, ORACLES[name])

@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import spark_rows
+from helpers import duckdb_rows, spark_rows
 from killfeed.operators.graph import bradley_terry, pagerank
-from killfeed.plans import chat, ingest, leagues, players, rivals
+from killfeed.plans import chat, feed, ingest, leagues, players, rivals
+from killfeed.plans.reference_sql import ORACLES
 from killfeed.sources import tables
 from killfeed.sources.envelopes import classify_records
 
@@ -44,6 +45,16 @@ def test_replay_of_a_range_adds_its_events_once(spark, sf0001, tmp_path):
     assert spark.read.parquet(str(tmp_path / "s/session_state")).first().last_msg_id > 1480354430976000000
 
 
+def test_archive_keeps_each_record_once(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(feed, "OFFSETS_PER_BLOCK", 7)
+    path = str(tmp_path / "archive")
+    report = spark_rows(feed.archive_stream(spark, sf0001, path))
+    assert report == duckdb_rows(sf0001, ORACLES["archive_stream"])
+    assert spark_rows(feed.archive_stream(spark, sf0001, path)) == report
+    kept = spark.read.schema(tables.FEED_RECORDS).parquet(path).drop("day")
+    assert spark_rows(kept) == spark_rows(tables.feed_records(spark, sf0001))
+
+
 def test_gold_publish_and_player_card(spark, sf0001):
     assert spark_rows(ingest.gold_publish(spark, sf0001)) == spark_rows(players.merge_player_stats(spark, sf0001))
     card = players.player_card(spark, sf0001).first()
