@@ -1,20 +1,26 @@
 """Extract the main text of web pages with wrappers inferred from the pages of each host.
 
-A page is a stream of tags and texts. Aligned along the elements that enclose
-them, the streams of a host's pages make one expression without alternatives:
-an element that some pages lack becomes optional, one that a page has several
-times becomes repeated, and every text becomes a slot. A slot that holds the
-same text on every page, or only links, belongs to the host's template. Counting
-what each element does over a host's pages is a grouped aggregation, so a host
-with a third of all pages needs no task of its own.
+A page is a stream of tags and texts. For every element, the streams of the
+containers within it are aligned over all pages of the host. They make one
+expression without alternatives: what some pages lack is optional, what
+pages hold in varying numbers is repeated, and every text falls into a slot. A
+slot that holds the same text on every page belongs to the host's template,
+and one of links is a menu. On each page the text is that of the element which
+holds most of the page's worth, as the host's slots have it; names of tags and
+classes only weigh in. Distinct streams are aligned in groups and the results
+aligned again, and slots are counted in a grouped aggregation, so a host with a
+third of all pages needs no task of its own.
 """
 
 from __future__ import annotations
 
 import html as references
+import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -26,10 +32,16 @@ from killfeed.session import Scratch
 SAME_ON = 5
 #: Share of a slot's characters inside links from which it counts as a menu.
 LINKED = 0.8
+#: Share of an element's worth from which one element within it is taken for the whole.
+MOST = 0.8
+#: What a character is worth in an element whose class names furniture, and in a lone article.
+DOUBTED, TRUSTED = 0.1, 3.0
+#: Stretches of containers in one element up to which they are aligned; in more, they are told apart by name only.
+LONGEST = 500
 
 # Elements that never hold an article's text.
-FURNITURE = frozenset("nav header footer aside form dialog menu noscript button select template svg canvas object audio video head".split())
-# Words in class, id or role that mark such an element whatever its name.
+FURNITURE = frozenset("nav header footer aside dialog menu noscript button select template svg canvas object audio video head".split())
+# Words in class, id or role that speak against an element, unless it holds most of the page.
 MARKS = frozenset("""
     ad ads advert adverts advertisement advertising banner sponsor sponsored promo sidebar menu nav navbar navigation breadcrumb
     breadcrumbs header masthead footer copyright cookie cookies consent notice notices notification alert popup modal newsletter
@@ -40,6 +52,8 @@ MAIN = frozenset(("article", "main"))
 INLINE = frozenset("""
     a abbr b bdi bdo big cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr
 """.split())
+# Elements that follow each other freely within a text.
+FLOW = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre blockquote figure figcaption caption thead tbody tfoot".split()) | INLINE
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end when another of the second kind opens.
 CLOSED_BY = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
@@ -51,11 +65,14 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def blocks(page: str | None) -> list[tuple[str, str, int, bool, bool]]:
-    """The page's text blocks in order: enclosing elements, text, characters in links, whether furniture, whether in an article."""
-    found: list = []
-    # Of each open element: name, path, furniture, in an article.
-    stack = [("", "", False, False)]
+def parse(page: str | None) -> tuple[list[tuple[int, str]], list[tuple[int, str, int]]]:
+    """The page's elements (parent, name) and text blocks (element, text, characters in links), in order.
+
+    Element 0 is the page. A name is the tag with its classes, and ends in ! for
+    furniture and in ~ where a class speaks against the element.
+    """
+    nodes, found = [(0, "")], []
+    stack = [("", 0)]
     parts: list[str] = []
     links = linked = 0
 
@@ -64,8 +81,7 @@ def blocks(page: str | None) -> list[tuple[str, str, int, bool, bool]]:
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                _, path, furniture, main = stack[-1]
-                found.append((path, text, min(linked, len(text)), furniture, main))
+                found.append((stack[-1][1], text, min(linked, len(text))))
             parts, linked = [], 0
 
     for m in _TOKEN.finditer(page or ""):
@@ -79,7 +95,8 @@ def blocks(page: str | None) -> list[tuple[str, str, int, bool, bool]]:
             continue
         tag, end, more = tag.lower(), m["end"], m["more"]
         names = {p.lower() for n in _NAMES.findall(more) for p in _PART.findall("".join(n))} if more and not end else ()
-        marked = not MARKS.isdisjoint(names) or not COMMENTS.isdisjoint(names)
+        comments = not COMMENTS.isdisjoint(names)
+        marked = comments or not MARKS.isdisjoint(names)
         if tag == "a":
             links = max(links + (-1 if end else 1), 0)
         if tag in INLINE and not (marked and tag != "a") and not (end and any(x[0] == tag for x in stack)):
@@ -95,22 +112,199 @@ def blocks(page: str | None) -> list[tuple[str, str, int, bool, bool]]:
             while top in CLOSED_BY and tag not in INLINE and (CLOSED_BY[top] is None or tag in CLOSED_BY[top]):
                 stack.pop()
                 top = stack[-1][0]
-            _, path, furniture, main = stack[-1]
             if tag in ("body", "html"):
-                marked = False
-            elif tag in MAIN:
-                marked = not COMMENTS.isdisjoint(names)
-            furniture = furniture or tag in FURNITURE or marked
-            stack.append((tag, f"{path}/{tag}" + "".join(f".{n}" for n in sorted(names)[:4]), furniture, main or tag in MAIN))
+                mark = ""
+            elif tag in FURNITURE or comments:
+                mark = "!"
+            else:
+                mark = "~" if tag == "form" or marked and tag not in MAIN else ""
+            nodes.append((stack[-1][1], tag + "".join(f".{n}" for n in sorted(names)[:4]) + mark))
+            stack.append((tag, len(nodes) - 1))
     flush()
+    return nodes, found
+
+
+@lru_cache(maxsize=1 << 14)
+def _tag(name: str) -> str:
+    return re.split(r"[.!~+#@]", name, maxsplit=1)[0]
+
+
+def fold(names: tuple[str, ...]) -> list[tuple[str, int, int, list[int]]]:
+    """Stretches of equal names, and of equal groups of names: name, least and greatest number, places in ``names``."""
+    runs: list = []
+    for i, name in enumerate(names):
+        if runs and runs[-1][0] == name:
+            runs[-1][3].append(i)
+        else:
+            runs.append((name, 0, 0, [i]))
+    runs = [(name, len(at), len(at), at) for name, _, _, at in runs]
+    for period in range(2, 9):
+        out: list = []
+        for run in runs:
+            out.append(run)
+            if len(out) >= 2 * period and all(out[-k][0] == out[-k - period][0] for k in range(1, period + 1)):
+                again = out[-period:]
+                del out[-period:]
+                for k, (name, _, _, at) in enumerate(again, len(out) - period):
+                    out[k][3].extend(at)
+                    out[k] = (name, 1, len(out[k][3]), out[k][3])
+        runs = out
+    return runs
+
+
+def _matches(a: list[str], b: list[str]) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence."""
+    if a == b:
+        return [(i, i) for i in range(len(a))]
+    other, best = np.array(b, object), np.zeros((len(a) + 1, len(b) + 1), np.int32)
+    for i, name in enumerate(a, 1):
+        best[i, 1:] = np.maximum.accumulate(np.maximum(best[i - 1, 1:], best[i - 1, :-1] + (other == name)))
+    i, j, found = len(a), len(b), []
+    while i and j:
+        if best[i, j] == best[i - 1, j]:
+            i -= 1
+        elif best[i, j] == best[i, j - 1]:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            found.append((i, j))
+    return found[::-1]
+
+
+def stream(names: tuple[str, ...]) -> dict:
+    """One element's containers as an expression: ``parts`` are [name, least, greatest number], ``totals`` the same of each name overall."""
+    runs = fold(names)
+    return {"parts": [list(r[:3]) for r in runs] if len(runs) <= LONGEST else [], "totals": {n: [k, k] for n, k in Counter(names).items()}}
+
+
+def align(expressions: list[dict]) -> dict:
+    """One expression for all; numbers are of the streams that have the part. Without parts if they get too many."""
+    whole, totals = expressions[0]["parts"], dict(expressions[0]["totals"])
+    for expression in expressions[1:]:
+        for name, (least, greatest) in expression["totals"].items():
+            own = totals.get(name, (least, greatest))
+            totals[name] = [min(own[0], least), max(own[1], greatest)]
+        other = expression["parts"]
+        merged, i, j = [], 0, 0
+        for x, y in [*_matches([e[0] for e in whole], [e[0] for e in other]), (len(whole), len(other))] if whole and other else ():
+            merged += whole[i:x] + other[j:y]
+            if x < len(whole):
+                merged.append([whole[x][0], min(whole[x][1], other[y][1]), max(whole[x][2], other[y][2])])
+            i, j = x + 1, y + 1
+        whole = merged if len(merged) <= LONGEST else []
+    return {"parts": whole, "totals": totals}
+
+
+@lru_cache(maxsize=1 << 14)
+def _places(names: tuple[str, ...], expression: str | None) -> tuple[str, ...]:
+    """The names of an element's containers, told apart by their places in the host's expression."""
+    often = Counter(names)
+    out = [n + "+" if often[n] > 1 else n for n in names]
+    if not expression:
+        return tuple(out)
+    whole, seen = json.loads(expression), Counter()
+    parts, totals, runs = whole["parts"], whole["totals"], fold(names)
+    places = Counter(p[0] for p in parts)
+    for x, y in _matches([r[0] for r in runs], [p[0] for p in parts]) if parts and len(runs) <= LONGEST else ():
+        name, least, greatest = parts[y]
+        place = f"{name}@{y}" if places[name] > 1 else name
+        for k, at in enumerate(runs[x][3]):
+            out[at] = place if greatest == 1 else f"{place}#{k}" if least == greatest else place + "+"
+    for i, name in enumerate(names):
+        least, greatest = totals.get(name, (0, 0))
+        if least == greatest > 1:  # as many everywhere, whatever lies between them
+            out[i] = f"{name}#{seen[name]}"
+            seen[name] += 1
+    return tuple(out)
+
+
+def _containers(nodes: list[tuple[int, str]]) -> tuple[list[str], dict[int, list[int]]]:
+    """Every element's path of names, and the containers within each element."""
+    paths, within = [""], defaultdict(list)
+    for i, (parent, name) in enumerate(nodes[1:], 1):
+        paths.append(f"{paths[parent]}/{name}")
+        if _tag(name) not in FLOW:
+            within[parent].append(i)
+    return paths, within
+
+
+def slots(nodes: list[tuple[int, str]], expressions: dict[str, str]) -> list[str]:
+    """The slot of each element's own text: its path, with places where the host's expressions tell equal names apart."""
+    names = [name for _, name in nodes]
+    if expressions or any(n > 1 for n in Counter(nodes).values()):
+        paths, within = _containers(nodes)
+        for parent, own in within.items():
+            if len(own) > 1 or paths[parent] in expressions:
+                for i, name in zip(own, _places(tuple(nodes[i][1] for i in own), expressions.get(paths[parent]))):
+                    names[i] = name
+    found = [""]
+    for (parent, _), name in zip(nodes[1:], names[1:]):
+        found.append(f"{found[parent]}/{name}")
     return found
 
 
-def main_text(page: str | None, template: frozenset[str] = frozenset()) -> str:
-    """The page's article, or without one all text but furniture and slots of the host's template."""
-    plain = [b for b in blocks(page) if not b[3]]
-    chosen = [b[1] for b in plain if b[4]] or [b[1] for b in plain if b[0] not in template]
-    return " ".join(chosen)
+@lru_cache(maxsize=1 << 16)
+def _weight(path: str) -> float:
+    """What names say of a text at ``path``: 0 in furniture, little where a class speaks against it, more in a lone article."""
+    names = path.split("/")
+    if "!" in path:
+        return 0.0
+    return DOUBTED if "~" in path else TRUSTED if any(_tag(n) in MAIN and n[-1] != "+" and "#" not in n for n in names if n) else 1.0
+
+
+def _region(worth: dict[str, float]) -> str:
+    """The innermost element that holds most of what the slots around it are worth."""
+    region, inside = "", {s: w for s, w in worth.items() if w > 0}
+    while True:
+        shares: dict = defaultdict(float)
+        deeper, total = set(), 0.0
+        for slot, value in inside.items():
+            rest = slot[len(region):]
+            value *= _weight(rest)
+            total += value
+            if rest:
+                cut = rest.find("/", 1)
+                child = rest if cut < 0 else rest[:cut]
+                shares[child] += value
+                if cut > 0:
+                    deeper.add(child)
+        child = max(shares, key=shares.get, default="")
+        tag = _tag(child[1:])
+        if (not child or not total or shares[child] < MOST * total or tag in FLOW or child[-1] == "+" or "~" in child and child not in deeper
+                or _tag(region.rpartition("/")[2]) in MAIN and tag not in MAIN):
+            return region
+        region += child
+        inside = {s: w for s, w in inside.items() if s == region or s.startswith(region + "/")}
+
+
+def main_text(page: str | None, expressions: dict[str, str] = {}, known: dict[str, float] = {}) -> str:
+    """The page's main text, chosen by the expressions and the slots' worth that are ``known`` of its host.
+
+    A slot is worth its usual number of characters outside links, 0 as a menu
+    and -1 as template. Slots that aren't known go by the page itself.
+    """
+    nodes, found = parse(page)
+    places = slots(nodes, expressions)
+    worth: dict = defaultdict(float)
+    for node, text, _ in found:
+        worth[places[node]] += len(text)
+    worth = {s: known.get(s, n) for s, n in worth.items()}
+    region = _region(worth)
+    chosen, titles = [], []
+    for i, (node, text, _) in enumerate(found):
+        slot = places[node]
+        value, within = worth[slot], slot == region or slot.startswith(region + "/")
+        path = slot[len(region):] if within else slot
+        if value < 0 or "!" in path or "~" in path:
+            continue
+        title = _tag(slot.rpartition("/")[2]) == "h1"
+        if within and (value > 0 or title or any(_tag(n) in MAIN for n in slot.split("/"))):
+            chosen.append((i, text, title))
+        elif title:
+            titles.append((i, text, title))
+    if not any(title for *_, title in chosen):
+        chosen = sorted(chosen + titles)
+    return " ".join(text for _, text, _ in chosen)
 
 
 def host_of(url: Column) -> Column:
@@ -119,26 +313,75 @@ def host_of(url: Column) -> Column:
     return F.nullif(host, F.lit(""))
 
 
-def wrappers(pages: DataFrame) -> DataFrame:
-    """The text slots of each host's expression: host, slot (enclosing elements), times, and whether it is template.
+def expressions(pages: DataFrame) -> DataFrame:
+    """For each host and path of an element, the expression (JSON) of the containers within, where names alone don't tell them apart."""
+
+    def streams(batches):
+        for batch in batches:
+            seen = set()
+            for host, page in zip(batch["host"].to_pylist(), batch["html"]):
+                nodes, _ = parse(page.as_py())
+                paths, within = _containers(nodes)
+                for parent, own in within.items():
+                    seen.add((host, paths[parent], tuple(nodes[i][1] for i in own)))
+            rows = [(host, path, json.dumps(stream(names), sort_keys=True)) for host, path, names in seen]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in range(3)], ["host", "path", "expression"])
+
+    def aligned(rows: pa.Table) -> pa.Table:
+        whole = align([json.loads(x) for x in sorted(set(rows["expression"].to_pylist()))])
+        return pa.table({"host": rows["host"][:1], "path": rows["path"][:1], "expression": pa.array([json.dumps(whole, sort_keys=True)], pa.string())})
+
+    schema = "host string, path string, expression string"
+    found = pages.where("host is not null").select("host", "html").mapInArrow(streams, schema).distinct()
+    found = found.groupBy("host", "path", F.pmod(F.xxhash64("expression"), F.lit(64)).alias("part")).applyInArrow(aligned, schema)
+    found = found.groupBy("host", "path").applyInArrow(aligned, schema)
+
+    def telling(batches):
+        for batch in batches:
+            totals = [json.loads(x)["totals"] for x in batch["expression"].to_pylist()]
+            yield batch.filter(pa.array([any(greatest > 1 for _, greatest in x.values()) for x in totals], pa.bool_()))
+
+    return found.mapInArrow(telling, schema)
+
+
+@lru_cache(maxsize=256)
+def _by_path(found: str | None) -> dict[str, str]:
+    return {x["path"]: x["expression"] for x in json.loads(found or "[]")}
+
+
+@lru_cache(maxsize=256)
+def _by_slot(found: str | None) -> dict[str, float]:
+    return {x["slot"]: x["worth"] for x in json.loads(found or "[]")}
+
+
+def _with_expressions(pages: DataFrame, found: DataFrame) -> DataFrame:
+    own = found.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(F.struct("path", "expression")))).alias("expressions"))
+    return pages.join(own, "host", "left")
+
+
+def wrappers(pages: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    """The text slots of each host's wrapper outside furniture: host, slot, times, pages, and what it is worth (see main_text).
 
     times is '' for a slot that every page has once, '?' optional, '+' repeated, '*' both.
+    ``found`` are the hosts' expressions, if at hand.
     """
 
-    def slots(batches):
+    def count(batches):
         for batch in batches:
             rows = defaultdict(lambda: [0, 0, 0, 0, None, None])
-            for host, page in zip(batch["host"].to_pylist(), batch["html"]):
+            for host, page, known in zip(batch["host"].to_pylist(), batch["html"], batch["expressions"]):
+                nodes, texts = parse(page.as_py())
+                places = slots(nodes, _by_path(known.as_py()))
                 own = defaultdict(lambda: [0, 0, 0, []])
-                for path, text, linked, furniture, main in blocks(page.as_py()):
-                    if not furniture:
-                        slot = own[path]
+                for node, text, linked in texts:
+                    if "!" not in places[node]:
+                        slot = own[places[node]]
                         slot[0] += 1
                         slot[1] += len(text)
                         slot[2] += linked
                         slot[3].append(text)
-                for path, (n, chars, linked, texts) in {**own, "": (1, 0, 0, [])}.items():
-                    row, digest = rows[host, path], xxhash.xxh64_intdigest(" ".join(texts)) >> 1
+                for path, (n, chars, linked, parts) in [*own.items(), (None, (1, 0, 0, []))]:
+                    row, digest = rows[host, path], xxhash.xxh64_intdigest(" ".join(parts)) >> 1
                     row[0] += 1
                     row[1] = max(row[1], n)
                     row[2] += chars
@@ -150,17 +393,19 @@ def wrappers(pages: DataFrame) -> DataFrame:
                 [pa.array([k[i] for k in keys], pa.string()) for i in range(2)] + [pa.array([v[i] for v in values], pa.int64()) for i in range(6)],
                 ["host", "slot", "pages", "most", "chars", "linked", "least_text", "greatest_text"])
 
-    seen = pages.select("host", "html").mapInArrow(
-        slots, "host string, slot string, pages long, most long, chars long, linked long, least_text long, greatest_text long")
-    merged = seen.where("host is not null").groupBy("host", "slot").agg(
+    pages = pages.where("host is not null").select("host", "html")
+    seen = _with_expressions(pages, expressions(pages) if found is None else found).select("host", "html", "expressions").mapInArrow(
+        count, "host string, slot string, pages long, most long, chars long, linked long, least_text long, greatest_text long")
+    merged = seen.groupBy("host", "slot").agg(
         *(F.sum(c).alias(c) for c in ("pages", "chars", "linked")), F.max("most").alias("most"),
         (F.min("least_text") == F.max("greatest_text")).alias("constant"))
-    # The empty slot stands for the page as a whole.
-    all_pages = F.max(F.when(F.col("slot") == "", F.col("pages"))).over(Window.partitionBy("host"))
+    # The null slot stands for the page as a whole.
+    all_pages = F.max(F.when(F.col("slot").isNull(), F.col("pages"))).over(Window.partitionBy("host"))
     optional, repeated = F.col("pages") < F.col("all_pages"), F.col("most") > 1
-    return merged.withColumn("all_pages", all_pages).where("slot <> ''").select(
-        "host", "slot", F.when(optional & repeated, "*").when(optional, "?").when(repeated, "+").otherwise("").alias("times"),
-        ((F.col("constant") & (F.col("pages") >= SAME_ON)) | (F.col("linked") >= LINKED * F.col("chars"))).alias("template"))
+    worth = (F.when(F.col("constant") & (F.col("pages") >= SAME_ON), -1.0).when(F.col("linked") >= LINKED * F.col("chars"), 0.0)
+             .otherwise((F.col("chars") - F.col("linked")) / F.col("pages")))
+    return merged.withColumn("all_pages", all_pages).where("slot is not null").select(
+        "host", "slot", F.when(optional & repeated, "*").when(optional, "?").when(repeated, "+").otherwise("").alias("times"), "pages", worth.alias("worth"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -172,12 +417,17 @@ def extract(pages: DataFrame) -> DataFrame:
     """
     scratch = Scratch(pages.sparkSession, "html-text")
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    template = scratch.save(wrappers(pages).where("template").groupBy("host").agg(F.collect_list("slot").alias("slots")), "templates")
+    found = scratch.save(expressions(pages), "expressions")
+    # A slot of a single page is worth what that page shows.
+    known = wrappers(pages, found).where("pages > 1 or worth <= 0").groupBy("host").agg(
+        F.to_json(F.collect_list(F.struct("slot", "worth"))).alias("slots"))
+    known = scratch.save(known, "slots")
 
     def read(batches):
         for batch in batches:
-            texts = [main_text(page.as_py(), frozenset(slots.as_py() or ())) for page, slots in zip(batch["html"], batch["slots"])]
+            texts = [main_text(page.as_py(), _by_path(own.as_py()), _by_slot(worth.as_py()))
+                     for page, own, worth in zip(batch["html"], batch["expressions"], batch["slots"])]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return pages.join(template, "host", "left").select("page_id", "url", "html", "slots").mapInArrow(
+    return _with_expressions(pages, found).join(known, "host", "left").select("page_id", "url", "html", "expressions", "slots").mapInArrow(
         read, "page_id long, url string, text string")

@@ -28,3 +28,24 @@ def test_template_slots_are_learned_per_host(spark):
     found = {r.slot: r.times for r in wrappers(pages.withColumn("host", F.lit("h")).where("page_id < 8")).collect()}
     assert found == {"/body/div.top": "", "/body/ul/li": "?", "/body/div.story/p": "+"}
     assert extract(pages.limit(0)).count() == 0
+
+
+def _texts(spark, pages, host="h.example"):
+    rows = [(i, f"https://{host}/{i}", page) for i, page in enumerate(pages)]
+    got = extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_the_wrapper_outweighs_names_of_tags_and_classes(spark):
+    story = [f"<p>Story {i} is told here at some length.</p><p>It goes on for {i} more lines, and then it ends.</p>" * 3 for i in range(8)]
+    plain = [" ".join(s.replace("<p>", "").split("</p>")).strip().replace("  ", " ") for s in story]
+    # Made-up teasers in <article>, while the story has a plain element.
+    teasers = "".join(f"<article><a href=/{k}>Read {k}</a></article>" for k in range(3))
+    assert _texts(spark, [f"<body><div class=story>{s}</div>{teasers}<article>In short {i}</article>" for i, s in enumerate(story)]) == plain
+    for name in ("has-sidebar", "no-sidebar"):
+        assert _texts(spark, [f"<body><div class={name}><article>{s}</article><div class=sidebar>no {i}</div></div>" for i, s in enumerate(story)]) == plain
+
+
+def test_equal_elements_are_told_apart_by_their_place(spark):
+    pages = [f"<body><div>Welcome to the site</div>{'<ul><li>Notice</ul>' * (i % 2)}<div>Story {i}</div><div>All rights reserved</div>" for i in range(8)]
+    assert _texts(spark, pages) == ["Notice " * (i % 2) + f"Story {i}" for i in range(8)]
