@@ -4,7 +4,7 @@ A page is a stream of tags and texts. For every element, the streams of the
 containers within it are aligned over all pages of the host. They make one
 expression without alternatives: what some pages lack is optional, what
 pages hold in varying numbers is repeated, and every text falls into a slot. A
-slot that holds the same text on every page belongs to the host's template,
+slot that holds the same text on different pages belongs to the host's template,
 and one of links is a menu. On each page the text is that of the element which
 holds most of the page's worth, as the host's slots have it; names of tags and
 classes only weigh in. Distinct streams are aligned in groups and the results
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from killfeed.session import Scratch
 
-#: Pages on which a slot must show one and the same text to count as template.
+#: Different pages on which a slot must show one and the same text to count as template.
 SAME_ON = 5
 #: Share of a slot's characters inside links from which it counts as a menu.
 LINKED = 0.8
@@ -368,7 +368,7 @@ def wrappers(pages: DataFrame, found: DataFrame | None = None) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            rows = defaultdict(lambda: [0, 0, 0, 0, None, None])
+            rows = defaultdict(lambda: [0, 0, 0, 0, None, None, set()])
             for host, page, known in zip(batch["host"].to_pylist(), batch["html"], batch["expressions"]):
                 nodes, texts = parse(page.as_py())
                 places = slots(nodes, _by_path(known.as_py()))
@@ -380,6 +380,9 @@ def wrappers(pages: DataFrame, found: DataFrame | None = None) -> DataFrame:
                         slot[1] += len(text)
                         slot[2] += linked
                         slot[3].append(text)
+                # Pages that differ in advertisements alone are copies.
+                telling = [s for s in own if "~" not in s] or list(own)
+                whole = xxhash.xxh64_intdigest("\n".join(t for s in telling for t in own[s][3])) >> 1
                 for path, (n, chars, linked, parts) in [*own.items(), (None, (1, 0, 0, []))]:
                     row, digest = rows[host, path], xxhash.xxh64_intdigest(" ".join(parts)) >> 1
                     row[0] += 1
@@ -388,21 +391,25 @@ def wrappers(pages: DataFrame, found: DataFrame | None = None) -> DataFrame:
                     row[3] += linked
                     row[4] = digest if row[4] is None else min(row[4], digest)
                     row[5] = digest if row[5] is None else max(row[5], digest)
+                    if len(row[6]) < SAME_ON:
+                        row[6].add(whole)
             keys, values = list(rows), list(rows.values())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k[i] for k in keys], pa.string()) for i in range(2)] + [pa.array([v[i] for v in values], pa.int64()) for i in range(6)],
-                ["host", "slot", "pages", "most", "chars", "linked", "least_text", "greatest_text"])
+                [pa.array([k[i] for k in keys], pa.string()) for i in range(2)] + [pa.array([v[i] for v in values], pa.int64()) for i in range(6)]
+                + [pa.array([list(v[6]) for v in values], pa.list_(pa.int64()))],
+                ["host", "slot", "pages", "most", "chars", "linked", "least_text", "greatest_text", "different"])
 
     pages = pages.where("host is not null").select("host", "html")
     seen = _with_expressions(pages, expressions(pages) if found is None else found).select("host", "html", "expressions").mapInArrow(
-        count, "host string, slot string, pages long, most long, chars long, linked long, least_text long, greatest_text long")
+        count, "host string, slot string, pages long, most long, chars long, linked long, least_text long, greatest_text long, different array<long>")
     merged = seen.groupBy("host", "slot").agg(
         *(F.sum(c).alias(c) for c in ("pages", "chars", "linked")), F.max("most").alias("most"),
-        (F.min("least_text") == F.max("greatest_text")).alias("constant"))
+        (F.min("least_text") == F.max("greatest_text")).alias("constant"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("different")))).alias("different"))
     # The null slot stands for the page as a whole.
     all_pages = F.max(F.when(F.col("slot").isNull(), F.col("pages"))).over(Window.partitionBy("host"))
     optional, repeated = F.col("pages") < F.col("all_pages"), F.col("most") > 1
-    worth = (F.when(F.col("constant") & (F.col("pages") >= SAME_ON), -1.0).when(F.col("linked") >= LINKED * F.col("chars"), 0.0)
+    worth = (F.when(F.col("constant") & (F.col("different") >= SAME_ON), -1.0).when(F.col("linked") >= LINKED * F.col("chars"), 0.0)
              .otherwise((F.col("chars") - F.col("linked")) / F.col("pages")))
     return merged.withColumn("all_pages", all_pages).where("slot is not null").select(
         "host", "slot", F.when(optional & repeated, "*").when(optional, "?").when(repeated, "+").otherwise("").alias("times"), "pages", worth.alias("worth"))

@@ -49,3 +49,10 @@ def test_the_wrapper_outweighs_names_of_tags_and_classes(spark):
 def test_equal_elements_are_told_apart_by_their_place(spark):
     pages = [f"<body><div>Welcome to the site</div>{'<ul><li>Notice</ul>' * (i % 2)}<div>Story {i}</div><div>All rights reserved</div>" for i in range(8)]
     assert _texts(spark, pages) == ["Notice " * (i % 2) + f"Story {i}" for i in range(8)]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    copy = "<body><div class=top>Welcome</div><div class=story><p>One story</p></div>"
+    assert all("One story" in t for t in _texts(spark, [copy] * 7))
+    others = [f"<body><div class=top>Welcome</div><div class=news><p>News {i}</p></div>" for i in range(7)]
+    assert _texts(spark, [copy] * 7 + others) == ["One story"] * 7 + [f"News {i}" for i in range(7)]
