@@ -1,7 +1,7 @@
 """Score documents with a backoff n-gram model learned from the corpus itself.
 
 The model is a weighted automaton. A state is a history of one or more words
-that training text holds at least ``MIN_HISTORY`` times; reading a word follows
+that training text holds (``MIN_HISTORY`` times at least); reading a word follows
 the arc of the n-gram, or else the failure arc to the next shorter history. The
 weights are
 
@@ -33,7 +33,7 @@ from killfeed.session import Scratch
 #: Longest n-gram, in words.
 ORDER = 3
 #: Occurrences in training text from which a history is a state of its own.
-MIN_HISTORY = 100
+MIN_HISTORY = 1
 #: Weight of the shorter history's estimate, in occurrences.
 PRIOR = 100.0
 #: Bytes of text in a block; a longer document has a block of its own.
@@ -149,7 +149,7 @@ def score(documents: DataFrame, training: Column, order: int = ORDER, min_histor
                     yield pa.RecordBatch.from_pylist([_climb(row, level + 1, min_history)[-1][0]], schema=ASKED)
 
         rows = with_answers(blocks, *answers) if answers else blocks
-        answers.append(scratch.save(count_keys(rows, ask, n_tokens // 2 if level else n_words, level), f"counts{level + 1}"))
+        answers.append(scratch.save(count_keys(rows, ask, n_tokens if level else n_words, level), f"counts{level + 1}"))
     n_distinct = answers[0].agg(F.sum("distinct")).first()[0] or 0
 
     def follow(batches):

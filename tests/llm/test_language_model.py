@@ -61,3 +61,11 @@ def test_histories_help_on_held_out_text(spark, sf0001):
     held = score(docs, F.col("doc_id") % 5 != 0, min_history=20).where("doc_id % 5 = 0")
     base, full = held.agg(F.sum("base_score"), F.sum("score")).first()
     assert full > base
+
+
+def test_every_history_of_training_text_counts_by_default(frame):
+    docs = [(i, f"rare{i % 7} words follow each other") for i in range(21)]
+    expected = plain(docs, lambda i: i % 3 != 2, 3, 1, 100.0)
+    for r in score(frame(docs), F.col("doc_id") % 3 != 2).collect():
+        assert (r.base_score, r.score) == pytest.approx(expected[r.doc_id][3:])
+        assert r.score > r.base_score
