@@ -27,7 +27,7 @@ WEIGHT, MOST = 0.3, 200.0
 TRUST = 5.0
 
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
-_DECLARED = r"(?is)^.{0,5000}?<html\b[^>]*?\slang\s*=\s*[\x22']?\s*([a-z]{2,3})\b"
+_DECLARED = r"(?is)<html\b[^>]*?\slang\s*=\s*[\x22']?\s*([a-z]{2,3})\b"
 
 
 def features(text: str | None) -> np.ndarray:

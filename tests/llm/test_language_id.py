@@ -29,3 +29,10 @@ def test_no_known_language_and_no_pages(spark):
     page = spark.createDataFrame([(1, "u", "<p>x")], "page_id long, url string, html string")
     assert [r.lang for r in identify(page, none).collect()] == [None]
     assert identify(page.limit(0), none).count() == 0
+
+
+def test_a_declaration_counts_after_a_long_preamble(spark):
+    docs = spark.createDataFrame([("some words", "en"), ("andere worte", "de")], "text string, lang string")
+    page = f"<!-- {'x' * 6000} -->{' ' * 6000}<html class=a lang=de><p>worte"
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert [r.declared for r in identify(pages, docs).collect()] == ["de"]
