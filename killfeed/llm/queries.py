@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from killfeed.llm import (
-    contamination, host_rules, html_text, language_id, language_model, mixing, near_duplicates, quality_model, repeated_passages,
+    contamination, host_rules, html_text, language_id, language_model, mixing, near_duplicates, quality_model, ranked_search,
+    repeated_passages, repeated_windows, token_alignment,
 )
 
 #: Score from which a document counts as good.
@@ -72,3 +73,19 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the group of near-duplicates it belongs to."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match the text of each benchmark item best."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def cut_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat earlier text, and the hash of the others."""
+    found = repeated_windows.without_repeated_windows(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document."""
+    return token_alignment.aligned(_table(spark, folder, "documents"))

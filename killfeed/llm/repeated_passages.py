@@ -1,17 +1,17 @@
-"""Remove passages of many bytes that occur more than once in the corpus, by prefix doubling.
+"""Remove passages of many bytes that occur more than once in the corpus, by one doubling of named strings.
 
-The rank of a position is the name of the string that starts there: positions
-with equal strings share it. Spark sorts the ranks, and only positions whose
-rank repeats go on to the next length, where the rank is that of the pair
-(rank here, rank half a length further on). Two thoughts keep this small:
+Every position has a name, a hash of the string that starts there, so positions
+with equal strings share it. Spark counts the names, and only positions whose
+name repeats go on to the full length, where the name is that of the pair
+(name here, name half a length further on). Two thoughts keep this small:
 
-* The first ranks, of half the length, are needed at few positions. Every
+* The first names, of half the length, are needed at few positions. Every
   string of the full length is represented by the half-length string within it
   that has the smallest hash, so equal strings are represented alike. About one
   position in a hundred is.
 * A representative stands for a run of starts. Where the whole stretch of text
   that the run covers repeats, all its starts do, and only the starts near the
-  edges of a repeat are ranked one by one.
+  edges of a repeat are named one by one.
 """
 
 from __future__ import annotations
@@ -74,13 +74,13 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
-class _Names:
-    """Names of the substrings of a text: equal strings have equal names."""
+class Names:
+    """Names of the substrings of a text, given as 64-bit letters: equal strings have equal names."""
 
-    def __init__(self, text: np.ndarray):
-        room = 1 << max(len(text), 1).bit_length()
-        self.sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(_LETTERS[text] * _powers(_BASE, room)[:len(text)], dtype=np.uint64, out=self.sums[1:])
+    def __init__(self, letters: np.ndarray):
+        room = 1 << max(len(letters), 1).bit_length()
+        self.sums = np.zeros(len(letters) + 1, np.uint64)
+        np.cumsum(letters * _powers(_BASE, room)[:len(letters)], dtype=np.uint64, out=self.sums[1:])
         self.back = _powers(pow(_BASE, -1, 1 << 64), room)
 
     def __call__(self, start, end) -> np.ndarray:
@@ -92,7 +92,7 @@ class _Names:
         return (self.sums[length:] - self.sums[:n]) * self.back[:n]
 
 
-def _runs(names: _Names, lengths: np.ndarray, length: int):
+def runs(names: Names, lengths: np.ndarray, length: int):
     """The representatives' ranks, and the first and last start that each stands for."""
     half, n = length // 2, int(lengths.sum())
     if n < length:
@@ -116,15 +116,15 @@ def _runs(names: _Names, lengths: np.ndarray, length: int):
     return ranks[chosen[new]], chosen[new], starts[new], last
 
 
-def _first_request(row: dict, names: _Names, length: int):
+def _first_request(row: dict, names: Names, length: int):
     """Asks how often each representative occurs, and how often with all the text its run covers."""
-    ranks, chosen, first, last = _runs(names, unpack(row["lengths"], np.int64), length)
+    ranks, chosen, first, last = runs(names, unpack(row["lengths"], np.int64), length)
     stretch = mix(names(first, last + length), mix((chosen - first).astype(np.uint64), last - first))
     asked, place = request(row["block"], np.concatenate([ranks, stretch]))
     return asked, place, first, last
 
 
-def _second_request(row: dict, names: _Names, length: int):
+def _second_request(row: dict, names: Names, length: int):
     """Asks how often the strings at single starts occur, where the first answers leave it open.
 
     Also returns the runs whose starts all repeat.
@@ -164,7 +164,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, columns: tuple[s
         def each(batches):
             for batch in batches:
                 for row in batch.to_pylist():
-                    asked = step(row, _Names(unpack(row["text"], np.uint8)), length)[0]
+                    asked = step(row, Names(_LETTERS[unpack(row["text"], np.uint8)]), length)[0]
                     yield pa.RecordBatch.from_pylist([asked], schema=ASKED)
         return each
 
@@ -176,7 +176,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH, columns: tuple[s
         for batch in batches:
             for row in batch.to_pylist():
                 text, lengths = unpack(row["text"], np.uint8), unpack(row["lengths"], np.int64)
-                _, place, starts, first, last = _second_request(row, _Names(text), length)
+                _, place, starts, first, last = _second_request(row, Names(_LETTERS[text]), length)
                 single = starts[totals(row, 1)[place] > 1]
                 step = np.zeros(len(text) + 1, np.int32)
                 for begin, end in ((single, single + length), (first, last + length)):
