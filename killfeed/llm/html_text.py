@@ -5,7 +5,7 @@ containers within it are aligned over all pages of the host. They make one
 expression without alternatives: what some pages lack is optional, what
 pages hold in varying numbers is repeated, and every text falls into a slot. A
 slot that holds the same text on different pages belongs to the host's template,
-and one of links is a menu. On each page the text is that of the element which
+unless it stands among an article's own text, and one of links is a menu. On each page the text is that of the element which
 holds most of the page's worth, as the host's slots have it; names of tags and
 classes only weigh in. Distinct streams are aligned in groups and the results
 aligned again, and slots are counted in a grouped aggregation, so a host with a
@@ -36,8 +36,8 @@ LINKED = 0.8
 MOST = 0.8
 #: What a character is worth in an element whose class names furniture, and in a lone article.
 DOUBTED, TRUSTED = 0.1, 3.0
-#: Stretches of containers in one element up to which they are aligned; in more, they are told apart by name only.
-LONGEST = 500
+#: Cells of the table that finds a common subsequence; longer sequences are halved first.
+CELLS = 1 << 20
 
 # Elements that never hold an article's text.
 FURNITURE = frozenset("nav header footer aside dialog menu noscript button select template svg canvas object audio video head".split())
@@ -96,7 +96,8 @@ def parse(page: str | None) -> tuple[list[tuple[int, str]], list[tuple[int, str,
         tag, end, more = tag.lower(), m["end"], m["more"]
         names = {p.lower() for n in _NAMES.findall(more) for p in _PART.findall("".join(n))} if more and not end else ()
         comments = not COMMENTS.isdisjoint(names)
-        marked = comments or not MARKS.isdisjoint(names)
+        # A paragraph or phrase is only what all its names say; in a container one such name is enough.
+        marked = comments or (bool(names) and MARKS.issuperset(names) if tag in FLOW else not MARKS.isdisjoint(names))
         if tag == "a":
             links = max(links + (-1 if end else 1), 0)
         if tag in INLINE and not (marked and tag != "a") and not (end and any(x[0] == tag for x in stack)):
@@ -118,7 +119,7 @@ def parse(page: str | None) -> tuple[list[tuple[int, str]], list[tuple[int, str,
                 mark = "!"
             else:
                 mark = "~" if tag == "form" or marked and tag not in MAIN else ""
-            nodes.append((stack[-1][1], tag + "".join(f".{n}" for n in sorted(names)[:4]) + mark))
+            nodes.append((stack[-1][1], tag + "".join(f".{n}" for n in sorted(names)) + mark))
             stack.append((tag, len(nodes) - 1))
     flush()
     return nodes, found
@@ -138,27 +139,63 @@ def fold(names: tuple[str, ...]) -> list[tuple[str, int, int, list[int]]]:
         else:
             runs.append((name, 0, 0, [i]))
     runs = [(name, len(at), len(at), at) for name, _, _, at in runs]
-    for period in range(2, 9):
-        out: list = []
-        for run in runs:
-            out.append(run)
-            if len(out) >= 2 * period and all(out[-k][0] == out[-k - period][0] for k in range(1, period + 1)):
-                again = out[-period:]
-                del out[-period:]
-                for k, (name, _, _, at) in enumerate(again, len(out) - period):
-                    out[k][3].extend(at)
-                    out[k] = (name, 1, len(out[k][3]), out[k][3])
-        runs = out
+    period = 2
+    while 2 * period <= len(runs):
+        if _repeats([r[0] for r in runs], period):
+            out: list = []
+            for run in runs:
+                out.append(run)
+                if len(out) >= 2 * period and all(out[-k][0] == out[-k - period][0] for k in range(1, period + 1)):
+                    again = out[-period:]
+                    del out[-period:]
+                    for k, (name, _, _, at) in enumerate(again, len(out) - period):
+                        out[k][3].extend(at)
+                        out[k] = (name, 1, len(out[k][3]), out[k][3])
+            runs = out
+        period += 1
     return runs
 
 
+def _numbered(*lists: list[str]) -> list[np.ndarray]:
+    numbers: dict = {}
+    return [np.fromiter((numbers.setdefault(n, len(numbers)) for n in names), np.int64, len(names)) for names in lists]
+
+
+def _repeats(names: list[str], period: int) -> bool:
+    """Whether some group of ``period`` names follows itself."""
+    if len(names) < 64:
+        run = 0
+        for a, b in zip(names, names[period:]):
+            run = run + 1 if a == b else 0
+            if run == period:
+                return True
+        return False
+    x, = _numbered(names)
+    other = np.flatnonzero(np.concatenate([[True], x[:-period] != x[period:], [True]]))
+    return int(np.diff(other).max()) > period
+
+
 def _matches(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     """Places of a longest common subsequence."""
-    if a == b:
-        return [(i, i) for i in range(len(a))]
-    other, best = np.array(b, object), np.zeros((len(a) + 1, len(b) + 1), np.int32)
+    return [(i, i) for i in range(len(a))] if a == b else _common(*_numbered(a, b))
+
+
+def _lengths(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Lengths of the common subsequences of ``a`` with each beginning of ``b``."""
+    last = np.zeros(len(b) + 1, np.int32)
+    for name in a:
+        last[1:] = np.maximum.accumulate(np.maximum(last[1:], last[:-1] + (b == name)))
+    return last
+
+
+def _common(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    if len(a) > 1 and len(a) * len(b) > CELLS:
+        half = len(a) // 2
+        cut = int(np.argmax(_lengths(a[:half], b) + _lengths(a[half:][::-1], b[::-1])[::-1]))
+        return _common(a[:half], b[:cut]) + [(i + half, j + cut) for i, j in _common(a[half:], b[cut:])]
+    best = np.zeros((len(a) + 1, len(b) + 1), np.int32)
     for i, name in enumerate(a, 1):
-        best[i, 1:] = np.maximum.accumulate(np.maximum(best[i - 1, 1:], best[i - 1, :-1] + (other == name)))
+        best[i, 1:] = np.maximum.accumulate(np.maximum(best[i - 1, 1:], best[i - 1, :-1] + (b == name)))
     i, j, found = len(a), len(b), []
     while i and j:
         if best[i, j] == best[i - 1, j]:
@@ -174,11 +211,11 @@ def _matches(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 def stream(names: tuple[str, ...]) -> dict:
     """One element's containers as an expression: ``parts`` are [name, least, greatest number], ``totals`` the same of each name overall."""
     runs = fold(names)
-    return {"parts": [list(r[:3]) for r in runs] if len(runs) <= LONGEST else [], "totals": {n: [k, k] for n, k in Counter(names).items()}}
+    return {"parts": [list(r[:3]) for r in runs], "totals": {n: [k, k] for n, k in Counter(names).items()}}
 
 
 def align(expressions: list[dict]) -> dict:
-    """One expression for all; numbers are of the streams that have the part. Without parts if they get too many."""
+    """One expression for all; numbers are of the streams that have the part."""
     whole, totals = expressions[0]["parts"], dict(expressions[0]["totals"])
     for expression in expressions[1:]:
         for name, (least, greatest) in expression["totals"].items():
@@ -186,12 +223,12 @@ def align(expressions: list[dict]) -> dict:
             totals[name] = [min(own[0], least), max(own[1], greatest)]
         other = expression["parts"]
         merged, i, j = [], 0, 0
-        for x, y in [*_matches([e[0] for e in whole], [e[0] for e in other]), (len(whole), len(other))] if whole and other else ():
+        for x, y in [*_matches([e[0] for e in whole], [e[0] for e in other]), (len(whole), len(other))]:
             merged += whole[i:x] + other[j:y]
             if x < len(whole):
                 merged.append([whole[x][0], min(whole[x][1], other[y][1]), max(whole[x][2], other[y][2])])
             i, j = x + 1, y + 1
-        whole = merged if len(merged) <= LONGEST else []
+        whole = merged
     return {"parts": whole, "totals": totals}
 
 
@@ -205,7 +242,7 @@ def _places(names: tuple[str, ...], expression: str | None) -> tuple[str, ...]:
     whole, seen = json.loads(expression), Counter()
     parts, totals, runs = whole["parts"], whole["totals"], fold(names)
     places = Counter(p[0] for p in parts)
-    for x, y in _matches([r[0] for r in runs], [p[0] for p in parts]) if parts and len(runs) <= LONGEST else ():
+    for x, y in _matches([r[0] for r in runs], [p[0] for p in parts]):
         name, least, greatest = parts[y]
         place = f"{name}@{y}" if places[name] > 1 else name
         for k, at in enumerate(runs[x][3]):
@@ -277,6 +314,15 @@ def _region(worth: dict[str, float]) -> str:
         inside = {s: w for s, w in inside.items() if s == region or s.startswith(region + "/")}
 
 
+@lru_cache(maxsize=1 << 16)
+def _container(slot: str) -> str | None:
+    """The innermost element around a slot that isn't part of a text; null for the page as a whole."""
+    names = slot.split("/")
+    while names and _tag(names[-1]) in FLOW:
+        names.pop()
+    return "/".join(names) if names and _tag(names[-1]) not in ("", "html", "body") else None
+
+
 def main_text(page: str | None, expressions: dict[str, str] = {}, known: dict[str, float] = {}) -> str:
     """The page's main text, chosen by the expressions and the slots' worth that are ``known`` of its host.
 
@@ -290,15 +336,18 @@ def main_text(page: str | None, expressions: dict[str, str] = {}, known: dict[st
         worth[places[node]] += len(text)
     worth = {s: known.get(s, n) for s, n in worth.items()}
     region = _region(worth)
+    trusted = any(_tag(n) in MAIN for n in region.split("/"))
+    # What always reads the same belongs to the article if it stands in one, or beside text that changes.
+    changing = {_container(s) for s, w in worth.items() if w > 0} - {None}
     chosen, titles = [], []
     for i, (node, text, _) in enumerate(found):
         slot = places[node]
         value, within = worth[slot], slot == region or slot.startswith(region + "/")
         path = slot[len(region):] if within else slot
-        if value < 0 or "!" in path or "~" in path:
+        if "!" in path or "~" in path or value < 0 and not (within and (trusted or _container(slot) in changing)):
             continue
         title = _tag(slot.rpartition("/")[2]) == "h1"
-        if within and (value > 0 or title or any(_tag(n) in MAIN for n in slot.split("/"))):
+        if within and (value != 0 or title or any(_tag(n) in MAIN for n in slot.split("/"))):
             chosen.append((i, text, title))
         elif title:
             titles.append((i, text, title))

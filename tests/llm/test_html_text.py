@@ -1,4 +1,5 @@
-from killfeed.llm.html_text import extract, main_text, wrappers
+from killfeed.llm import html_text
+from killfeed.llm.html_text import _matches, extract, fold, main_text, wrappers
 from pyspark.sql import functions as F
 
 # Made-up pages for these tests.
@@ -56,3 +57,24 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert all("One story" in t for t in _texts(spark, [copy] * 7))
     others = [f"<body><div class=top>Welcome</div><div class=news><p>News {i}</p></div>" for i in range(7)]
     assert _texts(spark, [copy] * 7 + others) == ["One story"] * 7 + [f"News {i}" for i in range(7)]
+
+
+def test_constant_text_of_an_article_stays(spark):
+    # Made-up pages whose stories share a heading, a quotation and a paragraph with odd class names.
+    fixed = "<blockquote>Same words</blockquote><p class=search-results>Found</p><h2>Conclusion</h2>"
+    for n in (4, 12):
+        for tag in ("article", "div class=story"):
+            pages = [f"<body><div class=top>Welcome</div><{tag}><p>Story {i} is told here</p>{fixed}<p>End {i}</p></{tag.split()[0]}>" for i in range(n)]
+            got = [t.removeprefix("Welcome ") for t in _texts(spark, pages)]
+            assert got == [f"Story {i} is told here Same words Found Conclusion End {i}" for i in range(n)]
+
+
+def test_long_and_repeated_streams_are_aligned(monkeypatch):
+    group = [f"div.c{i}" for i in range(20)]
+    assert [(name, least, most) for name, least, most, _ in fold(tuple(group * 3))] == [(n, 1, 3) for n in group]
+    a, b = ([f"n{i * k % 101}" for i in range(700)] for k in (7, 11))
+    whole = _matches(a, b)
+    monkeypatch.setattr(html_text, "CELLS", 50)
+    halved = _matches(a, b)
+    assert len(halved) == len(whole) > 0
+    assert all(a[i] == b[j] for i, j in halved) and halved == sorted(halved) and len({j for _, j in halved}) == len(halved)
