@@ -23,6 +23,8 @@ from killfeed.session import Scratch
 FEATURES = 1 << 14
 #: Neighbouring strings overlap and tell less than their number: the weight of each, and the most that a text counts for.
 WEIGHT, MOST = 0.3, 200.0
+#: Pages whose features are held at once.
+PAGES = 256
 #: Pages' worth of trust in the wider group when a host or suffix has few pages, and in the common rate of a declaration.
 TRUST = 5.0
 
@@ -76,7 +78,7 @@ def identify(pages: DataFrame, documents: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", F.nullif(F.lower(F.regexp_extract("html", _DECLARED, 1)), F.lit("")).alias("declared"))
 
     def read(batches):
-        for batch in batches:
+        for batch in (b.slice(i, PAGES) for b in batches for i in range(0, b.num_rows, PAGES)):
             counts = np.array([features(main_text(x.as_py())) for x in batch["html"]], float).reshape(-1, FEATURES)
             scores, n = counts @ logs.T, counts.sum(1)
             scores *= np.minimum(WEIGHT, MOST / np.maximum(n, 1))[:, None]
