@@ -106,7 +106,10 @@ def quality(documents: DataFrame, labels: DataFrame, training: Column) -> DataFr
 
     measured = scratch.save(documents.select("doc_id", "text").mapInArrow(measure, "doc_id long, statistics array<double>"), "statistics")
     known = labels.where(training & F.col("quality").isNotNull()).select("doc_id", "quality")
-    sample = measured.select("doc_id", "statistics").join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).collect()
+    # Few more than the sample pass this limit, so tasks don't each send a whole sample.
+    share = min(1.2 * SAMPLE / max(known.count(), 1), 1)
+    near = known.where(F.xxhash64("doc_id") <= int(-2**63 + share * (2**64 - 1)) if share < 1 else F.lit(True))
+    sample = measured.select("doc_id", "statistics").join(near, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).collect()
     model = fit(np.array([r.statistics for r in sample]), np.array([r.quality for r in sample]))
 
     def judge(batches):
