@@ -25,8 +25,8 @@ from killfeed.session import Scratch
 WINDOW = 10
 #: Bytes of documents in a shard.
 SHARD_BYTES = 16 << 20
-#: Bytes of benchmark text that tasks hold at once; a larger benchmark is searched part by part.
-PART_BYTES = 32 << 20
+#: Bytes of benchmark text that tasks hold at once, as phrases of about 75 times that; a larger benchmark is searched part by part.
+PART_BYTES = 2 << 20
 #: Every so many positions of the text, the index keeps where the suffix lies.
 SAMPLE = 8
 
