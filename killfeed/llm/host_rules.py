@@ -85,6 +85,13 @@ def apply_rules(documents: DataFrame, host: str = "source", max_failing: float =
         _measure, "doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     counted = scratch.save(counted.withColumn("base_failed", failed), "counted")
-    rates = judge_hosts(counted).select("host", F.col("rate").alias("host_rate"))
-    return counted.join(rates, "host", "left").withColumn(
+    rates = scratch.save(judge_hosts(counted).select("host", "n", F.col("rate").alias("host_rate")), "rates")
+    # Hosts with more than a thousandth of the documents are fewer than a thousand: these are broadcast, so no task gets a large host.
+    large = F.col("n") > (rates.agg(F.sum("n")).first()[0] or 0) / 1000
+    named = F.broadcast(rates.where(large).select(F.col("host").alias("large_host"), F.col("host_rate").alias("large_rate")))
+    marked = counted.join(named, F.col("host") == F.col("large_host"), "left")
+    alone = F.col("host").isNull() | F.col("large_host").isNotNull()
+    others = marked.where(~alone).join(rates.where(~large).drop("n"), "host", "left")
+    judged = marked.where(alone).withColumn("host_rate", F.col("large_rate")).unionByName(others).drop("large_host", "large_rate")
+    return judged.withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= max_failing))
