@@ -138,7 +138,8 @@ def score(documents: DataFrame, training: Column, order: int = ORDER, min_histor
     """
     scratch = Scratch(documents.sparkSession, "language-model")
     read = documents.select("doc_id", "text", F.coalesce(training, F.lit(True)).alias("training"))
-    blocks = scratch.save(read.mapInArrow(_encode, _BLOCK), "blocks")
+    # Counts come back to the blocks at every level; dealt by block, the texts stay in place then.
+    blocks = scratch.save_dealt(read.mapInArrow(_encode, _BLOCK), "blocks", "block")
     n_train, n_tokens, n_words = (x or 0 for x in blocks.agg(F.sum("train_tokens"), F.sum("n_tokens"), F.sum("n_words")).first())
 
     answers: list = []
