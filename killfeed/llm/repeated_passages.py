@@ -113,7 +113,8 @@ def runs(names: Names, lengths: np.ndarray, length: int):
     chosen = (least[starts] & place).astype(np.int64)
     new = np.flatnonzero((np.diff(chosen, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
     last = starts[np.append(new[1:], len(starts)) - 1] if len(new) else new
-    return ranks[chosen[new]], chosen[new], starts[new], last
+    # The smallest hashes lie close together; mixed again, they spread over all ranges of keys.
+    return mix(ranks[chosen[new]]), chosen[new], starts[new], last
 
 
 def _first_request(row: dict, names: Names, length: int):
