@@ -37,3 +37,15 @@ def test_one_of_the_rows_that_repeat_a_document_stays_whole(spark, sf0001):
 
 def test_run_writes_each_stage(spark, sf0001):
     assert p.run(spark, sf0001).count() > 0
+
+
+def test_a_short_passage_that_repeats_is_cut(spark, sf0001):
+    own = [" ".join(f"{w}{k}" for k in range(120)) for w in ("alpha", "beta", "gamma")]
+    passage = " ".join(f"w{k:03d}" for k in range(55))
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = spark.createDataFrame([(i, f"{t} {passage} {t[::-1]}" if i < 2 else t, "en", "a", 1) for i, t in enumerate(own)], schema)
+    assert len(passage) < 400
+    got = {r.doc_id: r.text for r in dict(p.STAGES)["repeated passages"](spark, docs, sf0001).collect()}
+    assert "w030" not in got[0] + got[1] and got[2] == own[2]
+    # The ends of the surrounding words are alike too.
+    assert all(got[i].startswith(own[i][:-5]) and got[i].endswith(own[i][::-1][5:]) for i in (0, 1))
