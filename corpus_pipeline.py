@@ -16,6 +16,9 @@ from killfeed.llm import contamination, mixing, near_duplicates, quality_model,
 from killfeed.llm.queries import GOOD
 from killfeed.session import Scratch
 
+#: Bytes from which a passage that also occurs elsewhere is cut: passages of over 50 words are seldom shorter.
+PASSAGE = 240
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model, learned from all labels, takes for bad."""
@@ -33,7 +36,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur in other places too; characters that a cut splits go with it."""
     others = tuple(c for c in docs.columns if c != "text")
-    found = repeated_passages.without_repeats(docs, columns=others)
+    found = repeated_passages.without_repeats(docs, PASSAGE, columns=others)
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     text = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("�"), F.lit(""))).otherwise(text)
     return _measured(found.select("doc.*", text.alias("text")), docs)
