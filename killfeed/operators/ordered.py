@@ -37,8 +37,8 @@ def ordered_chunks(df: DataFrame, by: str | None, order: Sequence[Column], rerea
     return materialize(tagged, "chunks") if reread else tagged
 
 
-def chunk_window(by: str, order: Sequence[Column]) -> Window:
-    return Window.partitionBy(by, CHUNK).orderBy(*order)
+def chunk_window(*by: str, order: Sequence[Column]) -> Window:
+    return Window.partitionBy(*by, CHUNK).orderBy(*order)
 
 
 def running(w: Window) -> Window:
@@ -47,7 +47,7 @@ def running(w: Window) -> Window:
 
 def running_total(df: DataFrame, by: str, order: Sequence[Column], value: Column, name: str) -> DataFrame:
     """``name`` = sum of ``value`` over rows of the same ``by`` up to this one in ``order``."""
-    w = chunk_window(by, order)
+    w = chunk_window(by, order=order)
     rows = ordered_chunks(df, by, order, reread=True).withColumn("_run", F.sum(value).over(running(w)))
     chunk_sums = rows.groupBy(by, CHUNK).agg(F.sum(value).alias("_s"))
     prior = chunk_sums.select(

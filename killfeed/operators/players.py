@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ratios import player_kd
+from ..functions.snowflake import snowflake_ms, utc_date
 from ..sources.tables import STATS_COLUMNS
 from .ordered import CHUNK, chunk_window, ordered_chunks, running
 
@@ -72,19 +73,23 @@ def chunk_summaries(events: DataFrame) -> DataFrame:
     return chunk_summaries_of(participations(events))
 
 
-def chunk_summaries_of(parts: DataFrame) -> DataFrame:
-    """As :func:`chunk_summaries`, from participation rows."""
-    parts = parts.select("nick", "clan", *ORDER)
+def chunk_summaries_of(parts: DataFrame, by: tuple[str, ...] = ("nick",)) -> DataFrame:
+    """As :func:`chunk_summaries`, from participation rows; ``by`` may cut a nick's rows further, in their order.
+
+    Then each summary also has the first and last position it covers.
+    """
+    places = (F.struct(*ORDER).alias("place"),) if len(by) > 1 else ()
     order = _order_cols()
-    chunked = ordered_chunks(parts, "nick", order)
-    w = chunk_window("nick", order)
-    numbered = chunked.select("nick", CHUNK, "clan", *ORDER, F.row_number().over(w).alias("n"))
+    chunked = ordered_chunks(parts.select(*by, "clan", *ORDER), "nick", order)
+    w = chunk_window(*by, order=order)
+    numbered = chunked.select(*by, CHUNK, "clan", *ORDER, F.row_number().over(w).alias("n"))
     marks = numbered.select(
-        "nick", CHUNK, "clan", "side_rank", "n",
+        *by, CHUNK, "clan", "side_rank", "n", *places,
         F.max(F.when(F.col("side_rank") == 1, F.col("n"))).over(running(w)).alias("last_d"),
         F.max(F.when(F.col("side_rank") == 0, F.col("n"))).over(running(w)).alias("last_k"),
     )
-    return marks.groupBy("nick", CHUNK).agg(*[F.expr(e) for e in _CHUNK_AGGS])
+    ends = (F.min("place").alias("first_place"), F.max("place").alias("last_place")) if places else ()
+    return marks.groupBy(*by, CHUNK).agg(*[F.expr(e) for e in _CHUNK_AGGS], *ends)
 
 
 # Per (nick, chunk): counts, leading and trailing runs, longest runs, last clan.
@@ -167,6 +172,36 @@ def _as_summary_rows(chunks: DataFrame) -> DataFrame:
     return chunks.select("nick", F.expr(_summary_sql("false", CHUNK, fields, "clan")).alias("s"))
 
 
+def day_summaries(parts: DataFrame) -> DataFrame:
+    """One summary per nick and UTC day of participation rows, with the first and last position it covers."""
+    chunks = chunk_summaries_of(parts.withColumn("day", utc_date(snowflake_ms(F.col("msg_id")))), ("nick", "day"))
+    return _joined_days(_day_rows(chunks, CHUNK))
+
+
+def extend_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Summaries of ``before`` followed by those of ``after``, which come later on each day that both have."""
+    return _joined_days(_day_rows(before, "0").unionByName(_day_rows(after, "1")))
+
+
+def _day_rows(summaries: DataFrame, chunk: str) -> DataFrame:
+    own = F.expr(_summary_sql("false", chunk, {f: f for f in SUMMARY_FIELDS}, "clan"))
+    return summaries.select("nick", "day", own.alias("s"), "first_place", "last_place")
+
+
+def _joined_days(rows: DataFrame) -> DataFrame:
+    per_day = rows.groupBy("nick", "day").agg(
+        F.array_sort(F.collect_list("s")).alias("parts"), F.min("first_place").alias("first_place"), F.max("last_place").alias("last_place"))
+    folded = per_day.select("nick", "day", F.expr(_FOLD).alias("t"), "first_place", "last_place")
+    return folded.select("nick", "day", *(F.col(f"t.{f}").alias(f) for f in SUMMARY_FIELDS), F.col("t.clan").alias("clan"), "first_place", "last_place")
+
+
+def stats_from_days(prior: DataFrame, days: DataFrame) -> DataFrame:
+    """Stored stats rows advanced by the summaries of later days."""
+    # Counted from far below any id's day, so the prior row stays first.
+    rows = days.select("nick", F.expr(_summary_sql("false", "unix_date(day) + 1000000", {f: f for f in SUMMARY_FIELDS}, "clan")).alias("s"))
+    return _advanced(_seeds(prior).unionByName(rows))
+
+
 def player_stats(events: DataFrame) -> DataFrame:
     """The nine-column player table from a whole event history."""
     folded = fold_summaries(_as_summary_rows(chunk_summaries(events)))
@@ -185,12 +220,19 @@ def merge_player_stats(prior: DataFrame, new_events: DataFrame) -> DataFrame:
 
 def merge_participations(prior: DataFrame, parts: DataFrame) -> DataFrame:
     """As :func:`merge_player_stats`, from participation rows."""
+    return _advanced(_seeds(prior).unionByName(_as_summary_rows(chunk_summaries_of(parts))))
+
+
+def _seeds(prior: DataFrame) -> DataFrame:
     seed_fields = {
         "kills": "kills", "deaths": "deaths", "lead_k": "0", "lead_d": "0", "best_k": "kill_streak",
         "best_d": "death_streak", "tail_k": "cur_kill_streak", "tail_d": "cur_death_streak",
     }
-    seeds = prior.select("nick", F.expr(_summary_sql("true", "-1", seed_fields, "clan", "kd")).alias("s"))
-    folded = fold_summaries(seeds.unionByName(_as_summary_rows(chunk_summaries_of(parts))))
+    return prior.select("nick", F.expr(_summary_sql("true", "-1", seed_fields, "clan", "kd")).alias("s"))
+
+
+def _advanced(summaries: DataFrame) -> DataFrame:
+    folded = fold_summaries(summaries)
     return folded.select(
         "nick", "clan", "kills", "deaths",
         F.when(F.col("has_new"), F.col("kd")).otherwise(F.col("seed_kd")).alias("kd"),

@@ -24,7 +24,7 @@ def play_sessions(timed: DataFrame, gap_ms: int) -> DataFrame:
     Returns ``nick, start_t, end_t, kills, deaths`` with times in milliseconds.
     """
     order = [F.col("t").asc()]
-    w = chunk_window("nick", order)
+    w = chunk_window("nick", order=order)
     rows = ordered_chunks(timed.select("nick", "t", "side_rank"), "nick", order, reread=True).select(
         "nick", CHUNK, "t", "side_rank", F.lag("t").over(w).alias("prev_t")
     )
@@ -63,7 +63,7 @@ def clan_changes(parts: DataFrame) -> DataFrame:
     changes of each nick from 1.
     """
     order = [F.col(c).asc_nulls_first() for c in ORDER]
-    w = chunk_window("nick", order)
+    w = chunk_window("nick", order=order)
     rows = ordered_chunks(parts.select("nick", "clan", *ORDER), "nick", order, reread=True).select(
         "nick", CHUNK, "clan", *ORDER,
         F.lag("clan").over(w).alias("prev"), F.row_number().over(w).alias("rn"),

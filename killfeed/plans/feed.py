@@ -51,8 +51,8 @@ def dedup_kills(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_kills(spark: SparkSession, folder: str) -> DataFrame:
     """Stream events whose key is not in the stored event table yet."""
-    stored = dd.near_ids(tables.kill_events(spark, folder), decoded(spark, folder))
-    return dd.new_kills(feed_events(spark, folder), stored)
+    events = materialize(feed_events(spark, folder), "events")
+    return dd.new_kills(events, dd.near_ids(tables.kill_events(spark, folder), events))
 
 
 def unparsed_samples(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,16 +19,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.snowflake import snowflake_ms, utc_date
 from ..operators.dedup import PLACE, dedup_kills, near_ids
 from ..operators.lines import split_lines
 from ..operators.parse import parse_kills, parse_kills_strict
-from ..operators.players import ORDER, merge_participations, participations
-from ..session import new_run_dir
+from ..operators.players import day_summaries, extend_days, participations, stats_from_days
+from ..session import materialize, new_run_dir
 from ..sources import tables
 from ..sources.envelopes import classify_records
 from ..sources.chat import flatten_embeds, in_range, numeric_id
 from ..sources.fs import list_names
-from ..sources.store import APPENDED, Commit, EventStore
+from ..sources.store import Commit, EventStore
 from ..sources.tables import EVENT_COLUMNS, EVENT_KEY, STATS_COLUMNS
 
 PARSERS = {"lenient": parse_kills, "strict": parse_kills_strict}
@@ -42,41 +43,35 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
-def _position() -> F.Column:
-    return F.struct(*[F.col(c) for c in ORDER])
+def changed_days(store: EventStore, committed: Commit, new_events: DataFrame) -> DataFrame:
+    """The summaries of all player days that ``new_events`` change.
 
-
-def advance_stats(store: EventStore, committed: Commit, new_events: DataFrame) -> DataFrame:
-    """Stats of ``committed`` advanced by ``new_events``, in participation order.
-
-    A nick whose new participations all sort after the last one applied is
-    advanced incrementally. A nick with a participation sorting before that
-    (a late event), or with an event that replaces a stored copy, is recomputed from its base row and every event this store
-    appended, so the result never depends on arrival order.
+    New events that come after all others of a player's day extend its summary.
+    Where one comes earlier, or replaces a stored copy, the day is summed up again
+    from its events; no other day is read. So results don't depend on arrival order.
     """
-    prior = store.stats(committed)
     parts = participations(new_events)
-    batch = parts.groupBy("nick").agg(F.min(_position()).alias("first_new"), F.max(_position()).alias("last_new"))
-    flagged = batch.join(prior.select("nick", "last_pos"), "nick", "left").withColumn(
-        "late", F.coalesce(F.col("first_new") < F.col("last_pos"), F.lit(False))
-    )
-    replaced = participations(new_events.where("replaces")).select("nick")
-    late = flagged.where("late").select("nick").union(replaced).distinct()
-    if late.isEmpty():
-        # The common case, and always so for a single batch: plain incremental advance.
-        stats = merge_participations(prior.select(*STATS_COLUMNS), parts)
-    else:
-        in_order = merge_participations(prior.select(*STATS_COLUMNS), parts.join(late, "nick", "left_anti"))
-        history = participations(dedup_kills(store.appended_copies(committed).unionByName(new_events)))
-        redone = merge_participations(
-            store.base_stats(committed).join(late, "nick", "left_semi"), history.join(late, "nick", "left_semi")
-        )
-        stats = in_order.join(late, "nick", "left_anti").unionByName(redone)
-    pos = flagged.select("nick", "last_new")
-    out = stats.join(prior.select("nick", "last_pos"), "nick", "left").join(pos, "nick", "left")
-    newest = F.when(F.col("last_new").isNull(), F.col("last_pos")).when(
-        F.col("last_pos").isNull(), F.col("last_new")).otherwise(F.greatest("last_pos", "last_new"))
-    return out.select(*STATS_COLUMNS, newest.alias("last_pos"))
+    fresh = day_summaries(parts)
+    if not committed.days:
+        return fresh
+    own = ["nick", "day"]
+    before = store.days(committed).join(fresh.select(*own, F.col("first_place").alias("first_new")), own)
+    replaced = participations(new_events.where("replaces")).select("nick", utc_date(snowflake_ms(F.col("msg_id"))).alias("day"))
+    late = materialize(before.where(F.col("first_new") < F.col("last_place")).select(*own).union(replaced).distinct(), "late")
+    before = before.drop("first_new")
+    days = [r.day for r in late.select("day").distinct().collect()]
+    if not days:
+        return extend_days(before, fresh)
+    history = store.appended_copies(committed).unionByName(new_events).where(F.col("day").isin(days))
+    again = day_summaries(participations(dedup_kills(history)).withColumn("day", utc_date(snowflake_ms(F.col("msg_id")))).join(late, own, "left_semi"))
+    return extend_days(before.join(late, own, "left_anti"), fresh.join(late, own, "left_anti")).unionByName(again)
+
+
+def changed_stats(store: EventStore, committed: Commit, days: DataFrame) -> DataFrame:
+    """Stats of the players of ``days``: their base rows advanced by all their days, of which ``days`` replace stored ones."""
+    nicks = days.select("nick").distinct()
+    kept = store.days(committed).join(nicks, "nick", "left_semi").join(days.select("nick", "day"), ["nick", "day"], "left_anti")
+    return stats_from_days(store.base_stats(committed).join(nicks, "nick", "left_semi"), kept.unionByName(days))
 
 
 def apply_batch(
@@ -87,25 +82,27 @@ def apply_batch(
     parser: str = "lenient",
     on_events_written: Callable[[int], None] | None = None,
     job: str | None = None,
+    in_order: bool = True,
 ) -> dict:
     """Apply one batch of stream records to the store; returns the batch's counters.
 
     ``job`` names a stream job whose batches may be redone (see :func:`apply_events`).
+    Of an event's copies the first on the stream counts, or without ``in_order``
+    the one of the smallest line and clans, wherever it stands.
     """
     started = time.time()
     classified = classify_records(records)
     rejects = classified.where(F.col("reason").isNotNull()).select("topic_partition", "record_offset", "value", "reason")
     rejects.write.mode("overwrite").parquet(os.path.join(store.root, "quarantine", f"b={batch_id}"))
-    accepted = classified.select(
-        "topic_partition", "record_offset", "msg_id",
-        F.when(F.col("reason").isNull(), F.col("content")).alias("content"),
-    )
-    kills = PARSERS[parser](split_lines(accepted)).persist()
-    try:
-        counts = {"records": records.count(), "kills_found": kills.count()}
-        return apply_events(store, dedup_kills(kills, with_place=True), batch_id, run_ts, on_events_written, counts, started, job)
-    finally:
-        kills.unpersist()
+    place = (F.col("topic_partition"), F.col("record_offset")) if in_order else (
+        F.lit(0).alias("topic_partition"), F.lit(0).cast("long").alias("record_offset"))
+    accepted = classified.select(*place, "msg_id", F.when(F.col("reason").isNull(), F.col("content")).alias("content"))
+    # Written once, the batch's events also tell how many kills they stand for, so the records are parsed only here.
+    path = os.path.join(store.root, "found", f"b={batch_id}")
+    dedup_kills(PARSERS[parser](split_lines(accepted)), with_place=True, copies="copies").write.mode("overwrite").parquet(path)
+    found = store.spark.read.parquet(path)
+    counts = {"records": records.count(), "kills_found": found.agg(F.sum("copies")).first()[0] or 0}
+    return apply_events(store, found.drop("copies"), batch_id, run_ts, on_events_written, counts, started, job)
 
 
 def apply_events(
@@ -127,7 +124,6 @@ def apply_events(
     the same folders and commits once. A batch that ``job`` redoes after its
     commit changes nothing and reports the figures of the first time.
     """
-    spark = store.spark
     started = started or time.time()
     committed = store.latest()
     if job and (committed.info.get("job"), committed.info.get("batch_id")) == (job, batch_id):
@@ -138,26 +134,26 @@ def apply_events(
                "kills_new": 0, "delta_ms": None, "total_ms": None, **(counts or {})}
     if events.isEmpty():
         return _finish(store, metrics, started)
-    key = list(EVENT_KEY)
+    key, copy = list(EVENT_KEY), F.struct(*PLACE, "killer_clan", "victim_clan")
     unseen = events.join(near_ids(store.base_events(committed), events).select(*key), key, "left_anti")
-    had = near_ids(store.appended_copies(committed), events).groupBy(*key).agg(F.min(F.struct(*PLACE)).alias("had"))
-    fresh = unseen.join(had, key, "left").where(F.col("had").isNull() | (F.struct(*PLACE) < F.col("had"))).select(
-        *events.columns, F.lit(run_ts).cast("timestamp").alias("processed_at"), F.col("had").isNotNull().alias("replaces"))
-    fresh.write.mode("overwrite").parquet(store.events_dir(version))
-    written = spark.read.schema(APPENDED).parquet(store.events_dir(version))
-    n_written, metrics["kills_new"] = written.agg(F.count("*"), F.count_if(~F.col("replaces"))).first()
+    had = near_ids(store.appended_copies(committed), events).groupBy(*key).agg(F.min(copy).alias("had"))
+    fresh = unseen.join(had, key, "left").where(F.col("had").isNull() | (copy < F.col("had"))).select(
+        *events.columns, F.lit(run_ts).cast("timestamp").alias("processed_at"), F.col("had").isNotNull().alias("replaces"),
+        utc_date(snowflake_ms(F.col("msg_id"))).alias("day"))
+    written = {"events": store.write(fresh, "events", version)}
+    new = store.read_events(version)
+    n_written, metrics["kills_new"] = new.agg(F.count("*"), F.count_if(~F.col("replaces"))).first()
     metrics["delta_ms"] = int((time.time() - started) * 1000)
     if n_written == 0:
         return _finish(store, metrics, started)
     if on_events_written is not None:
         on_events_written(batch_id)
-    advance_stats(store, committed, written).write.mode("overwrite").parquet(store.stats_dir(version))
+    stamp = F.lit(version).cast("long").alias("version")
+    written["days"] = store.write(changed_days(store, committed, new).select("*", stamp), "days", version)
+    written["stats"] = store.write(changed_stats(store, committed, store.read_days(version)).select("*", stamp), "stats", version)
     metrics |= {"version": version, "total_ms": int((time.time() - started) * 1000)}
-    store.commit(Commit(
-        version=version, events=list(committed.events) + [store.events_dir(version)],
-        stats=store.stats_dir(version), base_stats=committed.base_stats,
-        info={"job": job, "batch_id": batch_id, "processed_at": run_ts.isoformat(), "metrics": metrics},
-    ))
+    store.commit(committed, version, written,
+                 {"job": job, "batch_id": batch_id, "processed_at": run_ts.isoformat(), "metrics": metrics})
     return _write_metrics(store, metrics)
 
 
@@ -252,11 +248,18 @@ def replay_range(spark: SparkSession, folder: str, start_id: int = 1480354430976
     chat = tables.chat_messages(spark, folder)
     messages = flatten_embeds(chat.where(in_range(ids, start_id, stop_id))).select(
         F.lit(0).alias("topic_partition"), F.lit(0).cast("long").alias("record_offset"), ids.alias("msg_id"), "content")
-    apply_events(store, dedup_kills(parse_kills(split_lines(messages)), with_place=True), batch_id=0)
+    state = tables.session_state(spark, folder)
+
+    def save(last: int, reached: bool) -> None:
+        state.select(F.lit(start_id).alias("start_id"), F.lit(stop_id).alias("stop_id"), "poll_interval",
+                     F.lit(last).alias("last_msg_id"), F.lit(reached).alias("reached_stop"),
+                     ).write.mode("overwrite").parquet(os.path.join(store.root, "session_state"))
+
+    # A replay that stops on the way has the cursor at its start, so the next one takes the range again.
+    save(start_id, False)
+    events = materialize(dedup_kills(parse_kills(split_lines(messages)), with_place=True), "replayed")
+    apply_events(store, events, batch_id=0)
     last, reached = chat.where(ids > start_id).agg(
         F.max(F.when(in_range(ids, start_id, stop_id), ids)), F.coalesce(F.bool_or((ids >= stop_id) & F.lit(stop_id != 0)), F.lit(False))).first()
-    tables.session_state(spark, folder).select(
-        F.lit(start_id).alias("start_id"), F.lit(stop_id).alias("stop_id"), "poll_interval",
-        F.lit(start_id if last is None else last).alias("last_msg_id"), F.lit(reached).alias("reached_stop"),
-    ).write.mode("overwrite").parquet(os.path.join(store.root, "session_state"))
+    save(start_id if last is None else last, reached)
     return store.appended_events().select(*EVENT_COLUMNS)

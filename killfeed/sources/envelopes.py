@@ -20,13 +20,17 @@ ENVELOPE_FIELDS = ("id", "content")
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _DIGITS = r"^[0-9]{1,19}\z"
 _OBJECT_START = r"^[ \t\n\r]*\{"
+# What follows an object that isn't all of the text, if the text inside brackets still parses.
+_MORE = r"\}[ \t\n\r]*[\],]"
 
 
 def parsed_once(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name`` = the JSON value that is all of ``text`` (else null), evaluated exactly once per row.
+    """Add ``name`` = the JSON object that is all of ``text``, evaluated exactly once per row.
 
-    ``try_parse_json`` ignores what follows the first value. Text that still
-    parses both inside brackets and as an object's field is one value alone.
+    Other text gives null or another kind of value. ``try_parse_json`` ignores what
+    follows the first value, so the text is parsed inside brackets, where most
+    trailing text is an error. Only where a bracket or comma follows a brace may
+    it hide; such text must parse as an object's field too.
 
     The parse sits behind a one-element ``explode``: filters on columns derived
     from it cannot be pushed below a generator, so the optimizer never copies
@@ -34,7 +38,7 @@ def parsed_once(df: DataFrame, text: str, name: str) -> DataFrame:
     """
     inside = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
     as_field = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(text), F.lit("}")))
-    whole = F.when(as_field.isNotNull(), F.try_variant_get(inside, "$[0]", "variant"))
+    whole = F.when(~F.col(text).rlike(_MORE) | as_field.isNotNull(), F.try_variant_get(inside, "$[0]", "variant"))
     return df.select("*", F.explode(F.array(whole)).alias(name))
 
 

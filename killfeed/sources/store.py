@@ -1,13 +1,17 @@
 """An event table and a player-stats table that change together.
 
-Spark has no transaction across two Parquet tables, so the store keeps a
-commit log. Version ``v`` writes its new events to ``events/v=<v>``, its full
-stats snapshot to ``stats/v=<v>`` and then, last, the marker
-``_commits/<v>.json`` listing the event folders and the stats folder of that
-version. Readers open only what the newest marker lists, so they never see
+Spark has no transaction across Parquet tables, so the store keeps a commit
+log. Version ``v`` writes its new events (by UTC day), the summaries of the
+player days they change and the stats of the players they touch to folders of
+its own, and then, last, the marker ``_commits/<v>.json`` that lists all folders
+to read. Readers open only what the newest marker lists, so they never see
 events without the stats built from them. A writer that dies before the
 marker leaves folders no marker names; the retry overwrites them.
 
+What a batch writes follows what it changes. So that the list of folders stays
+short, every few folders of one kind are folded into one, and so are the folded
+ones. Folders that were folded stay where they are for readers that began before.
+
 Base tables (an existing event table and stats snapshot) are referenced by
 path in version 0 and never copied.
 
@@ -31,24 +35,30 @@ from .tables import KILL_EVENTS
 # version replaces a copy of the same event that stood further back.
 APPENDED = f"{KILL_EVENTS}, topic_partition int, record_offset bigint, replaces boolean"
 
-# Stats rows as stored: the published columns plus the position of the last
-# participation applied to the player by this store (null for base rows).
-STORE_STATS = (
-    "nick string, clan string, kills bigint, deaths bigint, kd decimal(18,2), kill_streak bigint, "
-    "death_streak bigint, cur_kill_streak bigint, cur_death_streak bigint, "
-    "last_pos struct<msg_id:bigint, line_no:int, killer:string, victim:string, minute:string, side_rank:int>"
-)
 BASE_STATS = (
     "nick string, clan string, kills bigint, deaths bigint, kd decimal(18,2), kill_streak bigint, "
     "death_streak bigint, cur_kill_streak bigint, cur_death_streak bigint"
 )
+_PLACE = "struct<msg_id:bigint, line_no:int, killer:string, victim:string, minute:string, side_rank:int>"
+# Tables of which later versions replace rows: their columns and keys.
+REPLACED = {
+    "stats": (BASE_STATS, ("nick",)),
+    "days": ("nick string, day date, kills bigint, deaths bigint, lead_k bigint, lead_d bigint, best_k bigint, best_d bigint, "
+             f"tail_k bigint, tail_d bigint, clan string, first_place {_PLACE}, last_place {_PLACE}", ("nick", "day")),
+}
+
+#: Folders of one kind that are folded into one.
+FOLD = 8
 
 
 @dataclass
 class Commit:
+    """The folders that make up a version. A folder's name ends in the number of times its rows were folded."""
+
     version: int
     events: list[str] = field(default_factory=list)
-    stats: str | None = None
+    stats: list[str] = field(default_factory=list)
+    days: list[str] = field(default_factory=list)
     base_stats: str | None = None
     info: dict = field(default_factory=dict)
 
@@ -56,17 +66,15 @@ class Commit:
 class EventStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- layout -------------------------------------------------------------
-    def events_dir(self, v: int) -> str:
-        return os.path.join(self.root, "events", f"v={v}")
-
-    def stats_dir(self, v: int) -> str:
-        return os.path.join(self.root, "stats", f"v={v}")
+    def folder(self, table: str, version: int, folded: int = 0) -> str:
+        """Where a version writes its rows of ``events``, ``stats`` or ``days``."""
+        return f"{self.root}/{table}/v={version}-{folded}"
 
     def _commit_path(self, v: int) -> str:
         return os.path.join(self.root, "_commits", f"{v:020d}.json")
@@ -78,7 +86,7 @@ class EventStore:
         """Start a store whose version 0 is the given base tables (or empty)."""
         store = cls(spark, root)
         if store.latest() is None:
-            store._write_commit(Commit(0, [base_events] if base_events else [], None, base_stats))
+            store._write_commit(Commit(0, [base_events] if base_events else [], base_stats=base_stats))
         return store
 
     def latest(self) -> Commit | None:
@@ -109,29 +117,64 @@ class EventStore:
         if not self._fs.rename(tmp, final):
             raise RuntimeError(f"version {c.version} is already committed")
 
-    def commit(self, c: Commit) -> None:
-        self._write_commit(c)
+    def write(self, rows: DataFrame, table: str, version: int, folded: int = 0) -> str:
+        """Write a version's rows of a table, replacing those of an attempt that wasn't committed; returns the folder."""
+        path = self.folder(table, version, folded)
+        if table == "events":
+            # Even files within each day, whatever a day's share.
+            rows.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+        else:
+            rows.write.mode("overwrite").parquet(path)
+        return path
+
+    def commit(self, before: Commit, version: int, written: dict[str, str], info: dict) -> None:
+        """Make a version visible: the folders of the version before it and those ``written``, by table."""
+        listed = {}
+        for table, path in written.items():
+            paths = [*getattr(before, table), path]
+            while (tail := self._tail(paths)) is not None:
+                folded = int(tail[0].rpartition("-")[2]) + 1
+                rows = self._events(tail) if table == "events" else self._newest(table, tail, keep_version=True)
+                paths = paths[:-FOLD] + [self.write(rows, table, version, folded)]
+            listed[table] = paths
+        self._write_commit(Commit(version, base_stats=before.base_stats, info=info, **listed))
+
+    def _tail(self, paths: list[str]) -> list[str] | None:
+        """The last folders of a table, if enough of them were folded equally often."""
+        tail = [p for p in paths if self._is_own(p)][-FOLD:]
+        return tail if len(tail) == FOLD and len({p.rpartition("-")[2] for p in tail}) == 1 else None
 
     # -- readers ------------------------------------------------------------
-    def _split(self, c: Commit | None) -> tuple[list[str], list[str]]:
-        """Event folders of the base table and those this store wrote."""
-        c = c or self.latest()
-        paths = list(c.events) if c else []
-        own = [p for p in paths if p.startswith(self.root)]
-        return [p for p in paths if p not in own], own
+    def _is_own(self, path: str) -> bool:
+        return path.startswith(self.root + "/")
+
+    def _events(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], f"{APPENDED}, day date")
+        found = self.spark.read.schema(f"{APPENDED}, v string, day date").option("basePath", f"{self.root}/events").parquet(*paths)
+        return found.drop("v")
+
+    def _newest(self, table: str, paths: list[str], keep_version: bool = False) -> DataFrame:
+        """The row of the latest version for every key."""
+        columns, key = REPLACED[table]
+        if not paths:
+            return self.spark.createDataFrame([], columns)
+        rows = self.spark.read.schema(f"{columns}, version bigint").parquet(*paths)
+        names = rows.columns if keep_version else rows.columns[:-1]
+        if len(paths) > 1:
+            others = [c for c in rows.columns if c not in key]
+            rows = rows.groupBy(*key).agg(F.max_by(F.struct(*others), "version").alias("_r")).select(*key, "_r.*")
+        return rows.select(*names)
 
     def base_events(self, c: Commit | None = None) -> DataFrame:
-        base, _ = self._split(c)
+        base = [p for p in (c or self.latest()).events if not self._is_own(p)]
         if not base:
             return self.spark.createDataFrame([], KILL_EVENTS)
         return self.spark.read.schema(KILL_EVENTS).parquet(*base)
 
     def appended_copies(self, c: Commit | None = None) -> DataFrame:
-        """Every copy of an event this store wrote, replaced ones too."""
-        _, own = self._split(c)
-        if not own:
-            return self.spark.createDataFrame([], APPENDED)
-        return self.spark.read.schema(APPENDED).parquet(*own)
+        """Every copy of an event this store wrote, replaced ones too, with its UTC ``day``."""
+        return self._events([p for p in (c or self.latest()).events if self._is_own(p)])
 
     def appended_events(self, c: Commit | None = None) -> DataFrame:
         """Events this store appended (everything except the base table), the first copy on the stream of each."""
@@ -142,17 +185,33 @@ class EventStore:
 
     def base_stats(self, c: Commit | None = None) -> DataFrame:
         c = c or self.latest()
-        if c and c.base_stats:
+        if c.base_stats:
             return self.spark.read.schema(BASE_STATS).parquet(c.base_stats)
         return self.spark.createDataFrame([], BASE_STATS)
 
+    def days(self, c: Commit | None = None) -> DataFrame:
+        """Summaries of the appended events, one per player and UTC day."""
+        return self._newest("days", (c or self.latest()).days)
+
     def stats(self, c: Commit | None = None) -> DataFrame:
-        """Stats rows with ``last_pos``; the base snapshot until a version writes its own."""
+        """One row per player: the latest written, or else that of the base snapshot."""
         c = c or self.latest()
-        if c and c.stats:
-            return self.spark.read.schema(STORE_STATS).parquet(c.stats)
-        base = self.base_stats(c)
-        return base.withColumn("last_pos", F.lit(None).cast(STORE_STATS.split("last_pos ")[1]))
+        if not c.stats:
+            return self.base_stats(c)
+        changed = self._newest("stats", c.stats)
+        return self.base_stats(c).join(changed.select("nick"), "nick", "left_anti").unionByName(changed)
+
+    def read_events(self, version: int) -> DataFrame:
+        """The events that a version wrote, committed or not."""
+        return self._events([self.folder("events", version)])
+
+    def read_days(self, version: int) -> DataFrame:
+        """The summaries of player days that a version wrote."""
+        return self._newest("days", [self.folder("days", version)])
+
+    def read_stats(self, version: int) -> DataFrame:
+        """The stats rows that a version wrote: those of the players it changed."""
+        return self._newest("stats", [self.folder("stats", version)])
 
     def quarantine(self) -> DataFrame:
         """Stream records that could not be decoded, from all batches."""

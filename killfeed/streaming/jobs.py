@@ -22,6 +22,7 @@ from ..operators.dedup import dedup_kills
 from ..operators.lines import split_lines
 from ..operators.parse import parse_kills
 from ..plans.ingest import apply_batch, apply_events
+from ..session import materialize
 from ..sources.envelopes import accepted_content
 from ..sources.fs import list_names
 from ..sources.store import EventStore
@@ -30,10 +31,29 @@ from ..sources.tables import EVENT_COLUMNS, EVENT_KEY
 RECENT_LIMIT = 30
 
 
+# Keys that never expire are kept on disk, and a checkpoint writes only what changed.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def _trigger(writer, processing_time: str | None):
     return writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
 
 
+def _start_with_disk_state(spark: SparkSession, writer, processing_time: str | None):
+    """Start a query that keeps its state on disk. The query copies the session's settings as it starts, so they can go back after."""
+    before = {name: spark.conf.get(name, None) for name in DISK_STATE}
+    try:
+        for name, value in DISK_STATE.items():
+            spark.conf.set(name, value)
+        return _trigger(writer, processing_time).start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def run_ingest(
     spark: SparkSession,
     store: EventStore,
@@ -43,6 +63,7 @@ def run_ingest(
     parser: str = "lenient",
     run_ts: datetime | None = None,
     on_events_written: Callable[[int], None] | None = None,
+    in_order: bool = True,
 ):
     """Start the ingest stream; runs until caught up unless ``processing_time`` is given.
 
@@ -52,7 +73,7 @@ def run_ingest(
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         apply_batch(store, batch, batch_id, run_ts=run_ts, parser=parser, on_events_written=on_events_written,
-                    job=checkpoint)
+                    job=checkpoint, in_order=in_order)
 
     writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, processing_time).start()
@@ -74,7 +95,7 @@ def dedup_stream(records: DataFrame) -> DataFrame:
 
 def write_appends(df: DataFrame, path: str, checkpoint: str, processing_time: str | None = None):
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return _trigger(writer.outputMode("append"), processing_time).start()
+    return _start_with_disk_state(df.sparkSession, writer.outputMode("append"), processing_time)
 
 
 def kills_per_minute_stream(events: DataFrame, path: str, checkpoint: str, processing_time: str | None = None):
@@ -86,7 +107,7 @@ def kills_per_minute_stream(events: DataFrame, path: str, checkpoint: str, proce
         batch.write.mode("overwrite").parquet(os.path.join(path, f"b={batch_id:012d}"))
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint)
-    return _trigger(writer, processing_time).start()
+    return _start_with_disk_state(events.sparkSession, writer, processing_time)
 
 
 def recent_order() -> list[Column]:
@@ -112,7 +133,7 @@ def recent_kills_stream(spark: SparkSession, events: DataFrame, path: str, check
         merged.write.mode("overwrite").parquet(os.path.join(path, f"b={batch_id:012d}"))
 
     writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    return _trigger(writer, processing_time).start()
+    return _start_with_disk_state(spark, writer, processing_time)
 
 
 def player_stats_stream(store: EventStore, records: DataFrame, updates: str, checkpoint: str,
@@ -123,13 +144,10 @@ def player_stats_stream(store: EventStore, records: DataFrame, updates: str, che
     still takes effect. A batch redone after its commit writes its rows again.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_events(store, dedup_kills(batch, with_place=True), batch_id, job=checkpoint)
+        apply_events(store, materialize(dedup_kills(batch, with_place=True), "batch"), batch_id, job=checkpoint)
         after = store.latest()
         if (after.info.get("job"), after.info.get("batch_id")) == (checkpoint, batch_id):
-            changed = store.spark.read.parquet(store.events_dir(after.version))
-            touched = changed.select(F.col("killer").alias("nick")).union(changed.select("victim")).distinct()
-            store.stats(after).join(touched, "nick", "left_semi").write.mode("overwrite").parquet(
-                os.path.join(updates, f"b={batch_id:012d}"))
+            store.read_stats(after.version).write.mode("overwrite").parquet(os.path.join(updates, f"b={batch_id:012d}"))
 
     writer = record_events(records).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, processing_time).start()

@@ -108,12 +108,59 @@ def test_batch_metrics_add_up(spark, sf0001, in_three):
     assert tuple(got) == (3, whole["records"], whole["kills_new"])
 
 
-def test_stored_events_are_pruned_by_id_beside_messages_without_one(spark, sf0001):
-    from killfeed.operators.dedup import near_ids
-
-    ids = spark.createDataFrame([(0,), (10**18,), (2 * 10**18,)], "msg_id long")
+def test_stored_events_are_pruned_to_the_days_of_new_ones(spark, sf0001):
+    from killfeed.operators import dedup
+
+    day = 86_400_000 << 22
+    ids = spark.createDataFrame([(0,), (4000 * day + 5,), (4001 * day,), (4090 * day,), (-3,)], "msg_id long")
+    stored = spark.createDataFrame([(i,) for i in (0, 7, day, 4000 * day - 1, 4000 * day, 4002 * day - 1, 4002 * day, 4090 * day + 1, -3, -day - 1)], "msg_id long")
+    near = {r.msg_id for r in dedup.near_ids(stored, ids).collect()}
+    assert near == {0, 7, 4000 * day, 4002 * day - 1, 4090 * day + 1, -3}
     spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
-    plan = near_ids(tables.kill_events(spark, sf0001), ids)._jdf.queryExecution().toString()
+    plan = dedup.near_ids(tables.kill_events(spark, sf0001), ids)._jdf.queryExecution().toString()
     spark.conf.unset("spark.sql.maxMetadataStringLength")
-    filters = next(x for x in plan.splitlines() if "PushedFilters" in x)
-    assert "GreaterThanOrEqual(msg_id,1000000000000000000)" in filters and "EqualTo(msg_id,0)" in filters
+    assert f"GreaterThanOrEqual(msg_id,{4000 * day})" in next(x for x in plan.splitlines() if "PushedFilters" in x)
+
+
+def test_old_messages_are_searched_on_their_days_only(spark, sf0001):
+    store = ingest.store_from_tables(spark, sf0001)
+    ingest.apply_batch(store, tables.feed_records(spark, sf0001), 0)
+    from killfeed.operators.dedup import near_ids
+
+    copies = store.appended_copies()
+    oldest = copies.orderBy("msg_id").limit(1)
+    plan = near_ids(copies, oldest)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert len({f.rpartition("day=")[2].split("/")[0] for f in near_ids(copies, oldest).inputFiles()}) >= 1
+
+
+def test_many_batches_keep_few_folders_and_equal_one(spark, sf0001):
+    feed = tables.feed_records(spark, sf0001)
+    once = ingest.store_from_tables(spark, sf0001)
+    ingest.apply_batch(once, feed, 0)
+    store = ingest.store_from_tables(spark, sf0001)
+    for i in range(10):
+        ingest.apply_batch(store, feed.where(F.crc32("value") % 10 == i), i)
+    last = store.latest()
+    assert last.version == 10 and len(last.events) == 4 and len(last.stats) == len(last.days) == 3
+    assert spark_rows(ingest.published_stats(store)) == spark_rows(ingest.published_stats(once))
+    assert spark_rows(store.appended_events().drop("processed_at")) == spark_rows(once.appended_events().drop("processed_at"))
+
+
+def test_a_batch_writes_only_the_players_it_changes(spark, sf0001):
+    store = ingest.store_from_tables(spark, sf0001)
+    # Made-up messages, the second older than the first.
+    for i, (msg, killer) in enumerate([(1480354430976000001, "Ana"), (1480000000000000000, "Rui")]):
+        row = [(0, i, None, json.dumps({"id": str(msg), "content": line("New", killer, "Eva")}))]
+        ingest.apply_batch(store, spark.createDataFrame(row, "topic_partition int, record_offset long, published_at timestamp, value string"), i)
+    assert {r.nick for r in store.read_stats(2).collect()} == {"Rui", "Eva"}
+    assert store.stats().count() == tables.stats_snapshot(spark, sf0001).count() + 3
+
+
+def test_base_tables_beside_the_store_are_not_its_own(spark, sf0001, tmp_path):
+    base = tmp_path / "store_tables"
+    base.mkdir()
+    for name in (*OTHERS, "feed_records"):
+        os.symlink(f"{sf0001}/{name}.parquet", base / f"{name}.parquet")
+    want = ingest.silver_merge(spark, sf0001).count()
+    assert ingest.silver_merge(spark, str(base), root=str(tmp_path / "store")).count() == want
