@@ -22,6 +22,8 @@ batch of later events, so full rebuilds and incremental updates share code.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,6 +140,30 @@ _FOLD = "aggregate(parts, {zero}, (a, b) -> {step})".format(
 )
 
 
+_STEPS = "slice(aggregate(parts, array({zero}), (done, b) -> concat(done, array({step}))), 2, size(parts))".format(
+    zero=_ZERO,
+    step=_summary_sql("false", "b.chunk", {f: re.sub(r"\ba\.", "element_at(done, -1).", e) for f, e in _COMBINE.items()},
+                      "coalesce(b.clan, element_at(done, -1).clan)"),
+)
+
+
+def stats_by_day(events: DataFrame) -> DataFrame:
+    """Each player's stats after every day with events of theirs, with the span of days for which they hold.
+
+    The per-nick array holds one small struct per active day.
+    """
+    days = day_summaries(participations(events)).select(
+        "nick", F.expr(_summary_sql("false", "unix_date(day)", {f: f for f in SUMMARY_FIELDS}, "clan")).alias("s"))
+    per_nick = days.groupBy("nick").agg(F.array_sort(F.collect_list("s")).alias("parts")).select("nick", F.expr(_STEPS).alias("steps"))
+    each = per_nick.select("nick", "steps", F.posexplode("steps").alias("i", "t"))
+    date = lambda chunk: F.date_from_unix_date(chunk.cast("int"))
+    t = F.col("t")
+    return each.select(
+        "nick", date(t["chunk"]).alias("valid_from"), F.date_sub(date(F.get("steps", F.col("i") + 1)["chunk"]), 1).alias("valid_to"), t["clan"].alias("clan"),
+        t["kills"].alias("kills"), t["deaths"].alias("deaths"), player_kd(t["kills"], t["deaths"]).alias("kd"),
+        t["best_k"].alias("kill_streak"), t["best_d"].alias("death_streak"), t["tail_k"].alias("cur_kill_streak"), t["tail_d"].alias("cur_death_streak"))
+
+
 def fold_summaries(summaries: DataFrame) -> DataFrame:
     """Combine each nick's summaries in chunk order into one stats row.
 

@@ -113,3 +113,11 @@ def clan_battles(spark: SparkSession, folder: str, gap_ms: int = BATTLE_GAP_MS)
     return battles.join(fighters, ["nick", "battle"]).select(
         "nick.*", instant(F.col("start_t")).alias("battle_start"), instant(F.col("end_t")).alias("battle_end"), "a_kills", "b_kills", "fighters",
         F.when(a > b, F.col("nick.clan_a")).when(b > a, F.col("nick.clan_b")).alias("winner"))
+
+
+def clan_battle_map(spark: SparkSession, folder: str, gap_ms: int = BATTLE_GAP_MS) -> DataFrame:
+    """How the battles of each two clans ended; a share of 0.5 marks an even pair."""
+    won = lambda c: F.count_if(F.col("winner") == F.col(c))
+    pairs = clan_battles(spark, folder, gap_ms).groupBy("clan_a", "clan_b").agg(
+        F.count("*").alias("battles"), won("clan_a").alias("a_wins"), won("clan_b").alias("b_wins"), F.count_if(F.col("winner").isNull()).alias("draws"))
+    return pairs.withColumn("a_share", (F.col("a_wins") + F.col("draws") / 2) / F.col("battles"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.snowflake import snowflake_ms, utc_date, utc_date_of_timestamp
+from ..functions.snowflake import exact_div, snowflake_ms, utc_date, utc_date_of_timestamp
 from ..operators import dedup as dd
 from ..operators.lines import LINE_BREAKS, split_lines as split_op
 from ..operators.ordered import running_total
@@ -120,6 +120,29 @@ def audit_event_store(spark: SparkSession, folder: str, out_dir: str | None = No
         F.count_if(F.col("sent") != F.col("stored")).alias("clan_differs"))
 
 
+def delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of message time, how long messages took to the stream and their kills to the event store.
+
+    Median and 99th percentile are exact: delays are counted by value, and the
+    counts summed up over range chunks, so a busy day needs no task of its own.
+    """
+    def delays(rows: DataFrame, at: str, kind: str) -> DataFrame:
+        first = rows.where((F.col("msg_id") != 0) & F.col(at).isNotNull()).groupBy("msg_id").agg(F.min(at).alias("at"))
+        ms = snowflake_ms(F.col("msg_id"))
+        return first.select(F.struct(utc_date(ms).alias("day"), F.lit(kind).alias("kind")).alias("own"),
+                            (exact_div(F.unix_micros("at"), 1000) - ms).alias("delay"))
+
+    found = delays(decoded(spark, folder), "published_at", "publish").unionByName(delays(tables.kill_events(spark, folder), "processed_at", "store"))
+    counts = running_total(found.groupBy("own", "delay").agg(F.count("*").alias("n")), "own", [F.col("delay").asc()], F.col("n"), "upto")
+    totals = counts.groupBy("own").agg(F.max("upto").alias("total"))
+    least = lambda p: F.min(F.when(F.col("upto") * 100 >= F.col("total") * p, F.col("delay")))
+    per = counts.join(totals, "own").groupBy("own").agg(F.first("total").alias("total"), least(50).alias("p50"), least(99).alias("p99"))
+    of = lambda kind, c: F.max(F.when(F.col("own.kind") == kind, F.col(c)))
+    return per.groupBy("own.day").agg(
+        F.coalesce(of("publish", "total"), F.lit(0)).alias("published"), of("publish", "p50").alias("publish_p50_ms"), of("publish", "p99").alias("publish_p99_ms"),
+        F.coalesce(of("store", "total"), F.lit(0)).alias("stored"), of("store", "p50").alias("store_p50_ms"), of("store", "p99").alias("store_p99_ms"))
+
+
 def archive_stream(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
     """Add the stream's records to an archive by day, each once, and report days with the offsets lost before them.
 

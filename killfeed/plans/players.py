@@ -144,3 +144,8 @@ def merge_player_stats(spark: SparkSession, folder: str) -> DataFrame:
 
     prior = tables.stats_snapshot(spark, folder)
     return ops.merge_player_stats(prior, new_kills(spark, folder)).select(*STATS_COLUMNS)
+
+
+def stats_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's stats as they stood at the end of any past day: one row per player and active day."""
+    return ops.stats_by_day(stored_events(spark, folder))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.snowflake import snowflake_ms
 from ..functions.text import duration_text
+from ..session import settings
 from ..sources import tables
 from .inputs import stored_events
 
@@ -45,11 +46,23 @@ def session_totals(spark: SparkSession, folder: str) -> DataFrame:
     return spark.range(1).select(*[v.alias(k) for k, v in c.items()])
 
 
+# With these, counts and extremes come from the footers of Parquet files.
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
+
+def _id_span(spark: SparkSession, folder: str):
+    """Number of stored rows, smallest and largest id. Repeated events don't matter for what it is used for."""
+    with settings(spark, _FROM_FOOTERS):
+        return _spanned(tables.kill_events(spark, folder)).first()
+
+
+def _spanned(events: DataFrame) -> DataFrame:
+    return events.agg(F.count("*").alias("n"), F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi"))
+
+
 def _duration(spark: SparkSession, folder: str, now: datetime) -> DataFrame:
     """One row: ``mode``, ``duration_ms``, ``duration_text`` plus the status columns."""
-    span = stored_events(spark, folder).agg(
-        F.count(F.lit(1)).alias("n"), F.min("msg_id").alias("lo"), F.max("msg_id").alias("hi")
-    )
+    span = spark.createDataFrame([_id_span(spark, folder)], "n bigint, lo bigint, hi bigint")
     status = status_columns(tables.session_state(spark, folder))
     stopped = status.select((F.first("status") == "STOPPED").alias("s")).scalar()
     now_ms = int(now.timestamp() * 1000)

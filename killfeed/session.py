@@ -6,6 +6,7 @@ import os
 import re
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -32,6 +33,19 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or named
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Settings of the session that hold inside the block and go back to what they were."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, under the shared work folder."""
     return os.path.join(work_dir(spark), "killfeed", f"{name}-{uuid.uuid4().hex[:12]}")

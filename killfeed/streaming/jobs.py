@@ -22,7 +22,7 @@ from ..operators.dedup import dedup_kills
 from ..operators.lines import split_lines
 from ..operators.parse import parse_kills
 from ..plans.ingest import apply_batch, apply_events
-from ..session import materialize
+from ..session import materialize, settings
 from ..sources.envelopes import accepted_content
 from ..sources.fs import list_names
 from ..sources.store import EventStore
@@ -43,15 +43,9 @@ def _trigger(writer, processing_time: str | None):
 
 
 def _start_with_disk_state(spark: SparkSession, writer, processing_time: str | None):
-    """Start a query that keeps its state on disk. The query copies the session's settings as it starts, so they can go back after."""
-    before = {name: spark.conf.get(name, None) for name in DISK_STATE}
-    try:
-        for name, value in DISK_STATE.items():
-            spark.conf.set(name, value)
+    """Start a query that keeps its state on disk; it copies the session's settings as it starts."""
+    with settings(spark, DISK_STATE):
         return _trigger(writer, processing_time).start()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def run_ingest(
