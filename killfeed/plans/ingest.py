@@ -29,6 +29,7 @@ from ..sources import tables
 from ..sources.envelopes import classify_records
 from ..sources.chat import flatten_embeds, in_range, numeric_id
 from ..sources.fs import list_names
+from ..sources.repair import repaired_messages
 from ..sources.store import Commit, EventStore
 from ..sources.tables import EVENT_COLUMNS, EVENT_KEY, STATS_COLUMNS
 
@@ -263,3 +264,29 @@ def replay_range(spark: SparkSession, folder: str, start_id: int = 1480354430976
         F.max(F.when(in_range(ids, start_id, stop_id), ids)), F.coalesce(F.bool_or((ids >= stop_id) & F.lit(stop_id != 0)), F.lit(False))).first()
     save(start_id if last is None else last, reached)
     return store.appended_events().select(*EVENT_COLUMNS)
+
+
+def apply_repairs(store: EventStore, run_ts: datetime | None = None) -> DataFrame:
+    """Repair what can be of the store's quarantined records, once each; returns the events this adds.
+
+    Events and stats change under one commit, and then the records are marked. If
+    the job stops in between, the next run finds their events stored and only marks them.
+    """
+    messages = materialize(repaired_messages(store.quarantine().where(~F.col("repaired")).drop("repaired")), "repaired")
+    # Which record a copy of an event came with says nothing here, so all stand at one place.
+    at_once = messages.select(F.lit(0).alias("topic_partition"), F.lit(0).cast("long").alias("record_offset"), "msg_id", "content")
+    found = materialize(dedup_kills(parse_kills(split_lines(at_once)), with_place=True), "found")
+    events = found.join(near_ids(store.appended_copies(), found).select(*EVENT_KEY), list(EVENT_KEY), "left_anti")
+    before = store.latest().version
+    # Batches of a stream count up from 0, repairs down from -1.
+    applied = apply_events(store, materialize(events, "missing"), batch_id=-1 - before, run_ts=run_ts)
+    store.mark_repaired(messages)
+    added = store.read_events(applied["version"]) if applied["version"] else store.appended_copies().limit(0)
+    return added.select(*EVENT_COLUMNS)
+
+
+def repair_quarantine(spark: SparkSession, folder: str, root: str | None = None, run_ts: datetime | None = None) -> DataFrame:
+    """Ingest the stream, then repair the records it set aside; returns the events that only those held."""
+    store = store_from_tables(spark, folder, root)
+    apply_batch(store, tables.feed_records(spark, folder), batch_id=0, run_ts=run_ts)
+    return apply_repairs(store, run_ts)

@@ -214,9 +214,17 @@ class EventStore:
         return self._newest("stats", [self.folder("stats", version)])
 
     def quarantine(self) -> DataFrame:
-        """Stream records that could not be decoded, from all batches."""
-        schema = "topic_partition int, record_offset bigint, value string, reason string"
-        path = os.path.join(self.root, "quarantine")
+        """Stream records that could not be decoded, from all batches, and whether they were ``repaired`` since."""
+        place, schema = "topic_partition int, record_offset bigint", "value string, reason string"
+        path, repaired = f"{self.root}/quarantine", f"{self.root}/repaired"
         if not self._fs.exists(self._Path(path)):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(f"{schema}, b long").parquet(path).drop("b")
+            return self.spark.createDataFrame([], f"{place}, {schema}, repaired boolean")
+        found = self.spark.read.schema(f"{place}, {schema}, b long").parquet(path).drop("b")
+        if not self._fs.exists(self._Path(repaired)):
+            return found.withColumn("repaired", F.lit(False))
+        marks = self.spark.read.schema(place).parquet(repaired).distinct().withColumn("repaired", F.lit(True))
+        return found.join(marks, ["topic_partition", "record_offset"], "left").fillna(False, ["repaired"])
+
+    def mark_repaired(self, records: DataFrame) -> None:
+        """Note that the events of these quarantined records (topic_partition, record_offset) are stored."""
+        records.select("topic_partition", "record_offset").write.mode("append").parquet(f"{self.root}/repaired")
