@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from ..operators.dedup import PLACE, dedup_kills, near_ids
 from ..operators.lines import split_lines
 from ..operators.parse import parse_kills, parse_kills_strict
 from ..operators.players import day_summaries, extend_days, participations, stats_from_days
+from ..operators.streaks import streaks_reached
 from ..session import materialize, new_run_dir
 from ..sources import tables
 from ..sources.envelopes import classify_records
@@ -75,6 +76,27 @@ def changed_stats(store: EventStore, committed: Commit, days: DataFrame) -> Data
     return stats_from_days(store.base_stats(committed).join(nicks, "nick", "left_semi"), kept.unionByName(days))
 
 
+def changed_alerts(store: EventStore, committed: Commit, new_events: DataFrame, days: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Alerts for streaks of ``lengths`` kills that a version adds, corrects or withdraws.
+
+    ``days`` are the player days it changes. A player's events are read from the
+    first of these days on, as a late event can move every later streak.
+    """
+    since = materialize(days.groupBy("nick").agg(F.min("day").alias("since")), "since")
+    first = since.agg(F.min("since")).first()[0]
+    later = F.col("day") >= F.col("since")
+    entering = stats_from_days(store.base_stats(committed).join(since, "nick", "left_semi"),
+                               store.days(committed).join(since, "nick").where(~later).drop("since"))
+    events = dedup_kills(store.appended_copies(committed).unionByName(new_events).where(F.col("day") >= F.lit(first)))
+    parts = participations(events).withColumn("day", utc_date(snowflake_ms(F.col("msg_id")))).join(since, "nick").where(later)
+    key, told = ["nick", "msg_id", "victim", "minute"], ("clan", "streak", "day")
+    now = streaks_reached(parts, entering, lengths).withColumn("day", utc_date(snowflake_ms(F.col("msg_id"))))
+    had = store.alerts(committed).where(~F.col("withdrawn")).join(since, "nick").where(later)
+    both = now.select(*key, F.struct(*told).alias("now")).join(had.select(*key, F.struct(*told).alias("had")), key, "full")
+    return both.where(~F.col("now").eqNullSafe(F.col("had"))).select(
+        *key, F.inline(F.array(F.coalesce("now", "had"))), F.col("now").isNull().alias("withdrawn"))
+
+
 def apply_batch(
     store: EventStore,
     records: DataFrame,
@@ -84,6 +106,7 @@ def apply_batch(
     on_events_written: Callable[[int], None] | None = None,
     job: str | None = None,
     in_order: bool = True,
+    alert_at: Sequence[int] = (),
 ) -> dict:
     """Apply one batch of stream records to the store; returns the batch's counters.
 
@@ -103,7 +126,7 @@ def apply_batch(
     dedup_kills(PARSERS[parser](split_lines(accepted)), with_place=True, copies="copies").write.mode("overwrite").parquet(path)
     found = store.spark.read.parquet(path)
     counts = {"records": records.count(), "kills_found": found.agg(F.sum("copies")).first()[0] or 0}
-    return apply_events(store, found.drop("copies"), batch_id, run_ts, on_events_written, counts, started, job)
+    return apply_events(store, found.drop("copies"), batch_id, run_ts, on_events_written, counts, started, job, alert_at)
 
 
 def apply_events(
@@ -115,6 +138,7 @@ def apply_events(
     counts: dict | None = None,
     started: float | None = None,
     job: str | None = None,
+    alert_at: Sequence[int] = (),
 ) -> dict:
     """Append the unseen keys of ``events`` and advance the stats, under one commit.
 
@@ -123,7 +147,8 @@ def apply_events(
     does not depend on how the stream is cut into batches. The version is the
     next after the last committed one: a retry of an unfinished batch rewrites
     the same folders and commits once. A batch that ``job`` redoes after its
-    commit changes nothing and reports the figures of the first time.
+    commit changes nothing and reports the figures of the first time. With
+    ``alert_at`` the commit also has alerts for streaks of so many kills.
     """
     started = started or time.time()
     committed = store.latest()
@@ -152,6 +177,9 @@ def apply_events(
     stamp = F.lit(version).cast("long").alias("version")
     written["days"] = store.write(changed_days(store, committed, new).select("*", stamp), "days", version)
     written["stats"] = store.write(changed_stats(store, committed, store.read_days(version)).select("*", stamp), "stats", version)
+    if alert_at:
+        alerts = changed_alerts(store, committed, new, store.read_days(version), alert_at)
+        written["alerts"] = store.write(alerts.select("*", stamp), "alerts", version)
     metrics |= {"version": version, "total_ms": int((time.time() - started) * 1000)}
     store.commit(committed, version, written,
                  {"job": job, "batch_id": batch_id, "processed_at": run_ts.isoformat(), "metrics": metrics})

@@ -45,6 +45,8 @@ REPLACED = {
     "stats": (BASE_STATS, ("nick",)),
     "days": ("nick string, day date, kills bigint, deaths bigint, lead_k bigint, lead_d bigint, best_k bigint, best_d bigint, "
              f"tail_k bigint, tail_d bigint, clan string, first_place {_PLACE}, last_place {_PLACE}", ("nick", "day")),
+    "alerts": ("nick string, clan string, streak int, msg_id bigint, victim string, minute string, day date, withdrawn boolean",
+               ("nick", "msg_id", "victim", "minute")),
 }
 
 #: Folders of one kind that are folded into one.
@@ -59,6 +61,7 @@ class Commit:
     events: list[str] = field(default_factory=list)
     stats: list[str] = field(default_factory=list)
     days: list[str] = field(default_factory=list)
+    alerts: list[str] = field(default_factory=list)
     base_stats: str | None = None
     info: dict = field(default_factory=dict)
 
@@ -73,7 +76,7 @@ class EventStore:
 
     # -- layout -------------------------------------------------------------
     def folder(self, table: str, version: int, folded: int = 0) -> str:
-        """Where a version writes its rows of ``events``, ``stats`` or ``days``."""
+        """Where a version writes its rows of ``events``, ``stats``, ``days`` or ``alerts``."""
         return f"{self.root}/{table}/v={version}-{folded}"
 
     def _commit_path(self, v: int) -> str:
@@ -129,7 +132,7 @@ class EventStore:
 
     def commit(self, before: Commit, version: int, written: dict[str, str], info: dict) -> None:
         """Make a version visible: the folders of the version before it and those ``written``, by table."""
-        listed = {}
+        listed = {table: getattr(before, table) for table in ("events", *REPLACED)}
         for table, path in written.items():
             paths = [*getattr(before, table), path]
             while (tail := self._tail(paths)) is not None:
@@ -201,6 +204,10 @@ class EventStore:
         changed = self._newest("stats", c.stats)
         return self.base_stats(c).join(changed.select("nick"), "nick", "left_anti").unionByName(changed)
 
+    def alerts(self, c: Commit | None = None) -> DataFrame:
+        """Every alert ever written, those withdrawn marked."""
+        return self._newest("alerts", (c or self.latest()).alerts)
+
     def read_events(self, version: int) -> DataFrame:
         """The events that a version wrote, committed or not."""
         return self._events([self.folder("events", version)])
@@ -213,6 +220,10 @@ class EventStore:
         """The stats rows that a version wrote: those of the players it changed."""
         return self._newest("stats", [self.folder("stats", version)])
 
+    def read_alerts(self, version: int) -> DataFrame:
+        """What a version announced and withdrew."""
+        return self._newest("alerts", [self.folder("alerts", version)])
+
     def quarantine(self) -> DataFrame:
         """Stream records that could not be decoded, from all batches, and whether they were ``repaired`` since."""
         place, schema = "topic_partition int, record_offset bigint", "value string, reason string"

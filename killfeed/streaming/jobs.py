@@ -12,7 +12,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,6 +58,7 @@ def run_ingest(
     run_ts: datetime | None = None,
     on_events_written: Callable[[int], None] | None = None,
     in_order: bool = True,
+    alert_at: Sequence[int] = (),
 ):
     """Start the ingest stream; runs until caught up unless ``processing_time`` is given.
 
@@ -67,7 +68,7 @@ def run_ingest(
     """
     def each(batch: DataFrame, batch_id: int) -> None:
         apply_batch(store, batch, batch_id, run_ts=run_ts, parser=parser, on_events_written=on_events_written,
-                    job=checkpoint, in_order=in_order)
+                    job=checkpoint, in_order=in_order, alert_at=alert_at)
 
     writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _trigger(writer, processing_time).start()

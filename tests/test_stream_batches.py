@@ -91,7 +91,7 @@ def test_newest_list_survives_a_redone_batch(spark, sf0001, in_three):
 
 
 @pytest.mark.parametrize("name", ["stream_ingest", "stream_restart", "stream_silver_gold", "stream_batch_metrics", "stream_dedup",
-                                  "stream_kills_per_minute", "stream_recent_kills", "stream_player_stats"])
+                                  "stream_kills_per_minute", "stream_recent_kills", "stream_player_stats", "stream_streak_alerts"])
 def test_an_empty_feed_changes_nothing(spark, sf0001, tmp_path, name):
     folder = folder_with(tmp_path, sf0001, [tables.feed_records(spark, sf0001).limit(0)])
     got = getattr(streams, name)(spark, folder)
