@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import inspect
 
-from .plans import approx, chat, clans, detector, events, feed, ingest, leagues, live, logs, players, ratings, rivals, session, streams
+from .plans import approx, chat, clans, detector, events, feed, ingest, leagues, live, logs, players, privacy, ratings, rivals, session, streams
 
-_MODULES = (approx, chat, clans, detector, events, feed, ingest, leagues, live, logs, players, ratings, rivals, session, streams)
+_MODULES = (approx, chat, clans, detector, events, feed, ingest, leagues, live, logs, players, privacy, ratings, rivals, session, streams)
 
 
 def _is_job(module, name: str, value) -> bool:
