@@ -43,15 +43,23 @@ def evolve_event_schema(
 ) -> DataFrame:
     """Bring an event table to the current schema, filling ``processed_at`` where missing.
 
-    Reading with the declared schema yields nulls for a column the files lack,
-    so older tables and current ones go through the same path; filling only
-    nulls makes a second run a no-op.
+    Only files that lack the column or have nulls in it are written anew, under
+    ``out_dir``; the others stay where they are. The returned table is both
+    together, so ``out_dir`` alone is the whole table only if no file was current.
+    A second run finds nothing to fill and writes nothing.
+
+    The declared schema gives nulls for a column that a file lacks. The search
+    reads that column alone, and file statistics spare it the files without nulls.
     """
-    out = out_dir or new_run_dir(spark, "kill_events_evolved")
     ev = tables.kill_events(spark, folder)
-    filled = ev.withColumn("processed_at", F.coalesce(F.col("processed_at"), F.lit(run_ts).cast("timestamp")))
-    filled.select(*_EVENT_COLS).write.mode("overwrite").parquet(out)
-    return spark.read.schema(KILL_EVENTS).parquet(out)
+    file = F.col("_metadata.file_path")
+    old = [r[0] for r in ev.where(F.col("processed_at").isNull()).select(file).distinct().collect()]
+    if not old:
+        return ev.select(*_EVENT_COLS)
+    out = out_dir or new_run_dir(spark, "kill_events_evolved")
+    filled = F.coalesce(F.col("processed_at"), F.lit(run_ts).cast("timestamp"))
+    ev.where(file.isin(old)).withColumn("processed_at", filled).select(*_EVENT_COLS).write.mode("overwrite").parquet(out)
+    return spark.read.schema(KILL_EVENTS).parquet(out).unionByName(ev.where(~file.isin(old)).select(*_EVENT_COLS))
 
 
 def snowflake_time(spark: SparkSession, folder: str) -> DataFrame:

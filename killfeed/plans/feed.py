@@ -9,7 +9,7 @@ from ..functions.snowflake import exact_div, snowflake_ms, utc_date, utc_date_of
 from ..operators import dedup as dd
 from ..operators.lines import LINE_BREAKS, split_lines as split_op
 from ..operators.ordered import running_total
-from ..operators.parse import is_kill_line, parse_kills as parse_op, parse_kills_strict as strict_op
+from ..operators.parse import is_kill_line, kill_texts, parse_kill_texts, parse_kills as parse_op, parse_kills_strict as strict_op
 from ..session import materialize, new_run_dir
 from ..sources import envelopes, tables
 from ..sources.tables import EVENT_KEY
@@ -79,20 +79,18 @@ def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per decoded record: kills found, kills new to the store, running total of new kills.
 
     A key is new in the first record (by partition and offset) that carries
-    it, provided no stored row has it. The running total is a prefix sum per
-    stream partition, computed over range chunks so a single busy partition
-    is still spread over many tasks.
+    it, provided no stored row has it. The stream is decoded and searched for
+    kills once, and the kills are written by record. The running total is a
+    prefix sum per stream partition, computed over range chunks so a single
+    busy partition is still spread over many tasks.
     """
     record = ("topic_partition", "record_offset")
-    d = decoded(spark, folder).select(*record, "msg_id")
-    kills = materialize(feed_kills(spark, folder).select(*record, *EVENT_KEY), "kills")
-    first = kills.groupBy(*EVENT_KEY).agg(F.min(F.struct(*record)).alias("_f"))
-    stored = dd.near_ids(tables.kill_events(spark, folder), kills).select(*EVENT_KEY)
-    fresh = first.join(stored, list(EVENT_KEY), "left_anti").select("_f.*", F.lit(1).alias("new"))
-    counts = kills.select(*record, F.lit(0).alias("new")).unionByName(fresh).groupBy(*record).agg(
-        F.count_if(F.col("new") == 0).alias("kills_found"), F.sum("new").alias("kills_new"))
-    per = d.join(counts, list(record), "left").select(
-        *record, "msg_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("kills_found", "kills_new")))
+    records = materialize(decoded(spark, folder).select(*record, "msg_id", kill_texts(F.col("content")).alias("kills")), "records")
+    first = parse_kill_texts(records, "kills").groupBy(*EVENT_KEY).agg(F.min(F.struct(*record)).alias("_f"))
+    stored = dd.near_ids(tables.kill_events(spark, folder), records.where(F.size("kills") > 0)).select(*EVENT_KEY)
+    fresh = first.join(stored, list(EVENT_KEY), "left_anti").groupBy("_f").agg(F.count("*").alias("kills_new"))
+    per = records.join(fresh.select("_f.*", "kills_new"), list(record), "left").select(
+        *record, "msg_id", F.size("kills").cast("long").alias("kills_found"), F.coalesce("kills_new", F.lit(0)).alias("kills_new"))
     return running_total(per, "topic_partition", [F.col("record_offset").asc()], F.col("kills_new"), "total_new")
 
 

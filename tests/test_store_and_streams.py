@@ -66,3 +66,21 @@ def test_evolve_twice_changes_nothing_more(spark, sf0001, tmp_path):
     assert first.where(F.col("processed_at").isNull()).count() == 0
     assert first.count() == tables.kill_events(spark, sf0001).count()
     assert spark_rows(evolve_event_schema(spark, str(tmp_path), out_dir=str(tmp_path / "again"))) == spark_rows(first)
+    assert not (tmp_path / "again").exists()
+
+
+def test_evolve_rewrites_only_files_with_gaps(spark, sf0001, tmp_path):
+    from killfeed.plans.events import evolve_event_schema
+
+    events = tables.kill_events(spark, sf0001)
+    table = str(tmp_path / "kill_events.parquet")
+    events.drop("processed_at").coalesce(1).write.parquet(f"{table}/format=1 old")
+    current = events.withColumn("processed_at", F.timestamp_seconds(F.lit(5)))
+    current.coalesce(1).write.parquet(f"{table}/format=2 new")
+    evolved = evolve_event_schema(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == events.count()
+    at = {r.processed_at: r["count"] for r in evolved.groupBy("processed_at").count().collect()}
+    assert len(at) == 2 and set(at.values()) == {events.count()}
+    plain = events.drop("processed_at")
+    assert spark_rows(evolved.drop("processed_at")) == spark_rows(plain.union(plain))
+    assert sum("new" in path for path in evolved.inputFiles()) == 1
