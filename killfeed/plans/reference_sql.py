@@ -229,6 +229,12 @@ HEAD_TO_HEAD_SQL = (_W + """
                      CAST(count(*) FILTER (WHERE killer = greatest(killer, victim)) AS BIGINT) AS b_kills_a
               FROM stored WHERE killer <> victim GROUP BY 1, 2)""")
 
+REVENGE_KILLS_SQL = (_W + f""",
+        f AS (SELECT killer, victim, {_MS} AS t, row_number() OVER () AS n FROM stored WHERE killer <> victim AND msg_id <> 0),
+        d AS (SELECT f.n, any_value(f.victim) AS nick, min(r.t) - any_value(f.t) AS wait FROM f LEFT JOIN f r
+              ON r.killer = f.victim AND r.victim = f.killer AND r.t > f.t AND r.t <= f.t + 600000 GROUP BY f.n)
+        SELECT nick, count(*) AS deaths, count(wait) AS avenged, min(wait) AS fastest_ms FROM d GROUP BY nick""")
+
 NEMESIS_SQL = (_W + """,
         ns AS (SELECT * FROM stored WHERE killer <> victim),
         c AS (SELECT killer, victim, count(*) AS n FROM ns GROUP BY 1, 2),
@@ -537,6 +543,7 @@ ORACLES: dict[str, str] = {
     "self_kills": SELF_KILLS_SQL,
     "head_to_head": HEAD_TO_HEAD_SQL,
     "nemesis": NEMESIS_SQL,
+    "revenge_kills": REVENGE_KILLS_SQL,
     "clock_offsets": CLOCK_OFFSETS_SQL,
     "validate_kill_events": VALIDATE_KILL_EVENTS_SQL,
     "validate_stats_snapshot": VALIDATE_STATS_SNAPSHOT_SQL,

@@ -1,12 +1,16 @@
-"""Who fights whom: head-to-head scorecards, nemesis and prey, clan matrices."""
+"""Who fights whom: head-to-head scorecards, nemesis and prey, revenge, clan matrices."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.snowflake import exact_div, snowflake_ms
 from .inputs import stored_events
 
+# A player who kills their killer within this time of dying has taken revenge.
+REVENGE_MS = 10 * 60 * 1000
+
 
 def _non_self(events: DataFrame) -> DataFrame:
     return events.where(F.col("killer") != F.col("victim"))
@@ -62,3 +66,23 @@ def clan_vs_clan(spark: SparkSession, folder: str) -> DataFrame:
 def self_kills(spark: SparkSession, folder: str) -> DataFrame:
     ev = stored_events(spark, folder).where(F.col("killer") == F.col("victim"))
     return ev.groupBy(F.col("killer").alias("nick")).agg(F.count(F.lit(1)).alias("self_kills"))
+
+
+def revenge_kills(spark: SparkSession, folder: str, within_ms: int = REVENGE_MS) -> DataFrame:
+    """Per player killed by others: deaths, how many they avenged by killing the killer soon after, and the fastest revenge.
+
+    Times are those of the messages, so events without a message id don't count;
+    a revenge comes in a later millisecond. Each two players' fights are cut into
+    spans of ``within_ms``, and every kill is also shown to the span before its
+    own. A task thus compares two spans, however long two players' history is.
+    """
+    events = _non_self(stored_events(spark, folder)).where(F.col("msg_id") != 0)
+    fights = events.select("killer", "victim", F.least("killer", "victim").alias("a"), F.greatest("killer", "victim").alias("b"),
+                           snowflake_ms(F.col("msg_id")).alias("ms"))
+    shown = fights.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("early")).withColumn(
+        "span", exact_div(F.col("ms"), within_ms) - F.col("early"))
+    soon = Window.partitionBy("a", "b", "span").orderBy("ms").rangeBetween(1, within_ms)
+    by_a, by_b = (F.min(F.when(F.col("killer") == F.col(side), F.col("ms"))).over(soon) for side in ("a", "b"))
+    answered = shown.withColumn("answer", F.when(F.col("victim") == F.col("a"), by_a).otherwise(by_b)).where("early = 0")
+    return answered.groupBy(F.col("victim").alias("nick")).agg(
+        F.count("*").alias("deaths"), F.count("answer").alias("avenged"), F.min(F.col("answer") - F.col("ms")).alias("fastest_ms"))

@@ -104,3 +104,13 @@ def test_daily_elo_and_lookalikes(spark, tmp_path):
     spark.createDataFrame([(n, "c", 1, 1, None, 0, 0, 0, 0) for n in nicks], tables.STATS_SNAPSHOT).write.parquet(str(tmp_path / "stats_snapshot.parquet"))
     groups = {(r.group_nick, r.nicks) for r in leagues.lookalike_nicks(spark, str(tmp_path)).collect()}
     assert groups == {("JOSÉ", 2), ("REI7", 2), ("SS", 2)}
+
+
+def test_revenge_is_found_across_spans_and_ends_in_time(spark, tmp_path):
+    kills = [("A", "B", 599_000), ("B", "A", 601_000), ("A", "B", 601_000), ("B", "C", 5), ("C", "B", 600_005), ("C", "D", 7), ("D", "C", 600_008),
+             ("A", "A", 8)]
+    rows = [((ms << 22) + i, None, "x", "k", killer, "k", victim, None) for i, (killer, victim, ms) in enumerate(kills)]
+    rows.append((0, None, "x", "k", "D", "k", "B", None))
+    spark.createDataFrame(rows, tables.KILL_EVENTS).write.parquet(str(tmp_path / "kill_events.parquet"))
+    assert {tuple(r) for r in rivals.revenge_kills(spark, str(tmp_path)).collect()} == {
+        ("A", 1, 0, None), ("B", 3, 1, 2000), ("C", 2, 1, 600_000), ("D", 1, 0, None)}
