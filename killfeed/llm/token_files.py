@@ -50,6 +50,10 @@ def document_lengths(spark: SparkSession, path: str, separator: int, width: int
 
     Separators are not counted. Tokens after the last separator of a file are a
     document with ended false; empty documents have 0 tokens, and empty files none.
+
+    A task holds what lies between two bytes of the value that splits are cut at
+    (10, unless the separator contains it). Token files have it every few
+    thousand bytes; a file without any is read whole by one task.
     """
     mark = separator.to_bytes(width, "little")
     lines = spark.read.option("lineSep", _cut_byte(mark).decode()).text(path).select(
