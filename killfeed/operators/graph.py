@@ -1,18 +1,141 @@
-"""Iterative ratings over the kill graph, one Spark job per few steps.
+"""Iterative ratings over the kill graph, a few Spark jobs per step.
 
-Each step is a join of the (partitioned, materialized) edge table with the
-current per-player values and an aggregate per player, so nothing but a
-convergence figure ever reaches the driver. Lineage is cut with reliable
-tables written to the shared work folder and read back.
+Players are dealt to segments by a hash of their nick and numbered within them.
+The pairs who met lie in cells, one for each two segments, so that a step sends
+a cell only the values of its two segments and adds up its pairs with array
+arithmetic. A player who met everyone is spread over many cells. The number of
+segments grows with the square root of the pairs.
+
+No table of players or pairs reaches Spark's driver, not even to be broadcast:
+all joins are merge joins. Only a few figures per segment do. Each step's values are
+written to the shared work folder and read back, which cuts lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import Scratch
 
+#: Pairs of players in one cell, on average.
+PAIRS_PER_CELL = 1 << 18
+
+#: The players of a segment: ``own`` holds rows of ``size`` doubles, one for each player.
+_SEGMENT = pa.schema([("segment", pa.int32()), ("size", pa.int32()), ("own", pa.binary()), ("figures", pa.list_(pa.float64()))])
+_SEGMENT_DDL = "segment int, size int, own binary, figures array<double>"
+_CELL = pa.schema([("cell", pa.int32()), ("killer_segment", pa.int32()), ("victim_segment", pa.int32()),
+                   ("killers", pa.binary()), ("victims", pa.binary()), ("kills", pa.binary())])
+_CELL_DDL = "cell int, killer_segment int, victim_segment int, killers binary, victims binary, kills binary"
+
+
+def _rows(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data).reshape(-1, size)
+
+
+def _segment(segment: int, own: np.ndarray, figures=()) -> dict:
+    return {"segment": segment, "size": own.shape[1], "own": np.ascontiguousarray(own, float).tobytes(), "figures": [float(f) for f in figures]}
+
+
+def _pack_cell(pairs: pa.Table) -> pa.Table:
+    first = pairs.slice(0, 1).to_pylist()[0]
+    arrays = {to: pairs[of].to_numpy().astype(kind).tobytes()
+              for to, of, kind in (("killers", "killer_at", np.int32), ("victims", "victim_at", np.int32), ("kills", "kills", float))}
+    return pa.Table.from_pylist([{n: first[n] for n in _CELL.names[:3]} | arrays], _CELL)
+
+
+class KillGraph:
+    """The pairs and players of non-self kills, laid out for passes over all pairs."""
+
+    def __init__(self, events: DataFrame, name: str):
+        self.scratch = Scratch(events.sparkSession, name)
+        pairs = self.scratch.save(events.where(F.col("killer") != F.col("victim")).groupBy("killer", "victim").agg(
+            F.count(F.lit(1)).alias("kills")), "pairs")
+        self.segments = max(1, math.ceil(math.sqrt(pairs.count() / PAIRS_PER_CELL)))
+        sides = pairs.select(F.col("killer").alias("nick"), "kills", F.lit(0).cast("long").alias("deaths")).union(
+            pairs.select("victim", F.lit(0).cast("long"), "kills"))
+        segment = F.pmod(F.xxhash64("nick"), F.lit(self.segments)).cast("int")
+        self.players = self.scratch.save(
+            sides.groupBy("nick").agg(F.sum("kills").alias("kills"), F.sum("deaths").alias("deaths")).withColumn("segment", segment)
+            .withColumn("at", F.row_number().over(Window.partitionBy("segment").orderBy("nick")) - 1), "players")
+        for side in ("killer", "victim"):
+            numbers = self.players.select(F.col("nick").alias(side), F.col("segment").alias(f"{side}_segment"), F.col("at").alias(f"{side}_at"))
+            pairs = pairs.join(numbers.hint("merge"), side)
+        cell = (F.col("killer_segment") * self.segments + F.col("victim_segment")).alias("cell")
+        cells = pairs.select(cell, "killer_segment", "victim_segment", "killer_at", "victim_at", "kills").groupBy("cell").applyInArrow(
+            _pack_cell, _CELL_DDL)
+        # Many cells stay where they are, and a step moves only the players' values.
+        self.cells = self.scratch.save_dealt(cells, "cells", "cell") if self.segments > 1 else self.scratch.save(cells, "cells")
+        self.scratch.drop("pairs")
+
+    def begin(self, start: Callable) -> tuple[DataFrame, np.ndarray]:
+        """First values: ``start(deaths)`` gives a segment's rows and figures."""
+        def first(players: pa.Table) -> pa.Table:
+            players = players.sort_by("at")
+            return pa.Table.from_pylist([_segment(players["segment"][0].as_py(), *start(players["deaths"].to_numpy()))], _SEGMENT)
+
+        return self._save(self.players.select("segment", "at", "deaths").groupBy("segment").applyInArrow(first, _SEGMENT_DDL))
+
+    def step(self, state: DataFrame, send: Callable, meet: Callable, settle: Callable) -> tuple[DataFrame, np.ndarray]:
+        """One pass over all pairs; returns the new values and the sums of their figures.
+
+        ``send(own)`` gives the rows that a player's pairs need. ``meet(killers,
+        victims, kills, of_killers, of_victims)`` sums a cell's pairs for both of its
+        segments (None: nothing). ``settle(own, sums)`` gives new rows and figures.
+        """
+        def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for s in batch.to_pylist():
+                    yield pa.RecordBatch.from_pylist([_segment(s["segment"], send(_rows(s["own"], s["size"])))], _SEGMENT)
+
+        def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for c in batch.to_pylist():
+                    sums = meet(np.frombuffer(c["killers"], np.int32), np.frombuffer(c["victims"], np.int32), np.frombuffer(c["kills"]),
+                                _rows(c["of_killers"], c["n_killers"]), _rows(c["of_victims"], c["n_victims"]))
+                    for segment, found in zip((c["killer_segment"], c["victim_segment"]), sums, strict=True):
+                        if found is not None:
+                            yield pa.RecordBatch.from_pylist([_segment(segment, found)], _SEGMENT)
+
+        def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, sums = None, 0.0
+            for batch in batches:
+                for s in batch.to_pylist():
+                    rows = _rows(s["own"], s["size"])
+                    if s["figures"]:
+                        own, segment = rows, s["segment"]
+                    else:
+                        sums = sums + rows
+            yield pa.RecordBatch.from_pylist([_segment(segment, *settle(own, sums if np.ndim(sums) else np.zeros_like(own)))], _SEGMENT)
+
+        values, every = state.mapInArrow(sent, _SEGMENT_DDL), F.explode(F.sequence(F.lit(0), F.lit(self.segments - 1)))
+        values = values.select("*", every.alias("other"))
+        of_killers = values.select((F.col("segment") * self.segments + F.col("other")).alias("cell"), F.col("size").alias("n_killers"), F.col("own").alias("of_killers"))
+        of_victims = values.select((F.col("other") * self.segments + F.col("segment")).alias("cell"), F.col("size").alias("n_victims"), F.col("own").alias("of_victims"))
+        sums = self.cells.join(of_killers.hint("merge"), "cell").join(of_victims.hint("merge"), "cell").mapInArrow(met, _SEGMENT_DDL)
+        return self._save(state.union(sums).groupBy("segment").applyInArrow(settled, _SEGMENT_DDL))
+
+    def _save(self, state: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        state = self.scratch.save(state, "state")
+        self.scratch.keep_latest("state")
+        return state, np.array([s.figures for s in state.select("figures").collect()])
+
+    def by_nick(self, state: DataFrame, row: int) -> DataFrame:
+        """The players with one row of their values as ``value``."""
+        def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for s in batch.to_pylist():
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(s["size"], s["segment"], np.int32)), pa.array(np.arange(s["size"], dtype=np.int32)),
+                         pa.array(_rows(s["own"], s["size"])[row])], ["segment", "at", "value"])
+
+        return self.players.join(state.mapInArrow(values, "segment int, at int, value double").hint("merge"), ["segment", "at"])
+
 
 def pagerank(events: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6, max_iter: int = 1000) -> DataFrame:
     """PageRank where each non-self kill is an edge from victim to killer.
@@ -22,43 +145,38 @@ def pagerank(events: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6, ma
     the remaining error (``change * d / (1 - d)``) by ``rel_tol``; raises an
     error if ``max_iter`` steps don't get there.
     """
-    spark = events.sparkSession
-    scratch = Scratch(spark, "pagerank")
-    ev = events.where(F.col("killer") != F.col("victim"))
-    nodes = ev.select(F.col("killer").alias("nick")).union(ev.select(F.col("victim").alias("nick"))).distinct()
-    edges = ev.groupBy(F.col("victim").alias("src"), F.col("killer").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
-    out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    trans = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    trans = scratch.save(trans, "edges")
-    nodes = nodes.join(out.select(F.col("src").alias("nick"), F.lit(False).alias("dangling")), "nick", "left") \
-        .select("nick", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    nodes = scratch.save(nodes, "nodes")
-    n = nodes.count()
+    graph = KillGraph(events, "pagerank")
+    n = graph.players.count()
     if n == 0:
-        return spark.createDataFrame([], "nick string, score double")
-    base = (1.0 - damping) / n
-    scores = scratch.save(nodes.select("nick", "dangling", F.lit(1.0 / n).alias("score")), "scores")
+        return events.sparkSession.createDataFrame([], "nick string, score double")
     bound = rel_tol * (1.0 - damping) / damping
+
+    def start(deaths):
+        return np.stack([deaths, np.full(len(deaths), 1.0 / n)]), [np.sum(deaths == 0) / n, 0.0]
+
+    def share(own):
+        deaths, score = own
+        return np.divide(score, deaths, out=np.zeros_like(score), where=deaths > 0)[None]
+
+    def meet(killers, victims, kills, of_killers, of_victims):
+        return np.bincount(killers, kills * of_victims[0][victims], of_killers.shape[1])[None], None
+
+    state, figures = graph.begin(start)
     for _ in range(max_iter):
-        # The score table is a materialized leaf, so reading it twice per step
-        # does not grow the plan.
-        dmass = scores.where("dangling").select(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-        contrib = trans.join(scores.select(F.col("nick").alias("src"), "score"), "src") \
-            .groupBy(F.col("dst").alias("nick")).agg(F.sum(F.col("p") * F.col("score")).alias("c"))
-        fresh = nodes.join(contrib, "nick", "left").join(scores.select("nick", F.col("score").alias("old")), "nick").select(
-            "nick", "dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dmass / n))).alias("score"),
-            "old",
-        )
-        fresh = scratch.save(fresh, "scores")
-        scratch.keep_latest("scores")
-        change = fresh.select(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
-        scores = fresh.drop("old")
+        spread = figures[:, 0].sum() / n
+
+        def settle(own, sums, spread=spread):
+            deaths, old = own
+            score = (1.0 - damping) / n + damping * (sums[0] + spread)
+            return np.stack([deaths, score]), [score[deaths == 0].sum(), np.max(np.abs(score - old) / score)]
+
+        state, figures = graph.step(state, share, meet, settle)
+        change = figures[:, 1].max()
         if change < bound:
             break
     else:
         raise RuntimeError(f"scores still change by {change:.2g} after {max_iter} steps")
-    return scores.select("nick", "score")
+    return graph.by_nick(state, 1).select("nick", F.col("value").alias("score"))
 
 
 def bradley_terry(events: DataFrame, prior: float = 1.0, grad_tol: float = 1e-5, max_newton: int = 50,

@@ -2,8 +2,10 @@
 
 import duckdb
 import numpy as np
+import pytest
 
 from killfeed.catalog import JOBS
+from killfeed.operators import graph
 from killfeed.plans.reference_sql import STORED_EVENTS
 
 
@@ -54,3 +56,25 @@ def test_bradley_terry_maximiser(spark, sf0001):
     assert max(abs(got[nk] - np.exp(t[i])) / np.exp(t[i]) for i, nk in enumerate(nicks)) < 1e-3
     counts = np.bincount(np.concatenate([k, v]), minlength=n)
     assert all(r.events == counts[nicks.index(r.nick)] for r in rows)
+
+
+@pytest.mark.parametrize("rate", [graph.pagerank])
+def test_players_are_never_broadcast_and_segments_do_not_matter(spark, monkeypatch, rate):
+    """A broadcast table passes through Spark's driver in every step, and grows with the players."""
+    plans, save = [], graph.Scratch.save
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(graph.Scratch, "save", lambda self, df, name: plans.append(plan(df)) or save(self, df, name))
+    # Everyone meets everyone, but "ghost" never dies, so its score has nowhere to go.
+    kills = [(f"p{i}", f"p{j}") for i in range(6) for j in range(6) for _ in range(1 + i % 2)] + [("ghost", "p1")]
+    events = spark.createDataFrame(kills, "killer string, victim string")
+    once = rate(events)
+    plans.append(plan(once))
+    assert not [p for p in plans if "Broadcast" in p]
+    monkeypatch.setattr(graph, "PAIRS_PER_CELL", 4)
+    value = once.columns[1]
+    expected = {r.nick: r[value] for r in once.collect()}
+    assert len(expected) == 7
+    assert {r.nick: r[value] for r in rate(events).collect()} == pytest.approx(expected, rel=1e-5)
