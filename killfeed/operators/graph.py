@@ -184,80 +184,79 @@ def bradley_terry(events: DataFrame, prior: float = 1.0, grad_tol: float = 1e-5,
     """Penalised Bradley-Terry strengths ``exp(t)`` from non-self kills.
 
     Maximises ``sum log sigmoid(t_killer - t_victim) - prior/2 * sum t^2``.
-    Newton's method; each Newton system ``(L + prior I) step = grad``, with L
-    the curvature-weighted Laplacian of the pair graph, is solved by conjugate
-    gradients preconditioned with its diagonal. Every matrix-vector product is
-    a join of the pair table with a per-player state table plus an aggregate;
-    only dot products reach the driver. The objective is strictly concave, so
-    a gradient norm below ``grad_tol`` puts every ``t`` within ``grad_tol /
-    prior`` of the maximiser. Raises an error if a limit on steps is hit first.
+    Newton's method; each Newton system ``(L + prior I) x = r``, with L
+    the curvature-weighted Laplacian of the pair graph and r the gradient, is
+    solved by conjugate gradients preconditioned with its diagonal ``d``. Every
+    matrix-vector product is one pass over the pairs; only dot products reach
+    the driver. The objective is strictly concave, so a gradient norm below
+    ``grad_tol`` puts every ``t`` within ``grad_tol / prior`` of the maximiser.
+    Raises an error if a limit on steps is hit first.
     """
-    scratch = Scratch(events.sparkSession, "bradley-terry")
-    ev = events.where(F.col("killer") != F.col("victim"))
-    pairs = ev.groupBy(F.col("killer").alias("k"), F.col("victim").alias("v")).agg(
-        F.count(F.lit(1)).cast("double").alias("w"))
-    pairs = scratch.save(pairs, "bt-pairs")
-    sides = ev.select(F.col("killer").alias("nick")).union(ev.select(F.col("victim").alias("nick")))
-    counts = scratch.save(sides.groupBy("nick").agg(F.count(F.lit(1)).alias("events")), "bt-counts")
-    theta = counts.select("nick", F.lit(0.0).alias("t"))
-
-    def spread_to_nicks(df: DataFrame, at_k: str, at_v: str, name: str) -> DataFrame:
-        return df.select(F.col("k").alias("nick"), F.col(at_k).alias("_x")).union(
-            df.select(F.col("v").alias("nick"), F.col(at_v).alias("_x"))).groupBy("nick").agg(F.sum("_x").alias(name))
-
-    def ends(state: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:
-        return (state.select(F.col("nick").alias("k"), F.col(col).alias("ak")),
-                state.select(F.col("nick").alias("v"), F.col(col).alias("av")))
+    graph = KillGraph(events, "bradley-terry")
 
+    def to_both(killers, victims, of_killers, of_victims, gains, losses):
+        return (np.stack([np.bincount(killers, g, of_killers.shape[1]) for g in gains]),
+                np.stack([np.bincount(victims, g, of_victims.shape[1]) for g in losses]))
+
+    def expected(killers, victims, of_killers, of_victims):
+        return 1.0 / (1.0 + np.exp(of_victims[0][victims] - of_killers[0][killers]))
+
+    def meet_gradient(killers, victims, kills, of_killers, of_victims):
+        s = expected(killers, victims, of_killers, of_victims)
+        g, c = kills * (1 - s), kills * s * (1 - s)
+        return to_both(killers, victims, of_killers, of_victims, (g, c), (-g, c))
+
+    def meet_product(killers, victims, kills, of_killers, of_victims):
+        s = expected(killers, victims, of_killers, of_victims)
+        flow = kills * s * (1 - s) * (of_killers[1][killers] - of_victims[1][victims])
+        return to_both(killers, victims, of_killers, of_victims, (flow,), (-flow,))
+
+    def moved(own, alpha, beta):
+        """The solver's rows after its last step: A p isn't needed any more."""
+        t, d, x, r, p, ap = own
+        r = r - alpha * ap
+        return t, d, x + alpha * p, r, r / d + beta * p
+
+    state, _ = graph.begin(lambda deaths: (np.stack([np.zeros(len(deaths)), np.ones(len(deaths)), *np.zeros((4, len(deaths)))]), [0.0]))
+    alpha = beta = 0.0
     for _ in range(max_newton):
-        tk, tv = ends(theta, "t")
-        s = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("av") - F.col("ak")))
-        pp = pairs.join(tk, "k").join(tv, "v").select("k", "v", "w", s.alias("s")).select(
-            "k", "v", (F.col("w") * (1 - F.col("s"))).alias("g"), (F.col("w") * F.col("s") * (1 - F.col("s"))).alias("c")
-        )
-        pp = scratch.save(pp, "bt-pairs-state")
-        grad = spread_to_nicks(pp.select("k", "v", "g", (-F.col("g")).alias("ng")), "g", "ng", "g")
-        diag = spread_to_nicks(pp, "c", "c", "dc")
-        state = theta.join(grad, "nick", "left").join(diag, "nick", "left").select(
-            "nick", "t",
-            (F.coalesce("g", F.lit(0.0)) - F.lit(prior) * F.col("t")).alias("r"),
-            (F.coalesce("dc", F.lit(0.0)) + F.lit(prior)).alias("d"),
-        )
-        state = scratch.save(
-            state.select("nick", "t", "r", "d", F.lit(0.0).alias("x"), (F.col("r") / F.col("d")).alias("p")), "bt-state")
-        scratch.keep_latest("bt-pairs-state")
-        scratch.keep_latest("bt-state")
-        g2, rz = state.select(F.sum(F.col("r") * F.col("r")), F.sum(F.col("r") * F.col("r") / F.col("d"))).first()
+        def theta(own, alpha=alpha, beta=beta):
+            t, _, x, *_ = moved(own, alpha, beta)
+            return (t + x)[None]
+
+        def settle_gradient(own, sums, theta=theta):
+            t = theta(own)[0]
+            r, d = sums[0] - prior * t, sums[1] + prior
+            return np.stack([t, d, np.zeros_like(t), r, r / d, np.zeros_like(t)]), [r @ r, r @ (r / d)]
+
+        state, figures = graph.step(state, theta, meet_gradient, settle_gradient)
+        g2, rz = figures.sum(axis=0) if len(figures) else (0.0, 0.0)
         if g2 ** 0.5 < grad_tol:
             break
-        curv = pp.select("k", "v", "c")
-        for _ in range(max_cg):
-            pk, pv = ends(state, "p")
-            diff = F.col("c") * (F.col("ak") - F.col("av"))
-            lap = spread_to_nicks(curv.join(pk, "k").join(pv, "v").select("k", "v", diff.alias("dk"), (-diff).alias("dv")),
-                                  "dk", "dv", "lp")
-            with_ap = state.join(lap, "nick", "left").withColumn(
-                "ap", F.lit(prior) * F.col("p") + F.coalesce("lp", F.lit(0.0))).drop("lp")
-            with_ap = scratch.save(with_ap, "bt-state")
-            scratch.keep_latest("bt-state")
-            pap = with_ap.select(F.sum(F.col("p") * F.col("ap"))).first()[0]
+        alpha = beta = 0.0
+        for first in (True, *[False] * (max_cg - 1)):
+            def solver(own, alpha=alpha, beta=beta, first=first):
+                return own[:5] if first else moved(own, alpha, beta)
+
+            def send(own, solver=solver):
+                t, _, _, _, p = solver(own)
+                return np.stack([t, p])
+
+            def settle_product(own, sums, solver=solver):
+                t, d, x, r, p = solver(own)
+                ap = prior * p + sums[0]
+                return np.stack([t, d, x, r, p, ap]), [p @ ap, r @ (ap / d), ap @ (ap / d), r @ r, r @ ap, ap @ ap]
+
+            state, figures = graph.step(state, send, meet_product, settle_product)
+            pap, rzap, apzap, rr, rap, apap = figures.sum(axis=0)
             alpha = rz / pap
-            moved = with_ap.select(
-                "nick", "t", "d", "p",
-                (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-                (F.col("r") - F.lit(alpha) * F.col("ap")).alias("r"),
-            )
-            r2, rz_new = moved.select(F.sum(F.col("r") * F.col("r")), F.sum(F.col("r") * F.col("r") / F.col("d"))).first()
-            beta = rz_new / rz
-            rz = rz_new
-            state = moved.select("nick", "t", "d", "x", "r",
-                                 (F.col("r") / F.col("d") + F.lit(beta) * F.col("p")).alias("p"))
-            if r2 ** 0.5 <= cg_rel_tol * g2 ** 0.5:
+            # The dot products of the next residual, r - alpha A p.
+            r2, rz_new = rr - 2 * alpha * rap + alpha ** 2 * apap, rz - 2 * alpha * rzap + alpha ** 2 * apzap
+            beta, rz = rz_new / rz, rz_new
+            if max(r2, 0.0) ** 0.5 <= cg_rel_tol * g2 ** 0.5:
                 break
         else:
             raise RuntimeError(f"a Newton step is not solved after {max_cg} iterations")
-        theta = scratch.save(state.select("nick", (F.col("t") + F.col("x")).alias("t")), "bt-theta")
-        scratch.keep_latest("bt-theta")
     else:
         raise RuntimeError(f"strengths have not converged after {max_newton} Newton steps")
-    return theta.join(counts, "nick").select("nick", F.exp("t").alias("strength"), F.col("events").cast("long"))
+    return graph.by_nick(state, 0).select("nick", F.exp("value").alias("strength"), (F.col("kills") + F.col("deaths")).alias("events"))

@@ -58,7 +58,7 @@ def test_bradley_terry_maximiser(spark, sf0001):
     assert all(r.events == counts[nicks.index(r.nick)] for r in rows)
 
 
-@pytest.mark.parametrize("rate", [graph.pagerank])
+@pytest.mark.parametrize("rate", [graph.pagerank, graph.bradley_terry])
 def test_players_are_never_broadcast_and_segments_do_not_matter(spark, monkeypatch, rate):
     """A broadcast table passes through Spark's driver in every step, and grows with the players."""
     plans, save = [], graph.Scratch.save
