@@ -13,7 +13,7 @@ measure accuracy.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..operators.lines import split_lines
 from ..operators.parse import is_kill_line
+from ..session import materialize
 from ..sources import tables
 from ..sources.envelopes import accepted_content
 
@@ -47,13 +48,12 @@ def labelled_lines(records: DataFrame) -> DataFrame:
     ).withColumn("label", F.col("grammar_kill").cast("double"))
 
 
-def detector_pipeline() -> Pipeline:
-    return Pipeline(stages=[
+def line_features() -> PipelineModel:
+    return PipelineModel(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=False),
         NGram(n=2, inputCol="tokens", outputCol="pairs"),
         SQLTransformer(statement="SELECT *, concat(tokens, pairs) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES),
-        LogisticRegression(maxIter=50, regParam=1e-3, featuresCol="features", labelCol="label"),
     ])
 
 
@@ -63,13 +63,17 @@ def score_lines(records: DataFrame) -> DataFrame:
     Kill-like lines that the grammar rejects are not learned from: taken as
     examples of other talk, they would teach the model to reject just the
     lines it is there to find.
+
+    Learning reads the lines several times, so the records are decoded, matched
+    against the grammar and cut into tokens once, and the work folder keeps the result.
     """
-    data = labelled_lines(records)
+    data = materialize(line_features().transform(labelled_lines(records)).drop("text", "tokens", "pairs", "terms"), "lines")
     doubtful = ~F.col("grammar_kill") & F.col("line").rlike(KILL_LIKE)
     known = data.where(~F.col("held_out") & ~doubtful)
     if known.select("label").distinct().count() < 2:
         return data.withColumn("kill_probability", F.col("label"))
-    return detector_pipeline().fit(known).transform(data).select(
+    model = LogisticRegression(maxIter=50, regParam=1e-3, featuresCol="features", labelCol="label").fit(known)
+    return model.transform(data).select(
         "topic_partition", "record_offset", "msg_id", "line_no", "line", "grammar_kill", "held_out",
         F.get(vector_to_array(F.col("probability")), 1).alias("kill_probability"),
     )

@@ -25,3 +25,16 @@ def test_a_changed_format_is_flagged(spark, sf001):
     assert found > 50 and found > 9 * missed
     talk = scored.where(~F.col("line").contains("**"))
     assert talk.agg(F.avg(says_kill().cast("double"))).first()[0] < 0.02
+
+
+def test_records_are_decoded_once(spark, sf001):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    records = tables.feed_records(spark, sf001).limit(500).localCheckpoint()
+    score_lines(records.mapInArrow(counted, records.schema)).write.format("noop").mode("overwrite").save()
+    assert read.value == 500
